@@ -1,0 +1,65 @@
+"""Marts against their reference SQL in DuckDB, on the sf0.01 and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from reelflow.plans import cleaning, marts
+from reelflow.sources.tables import LandedTables
+from tests.oracle import assert_same_rows, duck
+
+CASES = {
+    "stg_films": (lambda t: marts.stg_films(t["films"]), marts.STG_FILMS_SQL),
+    "stg_actors": (lambda t: marts.stg_actors(t["actors"]), marts.STG_ACTORS_SQL),
+    "stg_film_actors": (lambda t: marts.stg_film_actors(t["film_actors"]), marts.STG_FILM_ACTORS_SQL),
+    "specific_movie": (lambda t: marts.specific_movie(t["films"]), marts.SPECIFIC_MOVIE_SQL),
+    "film_classification": (lambda t: marts.film_classification(t["films"]),
+                            marts.FILM_CLASSIFICATION_SQL),
+    "film_ratings": (lambda t: marts.film_ratings(t["films"], t["film_actors"], t["actors"]),
+                     marts.FILM_RATINGS_SQL),
+    "film_revenues": (lambda t: marts.film_revenues(t["films"], t["showtimes"], t["ticket_orders"]),
+                      marts.FILM_REVENUES_SQL),
+    "cinema_revenues": (lambda t: marts.cinema_revenues(t["cinemas"], t["showtimes"],
+                                                        t["ticket_orders"]),
+                        marts.CINEMA_REVENUES_SQL),
+    "category_revenues": (lambda t: marts.category_revenues(t["film_category"], t["films"],
+                                                            t["showtimes"], t["ticket_orders"]),
+                          marts.CATEGORY_REVENUES_SQL),
+    "monthly_revenue": (lambda t: marts.monthly_revenue(t["ticket_orders"]), marts.MONTHLY_REVENUE_SQL),
+    "avg_tickets": (lambda t: marts.avg_tickets(t["films"], t["showtimes"], t["ticket_orders"]),
+                    marts.AVG_TICKETS_SQL),
+    "avg_tickets_distinct_showtimes": (
+        lambda t: marts.avg_tickets_distinct_showtimes(t["films"], t["showtimes"], t["ticket_orders"]),
+        marts.AVG_TICKETS_DISTINCT_SHOWTIMES_SQL),
+    "customer_summary": (lambda t: marts.customer_summary(t["customers"], t["ticket_orders"],
+                                                          t["showtimes"]),
+                         marts.CUSTOMER_SUMMARY_SQL),
+    "top_films": (lambda t: marts.top_films(marts.film_revenues(t["films"], t["showtimes"],
+                                                                t["ticket_orders"])),
+                  marts.TOP_FILMS_SQL),
+    "top_actors": (lambda t: marts.top_actors(t["actors"], t["film_actors"], t["films"],
+                                              t["showtimes"], t["ticket_orders"]),
+                   marts.TOP_ACTORS_SQL),
+    "normalize_phone_numbers": (lambda t: cleaning.normalize_phone_numbers(t["customers"]),
+                                cleaning.NORMALIZE_PHONE_NUMBERS_SQL),
+    "clean_film_titles": (lambda t: cleaning.clean_film_titles(t["films"]),
+                          cleaning.CLEAN_FILM_TITLES_SQL),
+    "order_total_audit": (lambda t: cleaning.order_total_audit(t["ticket_orders"], t["showtimes"],
+                                                               t["films"]),
+                          cleaning.ORDER_TOTAL_AUDIT_SQL),
+    "shift_showtimes": (lambda t: cleaning.shift_showtimes(t["showtimes"],
+                                                           cleaning.SHIFT_SHOWTIMES_DAYS,
+                                                           cleaning.SHIFT_SHOWTIMES_HOURS),
+                        cleaning.SHIFT_SHOWTIMES_SQL),
+}
+
+ORDERED = {"monthly_revenue", "top_films", "top_actors"}
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_mart_matches_sql(spark, request, folder, name):
+    sf_dir = request.getfixturevalue(folder)
+    build, sql = CASES[name]
+    df = build(LandedTables(spark, sf_dir))
+    assert_same_rows(df, duck(sf_dir), sql, ordered=name in ORDERED)
