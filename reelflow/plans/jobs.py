@@ -323,3 +323,70 @@ def gated_hourly_refresh(spark, root, at: dt.datetime | None = None):
     return refresh.gated_hourly_refresh(spark, sources, t["ticket_orders_log"], t["heartbeats"],
                                         scratch_path(spark, "hourly"), at,
                                         wait_timeout_s=0, poll_s=0, raise_on_failure=False)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ORDER_COLUMNS = ("order_id, customer_id, showtime_id, number_of_tickets, total_price, order_time, "
+                  "payment_status, created_at")
+
+HOURLY_SNAPSHOT_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_written, "
+    f"TIMESTAMPTZ '{REFRESH_INSTANT.isoformat()}' AS extracted_at FROM {s.name}"
+    for s in SNAPSHOT_TABLES)
+
+CHANGE_LOG_BOOTSTRAP_SQL = f"""
+SELECT {_ORDER_COLUMNS}, TIMESTAMPTZ '{BOOTSTRAP_INSTANT.isoformat()}' AS _extracted_at,
+       'snapshot' AS _op, CAST(-9223372036854775808 AS BIGINT) AS _position
+FROM ticket_orders
+"""
+
+CHANGE_LOG_STREAM_APPEND_SQL = f"SELECT {_ORDER_COLUMNS}, _extracted_at, _op, _position FROM ticket_orders_log"
+
+MONTHLY_REVENUE_FROM_LOG_SQL = f"""
+SELECT CAST(date_trunc('month', order_time) AS TIMESTAMP) AS revenue_month,
+       CAST(SUM(total_price) AS DECIMAL(17,2)) AS total_revenue,
+       CAST(SUM(number_of_tickets) AS BIGINT) AS total_tickets_sold
+FROM ({reconcile.APPLY_CHANGES_MERGE_SQL}) s WHERE payment_status = 'PAID'
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+VALIDATE_AND_QUARANTINE_SQL = f"""
+WITH flagged AS (
+  SELECT o.*, list_filter([
+    CASE WHEN o.order_id IS NULL THEN 'null_key' END,
+    CASE WHEN o.order_id IN (SELECT order_id FROM ticket_orders WHERE order_id IS NOT NULL
+                             GROUP BY order_id HAVING COUNT(*) > 1) THEN 'duplicate_key' END,
+    CASE WHEN o.number_of_tickets IS NULL THEN 'null_tickets' END,
+    CASE WHEN o.total_price IS NULL THEN 'null_price' END,
+    CASE WHEN o.payment_status NOT IN ('PAID', 'PENDING', 'CANCELLED') THEN 'bad_status' END,
+    CASE WHEN o.customer_id IS NOT NULL AND o.customer_id NOT IN (
+      SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) THEN 'unknown_customer' END,
+    CASE WHEN o.showtime_id IS NOT NULL AND o.showtime_id NOT IN (
+      SELECT showtime_id FROM showtimes WHERE showtime_id IS NOT NULL) THEN 'unknown_showtime' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM ticket_orders o)
+SELECT {_ORDER_COLUMNS}, _extracted_at, reasons FROM flagged WHERE len(reasons) > 0
+"""
+
+
+def _model_test_sql(model: str, source: str, column: str, test: str) -> str:
+    if test == "unique":
+        return (f"SELECT '{model}', '{column}', 'unique', CAST(COUNT(*) AS BIGINT) FROM ("
+                f"SELECT {column} FROM {source} WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING COUNT(*) > 1) d")
+    return (f"SELECT '{model}', '{column}', 'not_null', "
+            f"CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) FROM {source}")
+
+
+_FILM_RATINGS_COLUMNS = ("film_id", "title", "release_date", "price", "rating", "user_rating",
+                         "rating_category", "actors")
+DECLARED_MODEL_TESTS_SQL = (
+    f"WITH film_ratings_mart AS ({marts.FILM_RATINGS_SQL})\n"
+    "SELECT model, column_name, test_name, failures, COALESCE(failures = 0, false) AS passed FROM (\n"
+    + "\nUNION ALL\n".join(
+        _model_test_sql(m, "film_ratings_mart" if m == "film_ratings" else m, c, t)
+        if (m != "film_ratings" or c in _FILM_RATINGS_COLUMNS)
+        else f"SELECT '{m}', '{c}', '{t}', CAST(NULL AS BIGINT)"
+        for m, c, t in quality.DECLARED_MODEL_TESTS)
+    + "\n) t(model, column_name, test_name, failures)")

@@ -86,7 +86,8 @@ def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
         pred = out_of_range(column, lo, hi)
         aggs += [F.count_if(pred).alias(f"rng{i}_all"), F.count_if(pred & has_ts).alias(f"rng{i}_ts")]
     per_key = df.groupBy(*spec.key).agg(*aggs)
-    sums = [F.sum(c).alias(c) for c in per_key.columns if c not in spec.key and c != "cut"]
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c)
+            for c in per_key.columns if c not in spec.key and c != "cut"]
     totals = per_key.agg(F.max("cut").alias("cut"), *sums,
                          F.count_if(F.col("n_all") > 1).alias("dup_all"),
                          F.count_if(F.col("n_ts") > 1).alias("dup_ts"))
