@@ -34,8 +34,12 @@ def classify_ratings(rating: Column | str) -> Column:
 
 
 def is_paid(status: Column | str = "payment_status", paid: str = PAID) -> Column:
-    """Exact, case-sensitive status test; NULL is not paid."""
-    return F.coalesce(_col(status) == F.lit(paid), F.lit(False))
+    """Exact, case-sensitive status test for filters; a NULL status is not kept.
+
+    Left as a plain equality (NULL for a NULL status) so Parquet can take it
+    as a pushed filter.
+    """
+    return _col(status) == F.lit(paid)
 
 
 def month_bucket(ts: Column | str) -> Column:
