@@ -60,3 +60,17 @@ def keys_with_counts(df: DataFrame, column: str) -> DataFrame:
     """
     return (df.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def unpivot_row(df: DataFrame, keep: Sequence[Column], items: Sequence[tuple[str, Column]],
+                label: str, value: str, value_type: str = "bigint") -> DataFrame:
+    """Turn named value columns of each row into (label, value) rows, in one projection.
+
+    ``keep`` columns are repeated on every output row.  Used to report a
+    one-row aggregate (many counters of one table) as check rows without
+    re-reading the aggregate once per check.
+    """
+    args = [F.lit(len(items))]
+    for name, column in items:
+        args += [F.lit(name), column.cast(value_type)]
+    return df.select(*keep, F.stack(*args).alias(label, value))

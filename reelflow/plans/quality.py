@@ -17,11 +17,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.operators.relational import any_null, as_of, keys_with_counts, out_of_range, stack
+from reelflow.operators.relational import (any_null, as_of, keys_with_counts, out_of_range,
+                                          stack, unpivot_row)
 from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 
 TS = "_extracted_at"
@@ -39,12 +40,6 @@ class QualityGateError(RuntimeError):
         super().__init__(f"{len(failures)} quality check(s) failed: {lines}")
 
 
-def _result(table: str, check: str, violations) -> list:
-    return [F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            violations.cast("bigint").alias("violations"),
-            F.coalesce(violations.cast("bigint") == 0, F.lit(False)).alias("passed")]
-
-
 # --------------------------------------------------------------------------
 # Gate: the blocking hourly rules
 # --------------------------------------------------------------------------
@@ -68,42 +63,62 @@ def extract_cutoff(snapshot: DataFrame) -> object:
     return snapshot.agg(F.max(TS)).first()[0]
 
 
-def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
-                log_rows) -> DataFrame:
-    """All gate rules of one table in one pass over it.
+def table_profile(df: DataFrame, key: Sequence[str], predicates: Mapping[str, Column]) -> DataFrame:
+    """One row of counters for a table, computed in a single aggregation.
 
-    Only rows extracted at or before the table's own cutoff count; as the
-    cutoff is the table's latest instant, that is every row with an
-    instant, or every row when no row has one.  Both variants are counted in
-    the same pass and the right one is picked at the end.
+    Columns: ``cut`` (latest extraction instant), ``n`` (rows), one column per
+    predicate (rows where it holds) and ``dup`` (key values, NULL a value,
+    held by more than one row).  Each counter comes twice: ``<name>_all`` over
+    every row and ``<name>_ts`` over rows that have an extraction instant,
+    which are the rows at or before the table's own cutoff.  The first
+    aggregation groups by the key, so a key held by many rows is reduced on
+    the map side before any shuffle.
     """
-    has_ts = F.col(TS).isNotNull()
-    aggs = [F.count(F.lit(1)).alias("n_all"), F.count(TS).alias("n_ts"), F.max(TS).alias("cut")]
+    has_ts = F.col(TS).isNotNull() if TS in df.columns else F.lit(True)
+    aggs = [F.count(F.lit(1)).alias("n_all"), F.count_if(has_ts).alias("n_ts"),
+            (F.max(TS) if TS in df.columns else F.lit(None).cast("timestamp")).alias("cut")]
+    for name, pred in predicates.items():
+        aggs += [F.count_if(pred).alias(f"{name}_all"), F.count_if(pred & has_ts).alias(f"{name}_ts")]
+    per_key = df.groupBy(*key).agg(*aggs)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c)
+            for c in per_key.columns if c not in key and c != "cut"]
+    return per_key.agg(F.max("cut").alias("cut"), *sums,
+                       F.count_if(F.col("n_all") > 1).alias("dup_all"),
+                       F.count_if(F.col("n_ts") > 1).alias("dup_ts"))
+
+
+def _as_of_cutoff(stem: str) -> Column:
+    """A profile counter restricted to rows up to the table's cutoff (all rows when it has none)."""
+    return F.when(F.col("cut").isNull(), F.col(f"{stem}_all")).otherwise(F.col(f"{stem}_ts"))
+
+
+def _check_rows(profile: DataFrame, table: str, items: Sequence[tuple[str, Column]]) -> DataFrame:
+    rows = unpivot_row(profile, [F.lit(table).alias("table_name")], items, "check_name", "violations")
+    return rows.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
+
+
+def _gate_rules(rules: RuleProfile) -> dict[str, Column]:
+    preds = {}
     if rules.null_columns:
-        pred = any_null(rules.null_columns)
-        aggs += [F.count_if(pred).alias("null_all"), F.count_if(pred & has_ts).alias("null_ts")]
+        preds["null"] = any_null(rules.null_columns)
     for i, (column, lo, hi) in enumerate(rules.ranges):
-        pred = out_of_range(column, lo, hi)
-        aggs += [F.count_if(pred).alias(f"rng{i}_all"), F.count_if(pred & has_ts).alias(f"rng{i}_ts")]
-    per_key = df.groupBy(*spec.key).agg(*aggs)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c)
-            for c in per_key.columns if c not in spec.key and c != "cut"]
-    totals = per_key.agg(F.max("cut").alias("cut"), *sums,
-                         F.count_if(F.col("n_all") > 1).alias("dup_all"),
-                         F.count_if(F.col("n_ts") > 1).alias("dup_ts"))
+        preds[f"rng{i}"] = out_of_range(column, lo, hi)
+    return preds
 
-    def pick(stem: str):
-        return F.when(F.col("cut").isNull(), F.col(f"{stem}_all")).otherwise(F.col(f"{stem}_ts"))
 
-    rows = []
+def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
+                log_rows) -> DataFrame:
+    """All gate rules of one table: one scan, one aggregation, one projection."""
+    profile = table_profile(df, spec.key, _gate_rules(rules))
+    items = []
     if log_rows is not None:
-        rows.append(totals.select(*_result(name, "row_count", F.abs(pick("n") - F.lit(log_rows)))))
+        items.append(("row_count", F.abs(_as_of_cutoff("n") - F.lit(log_rows))))
     if rules.null_columns:
-        rows.append(totals.select(*_result(name, "null_check", pick("null"))))
+        items.append(("null_check", _as_of_cutoff("null")))
     for i, _ in enumerate(rules.ranges):
-        rows.append(totals.select(*_result(name, "domain_check", pick(f"rng{i}"))))
-    rows.append(totals.select(*_result(name, "duplicate_check", pick("dup"))))
-    return stack(rows)
+        items.append(("domain_check", _as_of_cutoff(f"rng{i}")))
+    items.append(("duplicate_check", _as_of_cutoff("dup")))
+    return _check_rows(profile, name, items)
 
 
 def quality_gate(snapshots: Mapping[str, DataFrame], logs: Mapping[str, DataFrame],
@@ -119,8 +134,7 @@ def quality_gate(snapshots: Mapping[str, DataFrame], logs: Mapping[str, DataFram
     for name, df in snapshots.items():
         log_rows = None
         if name in logs:
-            cutoff = extract_cutoff(df)
-            log_rows = as_of(logs[name], cutoff).count()
+            log_rows = as_of(logs[name], extract_cutoff(df)).count()
         parts.append(_gate_table(name, df, SPECS[name], rules.get(name, RuleProfile()), log_rows))
     return stack(parts)
 
@@ -134,6 +148,50 @@ def enforce_gate(results: DataFrame) -> list:
     return rows
 
 
+# Single checks, for use on their own ------------------------------------------
+
+def reconcile_snapshot_log(snapshot: DataFrame, log: DataFrame, table: str) -> DataFrame:
+    """Snapshot rows against log rows, both up to the snapshot's cutoff (insert-only sources)."""
+    cutoff = extract_cutoff(snapshot)
+    snap_rows = as_of(snapshot, cutoff).count()
+    log_rows = as_of(log, cutoff).count()
+    return snapshot.sparkSession.createDataFrame(
+        [(table, "row_count", snap_rows, log_rows, abs(snap_rows - log_rows), snap_rows == log_rows)],
+        "table_name string, check_name string, snapshot_rows bigint, log_rows bigint, "
+        "violations bigint, passed boolean")
+
+
+def reconcile_source_target(source: DataFrame | None, target: DataFrame | None, table: str) -> DataFrame:
+    """Total row counts of a source and its landed copy; a side that cannot be read fails."""
+    spark = (source if source is not None else target).sparkSession
+    try:
+        src, tgt = source.count(), target.count()
+    except Exception:
+        src = tgt = None
+    ok = src is not None and src == tgt
+    return spark.createDataFrame(
+        [(table, "row_count", src, tgt, None if src is None else abs(src - tgt), ok)],
+        "table_name string, check_name string, source_rows bigint, target_rows bigint, "
+        "violations bigint, passed boolean")
+
+
+def check_required_columns(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Rows (not cells) with a NULL in any of ``columns``."""
+    return _check_rows(df.agg(F.count_if(any_null(columns)).alias("v")), table,
+                       [("null_check", F.col("v"))])
+
+
+def check_range(df: DataFrame, table: str, column: str, lo, hi) -> DataFrame:
+    """Values outside the inclusive range ``[lo, hi]``; NULL passes."""
+    return _check_rows(df.agg(F.count_if(out_of_range(column, lo, hi)).alias("v")), table,
+                       [("domain_check", F.col("v"))])
+
+
+def check_duplicate_key(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """Key values (one or several columns, NULL a value) held by more than one row."""
+    return _check_rows(table_profile(df, key, {}), table, [("duplicate_check", F.col("dup_all"))])
+
+
 # --------------------------------------------------------------------------
 # Scorecard: pass / fail / not-applicable per table and check
 # --------------------------------------------------------------------------
@@ -147,12 +205,12 @@ SCORECARD_NULLS: dict[str, tuple[str, ...]] = {
     "actors": ("actor_name",),
 }
 SCORECARD_RANGES: dict[str, tuple[str, float, float]] = {"films": ("user_rating", 1, 5)}
+_LONG_SCHEMA = "table_name string, check_name string, violations bigint"
 
 
-def _long_row(spark: SparkSession, table: str, check: str) -> DataFrame:
-    """A failed cell for a check that cannot run (missing table or column)."""
-    return spark.createDataFrame([(table, check, None)],
-                                 "table_name string, check_name string, violations bigint")
+def _failed_cells(spark: SparkSession, table: str, checks: Sequence[str]) -> DataFrame:
+    """Failed cells for checks that cannot run (missing table or column)."""
+    return spark.createDataFrame([(table, c, None) for c in checks], _LONG_SCHEMA)
 
 
 def _has(df: DataFrame | None, columns: Sequence[str]) -> bool:
@@ -164,48 +222,46 @@ def scorecard_checks(spark: SparkSession, sources: Mapping[str, DataFrame | None
                      tables: Sequence[str] = SCORECARD_TABLES) -> DataFrame:
     """Long form of the scorecard: ``(table_name, check_name, violations)``.
 
-    Row counts are compared without a join: the source contributes +n, the
-    target -n, and the check fails unless they cancel.
+    The target's rules come from one profile per table.  Row counts are
+    compared without a join: the source contributes +n, the target -n, and
+    the check fails unless they cancel.
     """
     parts = []
     for table in tables:
         src, tgt = sources.get(table), targets.get(table)
         key = SPECS[table].key
-        if src is None or tgt is None:
-            parts.append(_long_row(spark, table, "row_count_check"))
-        else:
-            parts.append(src.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("row_count_check").alias("check_name"),
-                "violations"))
-            parts.append(tgt.agg((-F.count(F.lit(1))).alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("row_count_check").alias("check_name"),
-                "violations"))
+        preds, items, failed = {}, [], []
         if table in SCORECARD_NULLS:
-            cols = SCORECARD_NULLS[table]
-            if _has(tgt, cols):
-                parts.append(tgt.agg(F.count_if(any_null(cols)).alias("violations")).select(
-                    F.lit(table).alias("table_name"), F.lit("null_check").alias("check_name"),
-                    "violations"))
+            if _has(tgt, SCORECARD_NULLS[table]):
+                preds["null"] = any_null(SCORECARD_NULLS[table])
+                items.append(("null_check", F.col("null_all")))
             else:
-                parts.append(_long_row(spark, table, "null_check"))
+                failed.append("null_check")
         if table in SCORECARD_RANGES:
             column, lo, hi = SCORECARD_RANGES[table]
             if _has(tgt, [column]):
-                parts.append(tgt.agg(F.count_if(out_of_range(column, lo, hi)).alias("violations"))
-                                .select(F.lit(table).alias("table_name"),
-                                        F.lit("domain_check").alias("check_name"), "violations"))
+                preds["rng"] = out_of_range(column, lo, hi)
+                items.append(("domain_check", F.col("rng_all")))
             else:
-                parts.append(_long_row(spark, table, "domain_check"))
+                failed.append("domain_check")
         if _has(tgt, key):
-            parts.append(tgt.groupBy(*key).count().agg(
-                F.count_if(F.col("count") > 1).alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("duplicate_check").alias("check_name"),
-                "violations"))
+            items.append(("duplicate_check", F.col("dup_all")))
+            if src is not None:
+                items.append(("row_count_check", -F.col("n_all")))
+                parts.append(src.agg(F.count(F.lit(1)).alias("violations")).select(
+                    F.lit(table).alias("table_name"), F.lit("row_count_check").alias("check_name"),
+                    "violations"))
+            else:
+                failed.append("row_count_check")
+            profile = table_profile(tgt, key, preds)
+            parts.append(unpivot_row(profile, [F.lit(table).alias("table_name")], items,
+                                     "check_name", "violations"))
         else:
-            parts.append(_long_row(spark, table, "duplicate_check"))
+            failed += ["duplicate_check", "row_count_check"] + [c for c, _ in items]
+        if failed:
+            parts.append(_failed_cells(spark, table, failed))
     long = stack(parts)
     # Row-count parts are summed (+source, -target); every other check has one row.
-    # A missing side makes the sum NULL through the explicit NULL row.
     return long.groupBy("table_name", "check_name").agg(
         F.when(F.count_if(F.col("violations").isNull()) > 0, F.lit(None).cast("bigint"))
          .otherwise(F.abs(F.sum("violations"))).alias("violations"))
@@ -254,17 +310,16 @@ def check_declared_constraints(tables: Mapping[str, DataFrame],
     """
     parts = []
     for spec in specs:
-        df = tables[spec.name]
-        per_key = df.groupBy(*spec.key).agg(
+        per_key = tables[spec.name].groupBy(*spec.key).agg(
             F.count(F.lit(1)).alias("_rows"),
             *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in spec.not_null])
         key_bad = F.when(any_null(spec.key), F.col("_rows")).when(F.col("_rows") > 1, 1).otherwise(0)
-        totals = per_key.agg(F.sum(key_bad).alias("pk"),
-                             *[F.sum(f"nn_{c}").alias(f"nn_{c}") for c in spec.not_null])
-        parts.append(totals.select(*_result(spec.name, "primary_key", F.coalesce(F.col("pk"), F.lit(0)))))
-        for c in spec.not_null:
-            parts.append(totals.select(*_result(spec.name, f"not_null:{c}",
-                                                F.coalesce(F.col(f"nn_{c}"), F.lit(0)))))
+        totals = per_key.agg(F.coalesce(F.sum(key_bad), F.lit(0)).alias("pk"),
+                             *[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).alias(f"nn_{c}")
+                               for c in spec.not_null])
+        items = [("primary_key", F.col("pk"))] + [(f"not_null:{c}", F.col(f"nn_{c}"))
+                                                 for c in spec.not_null]
+        parts.append(_check_rows(totals, spec.name, items))
     return stack(parts)
 
 
@@ -288,18 +343,19 @@ def check_foreign_keys(tables: Mapping[str, DataFrame],
 
 def check_type_bounds(tables: Mapping[str, DataFrame],
                       specs: Sequence[TableSpec] = SNAPSHOT_TABLES) -> DataFrame:
-    """Text values longer (in code points) than the declared maximum length."""
+    """Text values longer (in code points) than the declared maximum length; one pass per table."""
     parts = []
     for spec in specs:
         if not spec.max_length:
             continue
         totals = tables[spec.name].agg(*[
             F.count_if(F.char_length(c) > n).alias(c) for c, n in spec.max_length])
+        args = [F.lit(len(spec.max_length))]
         for c, n in spec.max_length:
-            parts.append(totals.select(
-                F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"),
-                F.lit(n).cast("int").alias("max_length"),
-                F.col(c).cast("bigint").alias("violations"), (F.col(c) == 0).alias("passed")))
+            args += [F.lit(c), F.lit(n).cast("int"), F.col(c).cast("bigint")]
+        rows = totals.select(F.lit(spec.name).alias("table_name"),
+                             F.stack(*args).alias("column_name", "max_length", "violations"))
+        parts.append(rows.withColumn("passed", F.col("violations") == 0))
     return stack(parts)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +101,15 @@ def build_mart(spark: SparkSession, tables: Tables, mart_root: str, name: str) -
     return store_mart(spark, mart_root, name, MART_BUILDERS[name](tables))
 
 
-def rebuild_marts(spark: SparkSession, tables: Tables, mart_root: str) -> dict[str, int]:
+def rebuild_marts(spark: SparkSession, tables: Tables, mart_root: str,
+                  parallelism: int = 4) -> dict[str, int]:
     """Rebuild all fourteen marts; returns rows per mart."""
-    rows = {}
-    for name in MART_BUILDERS:
-        rows[name] = store_mart(spark, mart_root, name, MART_BUILDERS[name](tables)).count()
+    def build(name):
+        return name, store_mart(spark, mart_root, name, MART_BUILDERS[name](tables)).count()
+
+    # Independent marts are separate jobs and run side by side.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = dict(pool.map(build, MART_BUILDERS))
     for name, (parent, fn) in DERIVED_MARTS.items():
         rows[name] = store_mart(spark, mart_root, name,
                                 fn(mart_table(spark, mart_root, parent).read())).count()

@@ -90,6 +90,11 @@ def test_insert_if_absent_is_idempotent(spark, tmp_path):
     assert [(r.order_id, r.payment_status) for r in inserted] == [(2, "PAID")]
     grown = spark.read.schema(TICKET_ORDERS.schema).parquet(target)
     assert landing.insert_if_absent(batch, grown, target).count() == 0
+    # With the target as its own existing table, the returned rows are still the inserted ones.
+    fresh = str(tmp_path / "fresh")
+    existing.write.parquet(fresh)
+    own = spark.read.schema(TICKET_ORDERS.schema).parquet(fresh)
+    assert [r.order_id for r in landing.insert_if_absent(batch, own, fresh).collect()] == [2]
     assert spark.read.parquet(target).count() == 2
 
 
