@@ -49,8 +49,8 @@ def _tables(spark: SparkSession, root: str) -> LandedTables:
 # ---------------------------------------------------------------- marts
 
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return refresh.build_mart(spark, _tables(spark, root).many(*[s.name for s in SNAPSHOT_TABLES]),
-                              f"{warehouse_dir(spark)}/marts", name)
+    # Tables are opened lazily, so a mart only lists the files it reads.
+    return refresh.build_mart(spark, _tables(spark, root), f"{warehouse_dir(spark)}/marts", name)
 
 
 def stg_films(spark, root):
@@ -170,8 +170,7 @@ def quality_gate(spark, root):
     t = _tables(spark, root)
     results = quality.quality_gate(_snapshots(spark, root), {"ticket_orders": t["ticket_orders_log"]})
     table = VersionedTable(spark, f"{warehouse_dir(spark)}/checks/quality_gate")
-    table.write(results)
-    return table.read()
+    return table.read(table.write(results))
 
 
 def check_accepted_values(spark, root):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelflow.plans import marts as M
 from reelflow.plans.quality import QualityGateError, quality_gate
 from reelflow.plans.reconcile import feed_progress, feed_readiness, snapshot_cutoffs
-from reelflow.sources.landing import read_snapshot, refresh_snapshots
+from reelflow.sources.landing import land_snapshots, snapshot_report
 from reelflow.sources.store import VersionedTable
 from reelflow.specs import SNAPSHOT_TABLES
 
@@ -76,8 +76,8 @@ def mart_table(spark: SparkSession, mart_root: str, name: str) -> VersionedTable
     return VersionedTable(spark, f"{mart_root.rstrip('/')}/{name}")
 
 
-def read_mart(spark: SparkSession, mart_root: str, name: str) -> DataFrame:
-    df = mart_table(spark, mart_root, name).read()
+def read_mart(spark: SparkSession, mart_root: str, name: str, version: str | None = None) -> DataFrame:
+    df = mart_table(spark, mart_root, name).read(version)
     return df.orderBy(*mart_order(name)) if name in ORDERED_MARTS else df
 
 
@@ -86,17 +86,17 @@ def store_mart(spark: SparkSession, mart_root: str, name: str, df: DataFrame) ->
     if name in ORDERED_MARTS:
         # One ordered file: the marts with a row order are small aggregates.
         df = df.coalesce(1).sortWithinPartitions(*mart_order(name))
-    mart_table(spark, mart_root, name).write(df)
-    return read_mart(spark, mart_root, name)
+    version = mart_table(spark, mart_root, name).write(df)
+    return read_mart(spark, mart_root, name, version)
 
 
 def build_mart(spark: SparkSession, tables: Tables, mart_root: str, name: str) -> DataFrame:
     """Build and store one mart (derived marts read their stored parent)."""
     if name in DERIVED_MARTS:
         parent, fn = DERIVED_MARTS[name]
-        table = mart_table(spark, mart_root, parent)
-        source = table.read() if table.exists() else store_mart(
-            spark, mart_root, parent, MART_BUILDERS[parent](tables))
+        version = mart_table(spark, mart_root, parent).current_version()
+        source = (mart_table(spark, mart_root, parent).read(version) if version
+                  else store_mart(spark, mart_root, parent, MART_BUILDERS[parent](tables)))
         return store_mart(spark, mart_root, name, fn(source))
     return store_mart(spark, mart_root, name, MART_BUILDERS[name](tables))
 
@@ -147,10 +147,10 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     root = warehouse.rstrip("/")
     report: list[tuple] = []
 
-    written = refresh_snapshots({s.name: sources[s.name] for s in SNAPSHOT_TABLES},
-                                f"{root}/snapshots", at).collect()
+    snapshots = land_snapshots({s.name: sources[s.name] for s in SNAPSHOT_TABLES},
+                               f"{root}/snapshots", at)
+    written = snapshot_report(snapshots, at).collect()
     report += [("snapshot", r.table_name, r.rows_written, True, str(r.extracted_at)) for r in written]
-    snapshots = {s.name: read_snapshot(spark, f"{root}/snapshots", s.name) for s in SNAPSHOT_TABLES}
 
     readiness, ready = wait_until_ready(
         lambda: feed_readiness(feed_progress(heartbeats, {"tickets_src": log}),
@@ -159,8 +159,7 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     report += [("readiness", r.source, None, bool(r.ready), str(r.last_extracted_at)) for r in readiness]
 
     checks_table = VersionedTable(spark, f"{root}/checks/quality_gate")
-    checks_table.write(quality_gate(snapshots, {"ticket_orders": log}))
-    checks = checks_table.read().collect()
+    checks = checks_table.read(checks_table.write(quality_gate(snapshots, {"ticket_orders": log}))).collect()
     report += [("check", f"{r.table_name}.{r.check_name}", r.violations, bool(r.passed), None)
                for r in checks]
     failures = [(r.table_name, r.check_name, r.violations) for r in checks if not r.passed]

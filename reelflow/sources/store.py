@@ -11,7 +11,7 @@ version.  Old versions are kept for readers still on them.
 Layout::
 
     <location>/data/<version>/part-*.parquet
-    <location>/_commits/part-*.json      {"version": ..., "batch_id": ...}
+    <location>/_commits/part-*.json      {"version": ..., "batch_id": ..., "tag": ...}
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.changes import ORDER_STATE_COLUMNS, latest_per_key, live_rows
 
-COMMIT_SCHEMA = "version string, batch_id bigint, committed_at timestamp"
+COMMIT_SCHEMA = "version string, batch_id bigint, tag string, committed_at timestamp"
 
 
 def _new_version() -> str:
@@ -54,11 +54,11 @@ class VersionedTable:
             return None
 
     def latest_commit(self):
-        """The newest commit row (version, batch_id, committed_at), or None."""
+        """The newest commit row (version, batch_id, tag, committed_at), or None."""
         commits = self._commits()
         if commits is None:
             return None
-        row = commits.agg(F.max(F.struct("version", "batch_id", "committed_at")).alias("c")).first()
+        row = commits.agg(F.max(F.struct("version", "batch_id", "tag", "committed_at")).alias("c")).first()
         return row.c if row and row.c is not None else None
 
     def current_version(self) -> str | None:
@@ -69,14 +69,19 @@ class VersionedTable:
         return self.current_version() is not None
 
     def write(self, df: DataFrame, batch_id: int | None = None,
-              partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new version and commit it; returns the version."""
+              partition_by: Sequence[str] = (), tag: str | None = None) -> str:
+        """Write ``df`` as a new version and commit it; returns the version.
+
+        ``batch_id`` and ``tag`` record which streaming batch (of which
+        stream) produced the version.
+        """
         version = _new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.data_path(version))
-        commit = self.spark.createDataFrame([(version, batch_id)], "version string, batch_id bigint")
+        commit = self.spark.createDataFrame([(version, batch_id, tag)],
+                                            "version string, batch_id bigint, tag string")
         (commit.withColumn("committed_at", F.current_timestamp())
                .coalesce(1).write.mode("append").json(self.commits_path))
         return version
@@ -89,46 +94,96 @@ class VersionedTable:
 
 
 class CurrentStateTable:
-    """Latest version of every key of a change log, kept as a versioned table.
-
-    Stored rows carry ``_position`` and ``_op`` so that a later merge can tell
-    newer from older records; deleted keys stay as tombstones so an older,
-    late update cannot bring them back.  ``merge`` is idempotent: merging the
-    same records again gives the same table.
+    """Latest version of every key of a change log, kept merge-on-read.
+
+    Layout: ``base/`` is a versioned table with the compacted state; each
+    merge appends one delta (the batch's latest record per key) under
+    ``deltas/<base version>/``.  A merge therefore writes only its own batch,
+    not the whole state; readers fold the base and the deltas with the same
+    position-ordered ``latest_per_key``; every ``compact_every`` merges the
+    fold is written as a new base and later deltas start a fresh folder.
+
+    Stored rows carry ``_position`` and ``_op`` so newer records win and
+    deleted keys stay as tombstones: an older, late update cannot bring a
+    key back.  Merging the same records again gives the same state, and a
+    streaming batch id that is already committed is skipped.  One writer
+    (the streaming query's ``foreachBatch``) is assumed.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: str = "order_id",
-                 columns: Sequence[str] = ORDER_STATE_COLUMNS):
-        self.table = VersionedTable(spark, location)
+                 columns: Sequence[str] = ORDER_STATE_COLUMNS, compact_every: int = 32):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.base = VersionedTable(spark, f"{self.location}/base")
         self.key = key
         self.columns = list(columns)
+        self.compact_every = compact_every
+
+    def _deltas(self, base_version: str | None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.location}/deltas/{base_version or 'initial'}")
+
+    def _state_parts(self):
+        """(base commit, delta table, committed delta versions with batch ids)."""
+        base = self.base.latest_commit()
+        deltas = self._deltas(base.version if base else None)
+        commits = deltas._commits()
+        rows = commits.select("version", "batch_id", "tag").collect() if commits is not None else []
+        return base, deltas, sorted(rows)
+
+    @staticmethod
+    def _last_batch(base, deltas, tag: str | None) -> int | None:
+        ids = [r.batch_id for r in deltas if r.batch_id is not None and r.tag == tag]
+        if base is not None and base.batch_id is not None and base.tag == tag:
+            ids.append(base.batch_id)
+        return max(ids) if ids else None
+
+    def last_batch_id(self, tag: str | None = None) -> int | None:
+        """The last merged batch id of the stream ``tag`` still on record."""
+        base, _, deltas = self._state_parts()
+        return self._last_batch(base, deltas, tag)
+
+    def _stored(self) -> DataFrame | None:
+        base, deltas, versions = self._state_parts()
+        frames = []
+        if base is not None:
+            frames.append(self.base.read(base.version))
+        if versions:
+            frames.append(self.spark.read.parquet(*[deltas.data_path(v.version) for v in versions]))
+        if not frames:
+            return None
+        combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        return latest_per_key(combined, self.key, self.columns) if versions else combined
 
-    def stored(self) -> DataFrame | None:
-        return self.table.read() if self.table.exists() else None
-
-    def last_batch_id(self) -> int | None:
-        commit = self.table.latest_commit()
-        return commit.batch_id if commit else None
-
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> str | None:
-        """Fold ``changes`` into the stored state and commit the result.
+    def merge(self, changes: DataFrame, batch_id: int | None = None,
+              tag: str | None = None) -> str | None:
+        """Append ``changes`` as one delta; compact when enough deltas piled up.
 
-        With a ``batch_id`` (from a streaming micro-batch), a batch that is
-        already committed is skipped, so a replayed batch is not rewritten.
+        Returns the delta version, or None when batch ``batch_id`` of stream
+        ``tag`` is already merged.  Skipping is only a saving: merging the
+        same records twice gives the same state anyway.
         """
+        base, deltas, versions = self._state_parts()
         if batch_id is not None:
-            done = self.last_batch_id()
+            done = self._last_batch(base, deltas=versions, tag=tag)
             if done is not None and batch_id <= done:
                 return None
-        incoming = changes.select(*self.columns, "_position", "_op")
-        current = self.stored()
-        combined = incoming if current is None else current.unionByName(incoming)
-        merged = latest_per_key(combined, self.key, self.columns)
-        return self.table.write(merged, batch_id=batch_id)
+        incoming = latest_per_key(changes.select(*self.columns, "_position", "_op"),
+                                  self.key, self.columns)
+        version = deltas.write(incoming, batch_id=batch_id, tag=tag)
+        if len(versions) + 1 >= self.compact_every:
+            self.compact(batch_id, tag)
+        return version
+
+    def compact(self, batch_id: int | None = None, tag: str | None = None) -> str | None:
+        """Write the folded state (tombstones included) as the new base."""
+        stored = self._stored()
+        if stored is None:
+            return None
+        return self.base.write(stored, batch_id=batch_id, tag=tag)
 
     def read(self) -> DataFrame:
         """The live rows: latest version per key, deleted keys absent."""
-        stored = self.stored()
+        stored = self._stored()
         if stored is None:
-            raise FileNotFoundError(f"no state under {self.table.location}")
+            raise FileNotFoundError(f"no state under {self.location}")
         return live_rows(stored).select(*self.columns)

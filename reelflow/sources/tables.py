@@ -32,12 +32,16 @@ class LandedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.path(name), SPECS[name])
+        # One DataFrame per table: its file listing is done once per job.
+        if name not in self._frames:
+            self._frames[name] = scan_table(self.spark, self.path(name), SPECS[name])
+        return self._frames[name]
 
     def many(self, *names: str) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}

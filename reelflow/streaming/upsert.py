@@ -23,11 +23,12 @@ def upsert_stream(changes: DataFrame, state: CurrentStateTable, checkpoint: str,
     """Merge every micro-batch of ``changes`` into ``state``.
 
     ``after_merge(batch_id)`` runs once the batch's state is committed, e.g.
-    to refresh a table derived from the state.
+    to refresh a table derived from the state.  It also runs for a replayed
+    batch whose merge is skipped, so a stop between the two steps is repaired.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = state.merge(batch, batch_id=batch_id)
-        if committed is not None and after_merge is not None:
+        state.merge(batch, batch_id=batch_id, tag=checkpoint)
+        if after_merge is not None:
             after_merge(batch_id)
 
     writer = (changes.writeStream.foreachBatch(merge)

@@ -95,7 +95,25 @@ def test_monthly_revenue_stream_tracks_current_orders(spark, tmp_path):
 def test_state_merge_ignores_replayed_batch_ids(spark, tmp_path):
     state = CurrentStateTable(spark, str(tmp_path / "state"))
     batch = table(spark, "ticket_orders_log", RECORDS[0])
-    first = state.merge(batch, batch_id=0)
-    assert first is not None
-    assert state.merge(batch, batch_id=0) is None
-    assert state.table.current_version() == first
+    assert state.merge(batch, batch_id=0, tag="a") is not None
+    assert state.merge(batch, batch_id=0, tag="a") is None
+    assert state.last_batch_id("a") == 0
+    # Another stream starts its batch ids again at 0 and is not skipped.
+    assert state.merge(batch, batch_id=0, tag="b") is not None
+
+
+def test_state_compaction_keeps_tombstones(spark, tmp_path):
+    # Compact after every second merge, so batches straddle base and deltas.
+    state = CurrentStateTable(spark, str(tmp_path / "state"), compact_every=2)
+    everything = []
+    for i, batch in enumerate(RECORDS):
+        state.merge(table(spark, "ticket_orders_log", batch), batch_id=i, tag="s")
+        everything += batch
+        expected = current_state(table(spark, "ticket_orders_log", everything))
+        assert _rows(state.read()) == _rows(expected)
+    assert state.base.exists()
+    # A late update of the deleted key, older than its delete, after compaction.
+    state.merge(table(spark, "ticket_orders_log", [log_record(2, "update", 5, AT + 9 * H)]),
+                batch_id=9, tag="s")
+    assert sorted(r.order_id for r in state.read().collect()) == [1, 3]
+    assert state.last_batch_id("s") == 9
