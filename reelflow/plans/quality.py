@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from reelflow.operators.relational import (any_null, as_of, keys_with_counts, out_of_range,
                                           stack, unpivot_row)
+from reelflow.sources.tables import load_table
 from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 
 TS = "_extracted_at"
@@ -423,10 +424,6 @@ def declared_model_tests(spark: SparkSession, models: Mapping[str, DataFrame],
 LANDED_SCHEMA_REPORT = "table_name string, column_name string, declared_type string, found boolean, type_ok boolean"
 
 
-class MissingColumnsError(RuntimeError):
-    pass
-
-
 def landed_schema_report(stored: Mapping[str, T.StructType | None],
                          specs: Sequence[TableSpec]) -> list[tuple]:
     """Compare stored schemas with the declared ones (metadata only, no data read)."""
@@ -458,12 +455,8 @@ def validate_landed_schemas(spark: SparkSession, paths: Mapping[str, str],
 
 
 def require_declared_columns(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a landed table with its declared schema, failing when a declared column is absent."""
-    stored = spark.read.parquet(path).schema
-    missing = [c for c in spec.column_names if c not in stored.names]
-    if missing:
-        raise MissingColumnsError(f"{spec.name} lacks declared columns {missing}")
-    return spark.read.schema(spec.schema).parquet(path)
+    """Read a landed table with its declared columns, failing when one is absent."""
+    return load_table(spark, path, spec)
 
 
 # Quarantine rules for ticket orders, in reporting order.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelflow.sources import landing
 from reelflow.sources.jdbc import read_jdbc_snapshot, write_jdbc_table
 from reelflow.sources.store import VersionedTable
-from reelflow.specs import TICKET_ORDERS
+from reelflow.specs import ACTORS, TICKET_ORDERS
 from tests.fixtures import AT, CREATED, log_record, seed_tables, table
 
 UTC = dt.timezone.utc
@@ -109,3 +109,17 @@ def test_jdbc_snapshot_reads_every_row_whatever_the_ranges(spark, lower, upper,
     got = read_jdbc_snapshot(spark, url, "TICKET_ORDERS", TICKET_ORDERS, "order_id", lower, upper, ranges)
     assert got.schema == TICKET_ORDERS.schema
     assert _rows(got) == _rows(orders)
+
+
+def test_landed_table_without_a_declared_column_fails_to_load(spark, tmp_path):
+    from reelflow.sources.tables import LandedTables, MissingColumnsError
+    # Made-up landed table whose key is stored as int and whose title is missing.
+    spark.createDataFrame([(1,)], "film_id int").write.parquet(str(tmp_path / "films.parquet"))
+    with pytest.raises(MissingColumnsError):
+        LandedTables(spark, str(tmp_path))["films"]
+    spark.createDataFrame([(1, 7)], "actor_id int, actor_name int").drop("actor_name") \
+        .withColumn("actor_name", F.lit("A")).withColumn("created_at", F.lit(None).cast("timestamp_ntz")) \
+        .withColumn("_extracted_at", F.lit(None).cast("timestamp")) \
+        .write.parquet(str(tmp_path / "actors.parquet"))
+    # The int key is widened to the declared bigint.
+    assert LandedTables(spark, str(tmp_path))["actors"].schema == ACTORS.schema
