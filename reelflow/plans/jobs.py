@@ -232,6 +232,12 @@ def snapshot_log_row_diff(spark, root):
     return reconcile.snapshot_log_row_diff(t["ticket_orders"], t["ticket_orders_log"])
 
 
+def late_changes(spark, root):
+    """Log records that missed the snapshot's cutoff although committed before it."""
+    t = _tables(spark, root)
+    return reconcile.late_changes(t["ticket_orders"], t["ticket_orders_log"])
+
+
 def feed_progress(spark, root):
     """How far each source's feed has been read, heartbeats included."""
     t = _tables(spark, root)

@@ -77,6 +77,27 @@ def snapshot_log_row_diff(snapshot: DataFrame, log: DataFrame, key: str = "order
     return per_key.select(key, kind.alias("diff_kind")).where(F.col("diff_kind").isNotNull())
 
 
+def late_changes(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """Change records read after the snapshot's cutoff though committed before what was read by then.
+
+    The horizon is the largest position among records extracted up to the
+    cutoff.  A record with a position at or below it but extracted later was
+    committed in time for the snapshot yet missing from the log at the
+    cutoff: it is why a snapshot-against-log comparison fails and why
+    waiting for the next run does not fix it.  Both bounds are single values,
+    so the final scan takes them as pushed filters.
+    """
+    cutoff = extract_cutoff(snapshot)
+    if cutoff is None:
+        return log.where(F.lit(False)).select(
+            "order_id", "_op", "_position", TS, F.lit(0).cast("bigint").alias("seconds_after_cutoff"))
+    horizon = as_of(log, cutoff).agg(F.max("_position")).first()[0]
+    late = log.where((F.col(TS) > F.lit(cutoff)) & (F.col("_position") <= F.lit(horizon)))
+    lateness = (F.unix_micros(F.col(TS)) - F.unix_micros(F.lit(cutoff).cast("timestamp"))) / 1_000_000
+    return late.select("order_id", "_op", "_position", TS,
+                       F.floor(lateness).cast("bigint").alias("seconds_after_cutoff"))
+
+
 def feed_progress(heartbeats: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """Latest extraction instant per source, heartbeats included so idle feeds still move.
 
@@ -179,3 +200,11 @@ SELECT c.source, c.cutoff, p.last_extracted_at,
        COALESCE(p.last_extracted_at > c.cutoff, false) AS ready
 FROM cutoffs c LEFT JOIN progress p ON c.source = p.source
 """
+
+LATE_CHANGES_SQL = f"""
+WITH h AS (SELECT MAX(_position) AS horizon FROM ticket_orders_log WHERE _extracted_at <= {_CUT})
+SELECT order_id, _op, _position, _extracted_at,
+       CAST(floor((epoch_us(_extracted_at) - epoch_us({_CUT})) / 1000000) AS BIGINT) AS seconds_after_cutoff
+FROM ticket_orders_log, h
+WHERE _extracted_at > {_CUT} AND _position <= h.horizon
+"""

@@ -200,3 +200,13 @@ def test_phone_digits_keep_other_scripts(spark):
         [(i, "n", None, p, c, a) for i, p, *_rest, c, a in rows], Q.SPECS["customers"].schema)
     got = {r.customer_id: r.phone_digits for r in normalize_phone_numbers(customers).collect()}
     assert got == {1: "440207946095812", 2: "٥٥٥٠١", 3: "", 4: None}
+
+
+def test_late_changes_are_committed_before_the_horizon(spark):
+    snapshot = table(spark, "ticket_orders", [order(1, 1, 2)])
+    log = _log(spark, [log_record(1, "insert", 10, AT - dt.timedelta(hours=1)),
+                       log_record(2, "insert", 20, AT),
+                       log_record(3, "insert", 15, AT + dt.timedelta(seconds=90)),   # late
+                       log_record(4, "insert", 30, AT + dt.timedelta(seconds=5))])   # simply newer
+    rows = R.late_changes(snapshot, log).collect()
+    assert [(r.order_id, r._position, r.seconds_after_cutoff) for r in rows] == [(3, 15, 90)]
