@@ -2,7 +2,7 @@
 
 Every builder takes snapshot DataFrames and returns the mart as a lazy
 DataFrame; ``reelflow.plans.refresh`` stores them.  Column names and order
-are the marts' contract.
+are part of each mart's interface.
 
 Plan shape.  ``ticket_orders`` is by far the largest table and its keys are
 skewed (a walk-in customer, a dozen blockbuster films).  The revenue marts

@@ -193,6 +193,7 @@ def test_trailing_dots(spark, text, expected):
 
 def test_phone_digits_keep_other_scripts(spark):
     from reelflow.plans.cleaning import normalize_phone_numbers
+    # Made-up phone numbers as customers type them.
     rows = [(1, "+44 (0) 20 7946 0958 x1234", None, None, CREATED, AT),
             (2, "٥٥٥-٠١", None, None, CREATED, AT),
             (3, "none", None, None, CREATED, AT), (4, None, None, None, CREATED, AT)]
