@@ -74,3 +74,21 @@ def unpivot_row(df: DataFrame, keep: Sequence[Column], items: Sequence[tuple[str
     for name, column in items:
         args += [F.lit(name), column.cast(value_type)]
     return df.select(*keep, F.stack(*args).alias(label, value))
+
+
+# Largest side, in rows, that is broadcast after being measured: a key set of
+# this size is a few tens of megabytes per executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a side expected to be small and broadcast it only if it really is.
+
+    The side is checkpointed (computed once, lineage cut) and counted; above
+    ``max_rows`` it is returned unmarked, so the join falls back to a
+    shuffle join with adaptive skew handling instead of a broadcast that
+    could exhaust executor memory.
+    """
+    from reelflow.session import checkpointed
+    materialised = checkpointed(small)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised

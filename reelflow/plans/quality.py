@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.operators.relational import (any_null, as_of, keys_with_counts, out_of_range,
-                                          stack, unpivot_row)
+from reelflow.operators.relational import (any_null, as_of, bounded_broadcast, keys_with_counts,
+                                          out_of_range, stack, unpivot_row)
 from reelflow.sources.tables import load_table
 from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 
@@ -464,31 +464,43 @@ QUARANTINE_RULES = ("null_key", "duplicate_key", "null_tickets", "null_price", "
                     "unknown_customer", "unknown_showtime")
 
 
-def _flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str,
-                flag: str) -> DataFrame:
-    """Add ``flag``: the row's non-NULL ``column`` value exists in the parent column."""
-    known = (parent.where(F.col(parent_column).isNotNull())
-                   .select(F.col(parent_column).alias(column)).distinct()
-                   .withColumn(flag, F.lit(True)))
-    return df.join(known, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def _flag(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(False))
+
+
+def _violating_keys(values: DataFrame, column: str, flag: str) -> DataFrame:
+    """``(column, flag=True)`` for each violating value, broadcast when measured small."""
+    return bounded_broadcast(values.select(column, F.lit(True).alias(flag)))
 
 
 def flag_order_rules(orders: DataFrame, customers: DataFrame, showtimes: DataFrame) -> DataFrame:
-    """Ticket orders with ``reasons``: the quarantine rules each row breaks, in rule order."""
+    """Ticket orders with ``reasons``: the quarantine rules each row breaks, in rule order.
+
+    Orders are joined only to the sets of *violating* values (repeated order
+    ids, unknown customer ids, unknown showtime ids), each built from the
+    distinct values of the orders column.  Those sets are normally tiny; each
+    is materialised and counted, and broadcast when within the row bound, so
+    the orders are not shuffled at all and a hot key such as the walk-in
+    customer never lands in a single task.  A set over the bound falls back
+    to a shuffle join.
+    """
     columns = orders.columns
-    repeated = (keys_with_counts(orders, "order_id").where(F.col("_rows") > 1)
-                .select("order_id", F.lit(True).alias("_dup")))
-    flagged = orders.join(repeated, "order_id", "left")
-    flagged = _flag_known(flagged, "customer_id", customers, "customer_id", "_cust")
-    flagged = _flag_known(flagged, "showtime_id", showtimes, "showtime_id", "_show")
+    repeated = keys_with_counts(orders, "order_id").where(F.col("_rows") > 1)
+    unknown_customers = keys_with_counts(orders, "customer_id").join(
+        customers.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id", "left_anti")
+    unknown_showtimes = keys_with_counts(orders, "showtime_id").join(
+        showtimes.where(F.col("showtime_id").isNotNull()).select("showtime_id"), "showtime_id", "left_anti")
+    flagged = (orders.join(_violating_keys(repeated, "order_id", "_dup"), "order_id", "left")
+                     .join(_violating_keys(unknown_customers, "customer_id", "_cust"), "customer_id", "left")
+                     .join(_violating_keys(unknown_showtimes, "showtime_id", "_show"), "showtime_id", "left"))
     checks = {
         "null_key": F.col("order_id").isNull(),
-        "duplicate_key": F.coalesce(F.col("_dup"), F.lit(False)),
+        "duplicate_key": _flag("_dup"),
         "null_tickets": F.col("number_of_tickets").isNull(),
         "null_price": F.col("total_price").isNull(),
         "bad_status": F.col("payment_status").isNotNull() & ~F.col("payment_status").isin(*PAYMENT_STATUSES),
-        "unknown_customer": F.col("customer_id").isNotNull() & ~F.col("_cust"),
-        "unknown_showtime": F.col("showtime_id").isNotNull() & ~F.col("_show"),
+        "unknown_customer": _flag("_cust"),
+        "unknown_showtime": _flag("_show"),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_RULES]))
     return flagged.select(*columns, reasons.alias("reasons"))

@@ -86,3 +86,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder (set up first when running locally).
+
+    A reliable checkpoint writes the rows to shared storage and cuts the
+    lineage, so a lost executor never forces a recomputation that could
+    differ (sampling, partition ids) from what was already used.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
