@@ -173,6 +173,28 @@ def quality_gate(spark, root):
     return table.read(table.write(results))
 
 
+def _readable(tables: LandedTables, name: str):
+    try:
+        return tables[name]
+    except Exception:
+        return None
+
+
+def quality_scorecard(spark, root, source_root: str | None = None):
+    """Scorecard of the five film tables; row counts compare with source copies under source_root."""
+    targets = _tables(spark, root)
+    sources = _tables(spark, source_root) if source_root else None
+    names = quality.SCORECARD_TABLES
+    return quality.quality_scorecard(
+        spark, {n: _readable(sources, n) if sources else None for n in names},
+        {n: _readable(targets, n) for n in names})
+
+
+def quality_summary(spark, root, source_root: str | None = None):
+    """Passed and failed tables per scorecard check."""
+    return quality.quality_summary(quality_scorecard(spark, root, source_root))
+
+
 def check_accepted_values(spark, root):
     """Ticket orders whose status is not one of the accepted values."""
     return quality.check_accepted_values(_tables(spark, root)["ticket_orders"])
