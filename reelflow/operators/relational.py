@@ -81,14 +81,16 @@ def unpivot_row(df: DataFrame, keep: Sequence[Column], items: Sequence[tuple[str
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      materialise: bool = True) -> DataFrame:
     """Materialise a side expected to be small and broadcast it only if it really is.
 
-    The side is checkpointed (computed once, lineage cut) and counted; above
-    ``max_rows`` it is returned unmarked, so the join falls back to a
-    shuffle join with adaptive skew handling instead of a broadcast that
-    could exhaust executor memory.
+    The side is written to the shared folder (computed once, lineage cut)
+    and counted; above ``max_rows`` it is returned unmarked, so the join
+    falls back to a shuffle join with adaptive skew handling instead of a
+    broadcast that could exhaust executor memory.  Pass
+    ``materialise=False`` for a side that is already a stored table.
     """
     from reelflow.session import checkpointed
-    materialised = checkpointed(small)
-    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
+    side = checkpointed(small) if materialise else small
+    return F.broadcast(side) if side.count() <= max_rows else side

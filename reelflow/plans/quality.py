@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.operators.relational import (any_null, as_of, bounded_broadcast, keys_with_counts,
+from reelflow.operators.relational import (BROADCAST_MAX_ROWS, any_null, as_of, keys_with_counts,
                                           out_of_range, stack, unpivot_row)
+from reelflow.session import checkpointed
 from reelflow.sources.tables import load_table
 from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 
@@ -468,21 +469,16 @@ def _flag(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(False))
 
 
-def _violating_keys(values: DataFrame, column: str, flag: str) -> DataFrame:
-    """``(column, flag=True)`` for each violating value, broadcast when measured small."""
-    return bounded_broadcast(values.select(column, F.lit(True).alias(flag)))
-
-
 def flag_order_rules(orders: DataFrame, customers: DataFrame, showtimes: DataFrame) -> DataFrame:
     """Ticket orders with ``reasons``: the quarantine rules each row breaks, in rule order.
 
     Orders are joined only to the sets of *violating* values (repeated order
     ids, unknown customer ids, unknown showtime ids), each built from the
-    distinct values of the orders column.  Those sets are normally tiny; each
-    is materialised and counted, and broadcast when within the row bound, so
+    distinct values of the orders column.  The three sets are materialised
+    together and counted once; they are normally tiny and then broadcast, so
     the orders are not shuffled at all and a hot key such as the walk-in
-    customer never lands in a single task.  A set over the bound falls back
-    to a shuffle join.
+    customer never lands in a single task.  Sets over the row bound fall
+    back to shuffle joins.
     """
     columns = orders.columns
     repeated = keys_with_counts(orders, "order_id").where(F.col("_rows") > 1)
@@ -490,9 +486,17 @@ def flag_order_rules(orders: DataFrame, customers: DataFrame, showtimes: DataFra
         customers.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id", "left_anti")
     unknown_showtimes = keys_with_counts(orders, "showtime_id").join(
         showtimes.where(F.col("showtime_id").isNotNull()).select("showtime_id"), "showtime_id", "left_anti")
-    flagged = (orders.join(_violating_keys(repeated, "order_id", "_dup"), "order_id", "left")
-                     .join(_violating_keys(unknown_customers, "customer_id", "_cust"), "customer_id", "left")
-                     .join(_violating_keys(unknown_showtimes, "showtime_id", "_show"), "showtime_id", "left"))
+    violations = checkpointed(stack([
+        repeated.select(F.lit("_dup").alias("rule"), F.col("order_id").alias("value")),
+        unknown_customers.select(F.lit("_cust").alias("rule"), F.col("customer_id").alias("value")),
+        unknown_showtimes.select(F.lit("_show").alias("rule"), F.col("showtime_id").alias("value"))]),
+        "order_violations")
+    small = violations.count() <= BROADCAST_MAX_ROWS
+    flagged = orders
+    for column, rule in (("order_id", "_dup"), ("customer_id", "_cust"), ("showtime_id", "_show")):
+        keys = violations.where(F.col("rule") == rule).select(F.col("value").alias(column),
+                                                                F.lit(True).alias(rule))
+        flagged = flagged.join(F.broadcast(keys) if small else keys, column, "left")
     checks = {
         "null_key": F.col("order_id").isNull(),
         "duplicate_key": _flag("_dup"),

@@ -88,12 +88,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """``df.checkpoint()`` into the shared folder (set up first when running locally).
+def checkpointed(df, purpose: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    A reliable checkpoint writes the rows to shared storage and cuts the
-    lineage, so a lost executor never forces a recomputation that could
-    differ (sampling, partition ids) from what was already used.
+    This cuts the lineage like a reliable checkpoint, so a lost executor
+    never forces a recomputation that could differ (sampling, partition ids)
+    from what was already used, but it computes ``df`` once (a checkpoint
+    computes it twice) and keeps exact column types.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -61,6 +61,14 @@ class VersionedTable:
         row = commits.agg(F.max(F.struct("version", "batch_id", "tag", "committed_at")).alias("c")).first()
         return row.c if row and row.c is not None else None
 
+    def last_batch(self, tag: str | None) -> int | None:
+        """The largest batch id committed by stream ``tag``, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        cond = F.col("tag").isNull() if tag is None else F.col("tag") == F.lit(tag)
+        return commits.where(cond).agg(F.max("batch_id")).first()[0]
+
     def current_version(self) -> str | None:
         commit = self.latest_commit()
         return commit.version if commit else None
@@ -118,12 +126,21 @@ class CurrentStateTable:
         self.key = key
         self.columns = list(columns)
         self.compact_every = compact_every
+        self._parts = None
 
     def _deltas(self, base_version: str | None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.location}/deltas/{base_version or 'initial'}")
 
     def _state_parts(self):
-        """(base commit, delta table, committed delta versions with batch ids)."""
+        """(base commit, delta table, committed delta versions with batch ids).
+
+        Cached until this object writes again (it is the only writer).
+        """
+        if self._parts is None:
+            self._parts = self._load_parts()
+        return self._parts
+
+    def _load_parts(self):
         base = self.base.latest_commit()
         deltas = self._deltas(base.version if base else None)
         commits = deltas._commits()
@@ -154,22 +171,46 @@ class CurrentStateTable:
         combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
         return latest_per_key(combined, self.key, self.columns) if versions else combined
 
+    def rows_for_keys(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """Stored rows (tombstones included) of the given keys, folded to one per key.
+
+        The base and deltas are filtered by a semi join with ``keys`` before
+        folding, so only the touched keys are shuffled; with ``keys``
+        broadcast the stored state is only scanned.  ``like`` supplies the
+        schema when nothing is stored yet.
+        """
+        base, deltas, versions = self._state_parts()
+        parts = []
+        if base is not None:
+            parts.append(self.base.read(base.version))
+        if versions:
+            parts.append(self.spark.read.parquet(*[deltas.data_path(v.version) for v in versions]))
+        columns = [*self.columns, "_position", "_op"]
+        if not parts:
+            return like.select(*columns).where(F.lit(False))
+        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        touched = stored.select(*columns).join(keys, self.key, "left_semi")
+        return latest_per_key(touched, self.key, self.columns)
+
     def merge(self, changes: DataFrame, batch_id: int | None = None,
-              tag: str | None = None) -> str | None:
+              tag: str | None = None, reduced: bool = False) -> str | None:
         """Append ``changes`` as one delta; compact when enough deltas piled up.
 
         Returns the delta version, or None when batch ``batch_id`` of stream
         ``tag`` is already merged.  Skipping is only a saving: merging the
-        same records twice gives the same state anyway.
+        same records twice gives the same state anyway.  ``reduced`` says the
+        changes already hold one latest record per key.
         """
         base, deltas, versions = self._state_parts()
         if batch_id is not None:
             done = self._last_batch(base, deltas=versions, tag=tag)
             if done is not None and batch_id <= done:
                 return None
-        incoming = latest_per_key(changes.select(*self.columns, "_position", "_op"),
-                                  self.key, self.columns)
+        incoming = changes.select(*self.columns, "_position", "_op")
+        if not reduced:
+            incoming = latest_per_key(incoming, self.key, self.columns)
         version = deltas.write(incoming, batch_id=batch_id, tag=tag)
+        self._parts = None
         if len(versions) + 1 >= self.compact_every:
             self.compact(batch_id, tag)
         return version
@@ -179,7 +220,9 @@ class CurrentStateTable:
         stored = self._stored()
         if stored is None:
             return None
-        return self.base.write(stored, batch_id=batch_id, tag=tag)
+        version = self.base.write(stored, batch_id=batch_id, tag=tag)
+        self._parts = None
+        return version
 
     def read(self) -> DataFrame:
         """The live rows: latest version per key, deleted keys absent."""

@@ -9,7 +9,8 @@ from reelflow.operators.changes import current_state
 from reelflow.plans.marts import monthly_revenue
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.streaming.change_log import LOWEST_POSITION, ChangeLog
-from reelflow.streaming.upsert import monthly_revenue_stream, read_monthly, run_upsert
+from reelflow.streaming.upsert import (apply_month_batch, monthly_revenue_stream, read_monthly,
+                                       run_upsert)
 from tests.fixtures import AT, log_record, table
 
 H = dt.timedelta(hours=1)
@@ -117,3 +118,23 @@ def test_state_compaction_keeps_tombstones(spark, tmp_path):
                 batch_id=9, tag="s")
     assert sorted(r.order_id for r in state.read().collect()) == [1, 3]
     assert state.last_batch_id("s") == 9
+
+
+def test_month_batch_replayed_after_a_stop_counts_once(spark, tmp_path, monkeypatch):
+    state = CurrentStateTable(spark, str(tmp_path / "state"))
+    monthly = VersionedTable(spark, str(tmp_path / "monthly"))
+    first, second = (table(spark, "ticket_orders_log", b) for b in RECORDS[:2])
+    apply_month_batch(first, 0, state, monthly, "s")
+    # Stop after the month table is committed but before the state is.
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(state, "merge", stop)
+    try:
+        apply_month_batch(second, 1, state, monthly, "s")
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    apply_month_batch(second, 1, state, monthly, "s")      # the replay
+    apply_month_batch(second, 1, state, monthly, "s")      # and once more
+    expected = monthly_revenue(current_state(table(spark, "ticket_orders_log", RECORDS[0] + RECORDS[1])))
+    assert [tuple(r) for r in read_monthly(monthly).collect()] == [tuple(r) for r in expected.collect()]
