@@ -9,6 +9,7 @@ with each commit so a replayed batch is skipped outright.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,6 @@ from reelflow.functions.columns import is_paid, month_bucket
 from reelflow.operators.changes import latest_per_key, live_rows
 from reelflow.operators.relational import bounded_broadcast
 from reelflow.plans.marts import MONEY
-from reelflow.session import checkpointed
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 
 
@@ -64,18 +64,26 @@ def fold_month_deltas(current: DataFrame | None, deltas: DataFrame) -> DataFrame
 
 def apply_month_batch(batch: DataFrame, batch_id: int, state: CurrentStateTable,
                       monthly: VersionedTable, tag: str) -> None:
-    """Apply one batch of change records to the month table, then to the state."""
-    incoming = checkpointed(latest_per_key(batch.select(*state.columns, "_position", "_op"),
-                                           state.key, state.columns))
-    done = monthly.last_batch(tag)
-    if done is None or batch_id > done:
-        keys = bounded_broadcast(incoming.select(state.key), materialise=False)
-        previous = state.rows_for_keys(keys, incoming)
-        latest = latest_per_key(previous.unionByName(incoming), state.key, state.columns)
-        deltas = _contributions(latest, 1).unionByName(_contributions(previous, -1))
-        current = monthly.read() if monthly.exists() else None
-        monthly.write(fold_month_deltas(current, deltas), batch_id=batch_id, tag=tag)
-    state.merge(incoming, batch_id=batch_id, tag=tag, reduced=True)
+    """Apply one batch of change records to the month table, then to the state.
+
+    The reduced batch is used several times, so it is persisted for the
+    duration of the batch (its lineage is the batch's own input, and the
+    reduction is deterministic) and released at the end.
+    """
+    incoming = latest_per_key(batch.select(*state.columns, "_position", "_op"),
+                              state.key, state.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        done = monthly.last_batch(tag)
+        if done is None or batch_id > done:
+            keys = bounded_broadcast(incoming.select(state.key), materialise=False)
+            previous = state.rows_for_keys(keys, incoming)
+            latest = latest_per_key(previous.unionByName(incoming), state.key, state.columns)
+            deltas = _contributions(latest, 1).unionByName(_contributions(previous, -1))
+            current = monthly.read() if monthly.exists() else None
+            monthly.write(fold_month_deltas(current, deltas), batch_id=batch_id, tag=tag)
+        state.merge(incoming, batch_id=batch_id, tag=tag, reduced=True)
+    finally:
+        incoming.unpersist()
 
 
 def monthly_revenue_stream(changes: DataFrame, state: CurrentStateTable, monthly: VersionedTable,
