@@ -53,28 +53,26 @@ def snapshot_log_row_diff(snapshot: DataFrame, log: DataFrame, key: str = "order
 
     ``diff_kind`` is 'missing_in_log', 'missing_in_snapshot' or
     'value_mismatch'; a value mismatch compares NULL equal to NULL.
-    Exact repeated snapshot rows are collapsed before the comparison.
+
+    The snapshot is reduced to one row per key holding the smallest and
+    largest of its rows (as structs of the compared columns): when they
+    differ, the key has two different rows and at least one must differ
+    from the single log state; otherwise that one row is compared.  Exact
+    repeated rows therefore count once, the reduction is partial on the
+    map side (a key repeated many times costs nothing extra), and both
+    sides reach the full outer join with one row per key.
     """
     cutoff = extract_cutoff(snapshot)
+    row = F.struct(*[F.col(c) for c in compared])
     state = (live_rows(latest_per_key(as_of(log, cutoff), key, [key, *compared]))
-             .select(key, *[F.col(c).alias(f"_s_{c}") for c in compared],
-                     F.lit(True).alias("_in_log")))
-    snap = (snapshot.select(key, *compared).dropDuplicates()
-                    .withColumn("_in_snapshot", F.lit(True)))
+             .select(key, row.alias("_state")))
+    snap = snapshot.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     joined = snap.join(state, key, "full_outer")
-    same = F.lit(True)
-    for c in compared:
-        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    per_row = joined.select(key, F.coalesce("_in_snapshot", F.lit(False)).alias("in_snap"),
-                            F.coalesce("_in_log", F.lit(False)).alias("in_log"),
-                            (~same).alias("differs"))
-    per_key = per_row.groupBy(key).agg(F.max("in_snap").alias("in_snap"),
-                                       F.max("in_log").alias("in_log"),
-                                       F.max("differs").alias("differs"))
-    kind = (F.when(~F.col("in_log"), "missing_in_log")
-             .when(~F.col("in_snap"), "missing_in_snapshot")
-             .when(F.col("differs"), "value_mismatch"))
-    return per_key.select(key, kind.alias("diff_kind")).where(F.col("diff_kind").isNotNull())
+    differs = ~F.col("_lo").eqNullSafe(F.col("_hi")) | ~F.col("_lo").eqNullSafe(F.col("_state"))
+    kind = (F.when(F.col("_state").isNull(), "missing_in_log")
+             .when(F.col("_lo").isNull(), "missing_in_snapshot")
+             .when(differs, "value_mismatch"))
+    return joined.select(key, kind.alias("diff_kind")).where(F.col("diff_kind").isNotNull())
 
 
 def late_changes(snapshot: DataFrame, log: DataFrame) -> DataFrame:

@@ -211,3 +211,21 @@ def test_late_changes_are_committed_before_the_horizon(spark):
                        log_record(4, "insert", 30, AT + dt.timedelta(seconds=5))])   # simply newer
     rows = R.late_changes(snapshot, log).collect()
     assert [(r.order_id, r._position, r.seconds_after_cutoff) for r in rows] == [(3, 15, 90)]
+
+
+def test_row_diff_kinds(spark):
+    log = _log(spark, [log_record(1, "insert", 1, AT), log_record(2, "insert", 2, AT),
+                       log_record(3, "insert", 3, AT), log_record(4, "insert", 4, AT),
+                       log_record(5, "insert", 5, AT), log_record(5, "delete", 6, AT)])
+    same = log_record(1, "insert", 1, AT)[:9]
+    snapshot = table(spark, "ticket_orders", [
+        same, same,                                                 # exact repeats, equal: no diff
+        log_record(2, "insert", 2, AT)[:9],
+        log_record(2, "insert", 2, AT, status="CANCELLED")[:9],     # one of two rows differs
+        log_record(3, "insert", 3, AT, tickets=9)[:9],              # differs
+        log_record(6, "insert", 7, AT)[:9],                         # not in the log
+        log_record(5, "insert", 5, AT)[:9],                         # deleted in the log
+    ])
+    got = {r.order_id: r.diff_kind for r in R.snapshot_log_row_diff(snapshot, log).collect()}
+    assert got == {2: "value_mismatch", 3: "value_mismatch", 4: "missing_in_snapshot",
+                   5: "missing_in_log", 6: "missing_in_log"}
