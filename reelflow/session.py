@@ -100,3 +100,27 @@ def checkpointed(df, purpose: str = "stage"):
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of input on ``total_cores`` task slots.
+
+    Shuffle partitions aim at ``target_partition_mb`` per partition (and at
+    least two waves of tasks), input splits use the same size, and adaptive
+    execution coalesces small partitions and splits skewed ones around that
+    target.  For 100 TB on 8,000 cores this gives about 400,000 shuffle
+    partitions of 256 MB.
+    """
+    target = target_partition_mb * MB
+    partitions = max(2 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target // 4),
+    }

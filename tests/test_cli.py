@@ -17,3 +17,12 @@ def test_run_a_job_and_write_its_result(spark, sf_small, tmp_path, capsys):
     assert main(["cinema_revenues", sf_small, "--show", "3", "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert "total_revenue" in capsys.readouterr().out
+
+
+def test_scale_settings_keep_partitions_near_the_target():
+    from reelflow.session import scale_settings
+    tb = 1024 ** 4
+    big = scale_settings(100 * tb, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * tb // (256 * 1024 ** 2)
+    small = scale_settings(1024 ** 3, 64)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
