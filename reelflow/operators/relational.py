@@ -31,13 +31,20 @@ def as_of(df: DataFrame, cutoff, column: str = "_extracted_at") -> DataFrame:
     return df.where(F.col(column) <= F.lit(cutoff))
 
 
-def multiplicity(df: DataFrame, keys: Sequence[str], name: str = "_rows") -> DataFrame:
+def multiplicity(df: DataFrame, keys: Sequence[str], name: str = "_rows",
+                 join_key: str | None = None) -> DataFrame:
     """One row per distinct key tuple (NULL a value) with the number of rows carrying it.
 
     Joining an aggregate to this instead of to the raw rows keeps repeated
     dimension rows counting again, as a row-level join would, without
-    multiplying the fact side.
+    multiplying the fact side.  With ``join_key`` (one of ``keys``) the rows
+    are hash-partitioned on it first: grouping by all keys is then satisfied
+    without a second exchange, and the result arrives partitioned for the
+    join on ``join_key``.  Meant for dimension tables, whose ids are nearly
+    unique, so there is little to pre-aggregate before that single shuffle.
     """
+    if join_key is not None:
+        df = df.repartition(join_key)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

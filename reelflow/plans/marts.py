@@ -63,7 +63,7 @@ def weighted_film_revenue(films: DataFrame, showtimes: DataFrame, orders: DataFr
     per-film input of the category and actor marts (unknown films drop out).
     """
     per_film = paid_by_dimension(showtimes, orders, "film_id")
-    counts = multiplicity(films.where(F.col("film_id").isNotNull()), ["film_id"])
+    counts = multiplicity(films.where(F.col("film_id").isNotNull()), ["film_id"], join_key="film_id")
     return (per_film.join(counts, "film_id")
                     .select("film_id",
                             (F.col("revenue") * F.col("_rows")).alias("revenue"),
@@ -78,7 +78,7 @@ def revenue_by_dimension(dimension: DataFrame, dim_id: str, dim_name: str,
     with at least one paid order appear.
     """
     per_dim = paid_by_dimension(showtimes, orders, dim_id)
-    groups = multiplicity(dimension.where(F.col(dim_id).isNotNull()), [dim_id, dim_name])
+    groups = multiplicity(dimension.where(F.col(dim_id).isNotNull()), [dim_id, dim_name], join_key=dim_id)
     return (groups.join(per_dim, dim_id)
                   .select(F.col(dim_id),
                           F.col(dim_name).alias("name"),
@@ -184,7 +184,8 @@ def top_actors(actors: DataFrame, film_actors: DataFrame, films: DataFrame,
                             .select("film_id", "actor_id")
                             .join(per_film, "film_id")
                             .groupBy("actor_id").agg(F.sum("revenue").alias("revenue")))
-    groups = multiplicity(actors.where(F.col("actor_id").isNotNull()), ["actor_id", "actor_name"])
+    groups = multiplicity(actors.where(F.col("actor_id").isNotNull()), ["actor_id", "actor_name"],
+                          join_key="actor_id")
     ranked = groups.join(per_actor, "actor_id").select(
         "actor_id", "actor_name",
         (F.col("revenue") * F.col("_rows")).cast(MONEY).alias("total_revenue"))
@@ -232,7 +233,7 @@ def _showtime_stats_by_film(showtimes: DataFrame, orders: DataFrame) -> DataFram
 def _avg_tickets(films: DataFrame, showtimes: DataFrame, orders: DataFrame,
                  distinct_showtimes: bool) -> DataFrame:
     stats = _showtime_stats_by_film(showtimes, orders)
-    groups = multiplicity(films, ["film_id", "title"])
+    groups = multiplicity(films, ["film_id", "title"], join_key="film_id")
     joined = groups.join(stats, "film_id", "left")
     tickets = (F.col("tickets") * F.col("_rows")).cast("bigint")
     if distinct_showtimes:
@@ -279,7 +280,7 @@ def customer_summary(customers: DataFrame, orders: DataFrame, showtimes: DataFra
         F.sum("total_price").alias("spent"),
         F.count_distinct("film_id").alias("films"))
     groups = multiplicity(customers.where(F.col("customer_id").isNotNull()),
-                          ["customer_id", "full_name", "email"])
+                          ["customer_id", "full_name", "email"], join_key="customer_id")
     return groups.join(per_customer, "customer_id").select(
         "customer_id", "full_name", "email",
         F.col("orders").cast("bigint").alias("total_orders"),
@@ -305,7 +306,7 @@ def customer_summary_approx(customers: DataFrame, orders: DataFrame, showtimes:
         F.hll_sketch_estimate(F.hll_sketch_agg("film_id", lg_k)).alias("films_est"),
         F.count("film_id").alias("films_rows"))
     groups = multiplicity(customers.where(F.col("customer_id").isNotNull()),
-                          ["customer_id", "full_name", "email"])
+                          ["customer_id", "full_name", "email"], join_key="customer_id")
     return groups.join(per_customer, "customer_id").select(
         "customer_id", "full_name", "email",
         F.least(F.col("orders_est"), F.col("orders_rows")).cast("double").alias("approx_orders"),
