@@ -123,3 +123,25 @@ def test_landed_table_without_a_declared_column_fails_to_load(spark, tmp_path):
         .write.parquet(str(tmp_path / "actors.parquet"))
     # The int key is widened to the declared bigint.
     assert LandedTables(spark, str(tmp_path))["actors"].schema == ACTORS.schema
+
+
+@pytest.fixture
+def tokyo_session(spark):
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_wall_clock_values_ignore_the_session_time_zone(tokyo_session, tmp_path):
+    spark = tokyo_session
+    at = dt.datetime(2026, 1, 1)
+    batch = spark.createDataFrame([(1,)], "order_id bigint")
+    out = landing.append_with_defaults(batch, str(tmp_path / "orders"), landing.load_time_defaults(at))
+    assert out.first().created_at == at
+    wall = dt.datetime(2025, 5, 1, 12, 30, 0, 123456)
+    orders = table(spark, "ticket_orders", [(1, 1, 1, 2, None, wall, "PAID", wall, AT)])
+    url = f"jdbc:derby:memory:tz{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc_table(orders, url, "TICKET_ORDERS")
+    row = read_jdbc_snapshot(spark, url, "TICKET_ORDERS", TICKET_ORDERS, "order_id", 0, 10, 2).first()
+    assert (row.order_time, row.created_at) == (wall, wall)
