@@ -30,8 +30,6 @@ from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 TS = "_extracted_at"
 PASS_MARK, FAIL_MARK, NA_MARK = "✅", "❌", "N/A"
 
-CHECK_RESULT_SCHEMA = "table_name string, check_name string, violations bigint, passed boolean"
-
 
 class QualityGateError(RuntimeError):
     """Raised once when any gate check fails; carries every failed check."""

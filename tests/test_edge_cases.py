@@ -8,15 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.functions.columns import classify_ratings, month_bucket, safe_ratio
+from reelflow.functions.columns import classify_ratings, safe_ratio
 from reelflow.plans import marts as M
 from reelflow.plans import quality as Q
 from reelflow.plans import reconcile as R
 from tests.fixtures import AT, CREATED, ORDER_TIME, log_record, table
 
-UTC = dt.timezone.utc
-
-
 def film(film_id, title="Film", rating="4.0", price="10.00"):
     return (film_id, title, dt.date(2020, 1, 1), Decimal(price) if price else None, "PG",
             Decimal(rating) if rating else None, CREATED, AT)
