@@ -1,0 +1 @@
+"""Column expressions used by the marts, checks and cleaning jobs."""

@@ -1,0 +1 @@
+"""Marts, quality checks, reconciliation, the hourly job and runnable jobs."""

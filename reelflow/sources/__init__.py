@@ -1,0 +1 @@
+"""Reading landed tables, JDBC sources, snapshot refresh, inserts and versioned stores."""

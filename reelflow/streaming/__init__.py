@@ -1,0 +1 @@
+"""Change capture into the change log and streaming consumers of the log."""
