@@ -42,6 +42,11 @@ def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_
     assert set(marts) == set(refresh.MART_NAMES) and len(marts) == 14
     assert marts["film_revenues"] == 13 and marts["top_films"] == 10
     assert all(r.ok for r in rows)
+    # Ordered marts come back in their order.
+    top = [r.film_id for r in refresh.read_mart(spark, f"{warehouse}/marts", "top_films").collect()]
+    assert top == [5, 18, 14, 2, 20, 13, 6, 1, 9, 17]
+    actors = [r.actor_id for r in refresh.read_mart(spark, f"{warehouse}/marts", "top_actors").collect()]
+    assert actors == top
     before = refresh.mart_table(spark, f"{warehouse}/marts", "film_revenues").current_version()
 
     # A repeated key in the source fails the gate: one error, marts untouched.
