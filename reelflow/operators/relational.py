@@ -69,18 +69,16 @@ def keys_with_counts(df: DataFrame, column: str) -> DataFrame:
               .groupBy(column).agg(F.count(F.lit(1)).alias("_rows")))
 
 
-def unpivot_row(df: DataFrame, keep: Sequence[Column], items: Sequence[tuple[str, Column]],
+def unpivot_row(df: DataFrame, keep: Sequence[str], items: Sequence[tuple[str, str]],
                 label: str, value: str, value_type: str = "bigint") -> DataFrame:
-    """Turn named value columns of each row into (label, value) rows, in one projection.
+    """Turn named values of each row into (label, value) rows, in one projection.
 
-    ``keep`` columns are repeated on every output row.  Used to report a
-    one-row aggregate (many counters of one table) as check rows without
-    re-reading the aggregate once per check.
+    ``keep`` and the item values are SQL expressions; ``keep`` is repeated on
+    every output row.  Used to report a one-row aggregate (many counters of
+    one table) as check rows without re-reading the aggregate once per check.
     """
-    args = [F.lit(len(items))]
-    for name, column in items:
-        args += [F.lit(name), column.cast(value_type)]
-    return df.select(*keep, F.stack(*args).alias(label, value))
+    pairs = ", ".join(f"'{name}', CAST({expr} AS {value_type})" for name, expr in items)
+    return df.selectExpr(*keep, f"stack({len(items)}, {pairs}) AS ({label}, {value})")
 
 
 # Largest side, in rows, that is broadcast after being measured: a key set of

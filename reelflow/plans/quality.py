@@ -74,27 +74,30 @@ def table_profile(df: DataFrame, key: Sequence[str], predicates: Mapping[str, Co
     aggregation groups by the key, so a key held by many rows is reduced on
     the map side before any shuffle.
     """
-    has_ts = F.col(TS).isNotNull() if TS in df.columns else F.lit(True)
-    aggs = [F.count(F.lit(1)).alias("n_all"), F.count_if(has_ts).alias("n_ts"),
-            (F.max(TS) if TS in df.columns else F.lit(None).cast("timestamp")).alias("cut")]
+    has_ts = TS in df.columns
+    ts_known = F.col(TS).isNotNull() if has_ts else F.lit(True)
+    aggs = [F.expr("count(1) AS n_all"),
+            F.expr(f"count_if(`{TS}` IS NOT NULL) AS n_ts" if has_ts else "count(1) AS n_ts"),
+            F.expr(f"max(`{TS}`) AS cut" if has_ts else "CAST(NULL AS TIMESTAMP) AS cut")]
+    counters = ["n_all", "n_ts"]
     for name, pred in predicates.items():
-        aggs += [F.count_if(pred).alias(f"{name}_all"), F.count_if(pred & has_ts).alias(f"{name}_ts")]
+        aggs += [F.count_if(pred).alias(f"{name}_all"), F.count_if(pred & ts_known).alias(f"{name}_ts")]
+        counters += [f"{name}_all", f"{name}_ts"]
     per_key = df.groupBy(*key).agg(*aggs)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c)
-            for c in per_key.columns if c not in key and c != "cut"]
-    return per_key.agg(F.max("cut").alias("cut"), *sums,
-                       F.count_if(F.col("n_all") > 1).alias("dup_all"),
-                       F.count_if(F.col("n_ts") > 1).alias("dup_ts"))
+    return per_key.agg(F.expr("max(cut) AS cut"),
+                       *[F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in counters],
+                       F.expr("count_if(n_all > 1) AS dup_all"),
+                       F.expr("count_if(n_ts > 1) AS dup_ts"))
 
 
-def _as_of_cutoff(stem: str) -> Column:
+def _as_of_cutoff(stem: str) -> str:
     """A profile counter restricted to rows up to the table's cutoff (all rows when it has none)."""
-    return F.when(F.col("cut").isNull(), F.col(f"{stem}_all")).otherwise(F.col(f"{stem}_ts"))
+    return f"CASE WHEN cut IS NULL THEN {stem}_all ELSE {stem}_ts END"
 
 
-def _check_rows(profile: DataFrame, table: str, items: Sequence[tuple[str, Column]]) -> DataFrame:
-    rows = unpivot_row(profile, [F.lit(table).alias("table_name")], items, "check_name", "violations")
-    return rows.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
+def _check_rows(profile: DataFrame, table: str, items: Sequence[tuple[str, str]]) -> DataFrame:
+    rows = unpivot_row(profile, [f"'{table}' AS table_name"], items, "check_name", "violations")
+    return rows.selectExpr("*", "coalesce(violations = 0, false) AS passed")
 
 
 def _gate_rules(rules: RuleProfile) -> dict[str, Column]:
@@ -112,7 +115,7 @@ def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
     profile = table_profile(df, spec.key, _gate_rules(rules))
     items = []
     if log_rows is not None:
-        items.append(("row_count", F.abs(_as_of_cutoff("n") - F.lit(log_rows))))
+        items.append(("row_count", f"abs(({_as_of_cutoff('n')}) - {int(log_rows)})"))
     if rules.null_columns:
         items.append(("null_check", _as_of_cutoff("null")))
     for i, _ in enumerate(rules.ranges):
@@ -177,19 +180,18 @@ def reconcile_source_target(source: DataFrame | None, target: DataFrame | None,
 
 def check_required_columns(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Rows (not cells) with a NULL in any of ``columns``."""
-    return _check_rows(df.agg(F.count_if(any_null(columns)).alias("v")), table,
-                       [("null_check", F.col("v"))])
+    return _check_rows(df.agg(F.count_if(any_null(columns)).alias("v")), table, [("null_check", "v")])
 
 
 def check_range(df: DataFrame, table: str, column: str, lo, hi) -> DataFrame:
     """Values outside the inclusive range ``[lo, hi]``; NULL passes."""
     return _check_rows(df.agg(F.count_if(out_of_range(column, lo, hi)).alias("v")), table,
-                       [("domain_check", F.col("v"))])
+                       [("domain_check", "v")])
 
 
 def check_duplicate_key(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     """Key values (one or several columns, NULL a value) held by more than one row."""
-    return _check_rows(table_profile(df, key, {}), table, [("duplicate_check", F.col("dup_all"))])
+    return _check_rows(table_profile(df, key, {}), table, [("duplicate_check", "dup_all")])
 
 
 # --------------------------------------------------------------------------
@@ -234,27 +236,27 @@ def scorecard_checks(spark: SparkSession, sources: Mapping[str, DataFrame | None
         if table in SCORECARD_NULLS:
             if _has(tgt, SCORECARD_NULLS[table]):
                 preds["null"] = any_null(SCORECARD_NULLS[table])
-                items.append(("null_check", F.col("null_all")))
+                items.append(("null_check", "null_all"))
             else:
                 failed.append("null_check")
         if table in SCORECARD_RANGES:
             column, lo, hi = SCORECARD_RANGES[table]
             if _has(tgt, [column]):
                 preds["rng"] = out_of_range(column, lo, hi)
-                items.append(("domain_check", F.col("rng_all")))
+                items.append(("domain_check", "rng_all"))
             else:
                 failed.append("domain_check")
         if _has(tgt, key):
-            items.append(("duplicate_check", F.col("dup_all")))
+            items.append(("duplicate_check", "dup_all"))
             if src is not None:
-                items.append(("row_count_check", -F.col("n_all")))
+                items.append(("row_count_check", "-n_all"))
                 parts.append(src.agg(F.count(F.lit(1)).alias("violations")).select(
                     F.lit(table).alias("table_name"), F.lit("row_count_check").alias("check_name"),
                     "violations"))
             else:
                 failed.append("row_count_check")
             profile = table_profile(tgt, key, preds)
-            parts.append(unpivot_row(profile, [F.lit(table).alias("table_name")], items,
+            parts.append(unpivot_row(profile, [f"'{table}' AS table_name"], items,
                                      "check_name", "violations"))
         else:
             failed += ["duplicate_check", "row_count_check"] + [c for c, _ in items]
@@ -317,8 +319,7 @@ def check_declared_constraints(tables: Mapping[str, DataFrame],
         totals = per_key.agg(F.coalesce(F.sum(key_bad), F.lit(0)).alias("pk"),
                              *[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).alias(f"nn_{c}")
                                for c in spec.not_null])
-        items = [("primary_key", F.col("pk"))] + [(f"not_null:{c}", F.col(f"nn_{c}"))
-                                                 for c in spec.not_null]
+        items = [("primary_key", "pk")] + [(f"not_null:{c}", f"nn_{c}") for c in spec.not_null]
         parts.append(_check_rows(totals, spec.name, items))
     return stack(parts)
 
