@@ -78,6 +78,24 @@ def test_surrogate_keys_are_consecutive_in_creation_order(spark, partitions):
     assert by_id == [s for _, s in expected]
 
 
+def test_surrogate_keys_split_a_large_group_of_copies(spark):
+    # A third of the batch is one repeated row.
+    rows = [(5, "Same", None, dt.datetime(2025, 1, 2))] * 300 + \
+           [(i, f"N{i}", None, dt.datetime(2025, 1, 1 + i % 3)) for i in range(10, 610)]
+    batch = spark.createDataFrame(rows, "source_id bigint, full_name string, email string, "
+                                        "created_at timestamp_ntz")
+    existing = spark.createDataFrame([(0,)], "customer_id bigint")
+    order = [F.col("created_at").asc_nulls_last(), F.col("source_id").asc()]
+    keyed = landing.assign_surrogate_keys(batch, existing, "customer_id", order,
+                                          ["customer_id", "source_id", "created_at"], 8)
+    got = sorted((r.customer_id, r.source_id, r.created_at) for r in keyed.collect())
+    assert [g[0] for g in got] == list(range(1, 901))
+    expected = sorted((c, s) for s, _, _, c in rows)
+    assert [(c, s) for _, s, c in got] == expected
+    copies = [cid for cid, s, _ in got if s == 5]
+    assert copies == list(range(copies[0], copies[0] + 300))
+
+
 def test_insert_if_absent_is_idempotent(spark, tmp_path):
     existing = table(spark, "ticket_orders", [(1, 1, 1, 1, None, None, "PAID", CREATED, AT)])
     batch = table(spark, "ticket_orders_log", [
