@@ -215,6 +215,12 @@ def check_type_bounds(spark, root):
     return quality.check_type_bounds(_snapshots(spark, root))
 
 
+def check_decimal_bounds(spark, root):
+    """Stored numbers that do not fit their declared decimal type."""
+    t = _tables(spark, root)
+    return quality.check_decimal_bounds(spark, {s.name: t.path(s.name) for s in SNAPSHOT_TABLES})
+
+
 def validate_landed_schemas(spark, root):
     """Declared columns and types of every landed table, checked from file metadata."""
     t = _tables(spark, root)

@@ -360,6 +360,31 @@ def check_type_bounds(tables: Mapping[str, DataFrame],
     return stack(parts)
 
 
+def check_decimal_bounds(spark: SparkSession, paths: Mapping[str, str],
+                         specs: Sequence[TableSpec] = SNAPSHOT_TABLES) -> DataFrame:
+    """Stored numbers that do not fit their declared decimal type, per column.
+
+    Reads the stored columns as they are (not cast to the declared types), so
+    a value too large for, say, ``decimal(7,2)`` is counted here instead of
+    failing the job that loads the table.  One pass per table.
+    """
+    parts = []
+    for spec in specs:
+        decimals = [(c, t) for c, t in spec.columns if t.startswith("decimal")]
+        if not decimals:
+            continue
+        stored = spark.read.parquet(paths[spec.name])
+        totals = stored.agg(*[
+            F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(c)
+            for c, t in decimals])
+        items = [(c, c) for c, _ in decimals]
+        rows = unpivot_row(totals, [f"'{spec.name}' AS table_name"], items, "column_name", "violations")
+        declared = F.create_map(*[x for c, t in decimals for x in (F.lit(c), F.lit(t))])
+        parts.append(rows.select("table_name", "column_name", declared[F.col("column_name")].alias("declared_type"),
+                                 "violations", (F.col("violations") == 0).alias("passed")))
+    return stack(parts)
+
+
 # --------------------------------------------------------------------------
 # Declared tests on the built marts
 # --------------------------------------------------------------------------
@@ -580,6 +605,13 @@ CHECK_TYPE_BOUNDS_SQL = "SELECT *, violations = 0 AS passed FROM (\n" + "\nUNION
     for s in SNAPSHOT_TABLES for c, n in s.max_length) + "\n) t"
 
 
+CHECK_DECIMAL_BOUNDS_SQL = "SELECT *, violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{s.name}' AS table_name, '{c}' AS column_name, '{t}' AS declared_type,
+  CAST(COUNT(*) FILTER (WHERE {c} IS NOT NULL AND TRY_CAST({c} AS {t.upper()}) IS NULL) AS BIGINT) AS violations
+  FROM {s.name}"""
+    for s in SNAPSHOT_TABLES for c, t in s.columns if t.startswith("decimal")) + "\n) t"
+
+
 def _gate_sql_table(spec: TableSpec, rules: RuleProfile, with_log: bool) -> list[str]:
     cut = f"(SELECT MAX({TS}) FROM {spec.name})"
     scope = f"({cut} IS NULL OR {TS} <= {cut})"

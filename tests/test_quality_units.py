@@ -48,3 +48,23 @@ def test_scorecard_marks_missing_tables_and_columns(spark):
                    spark, {"users": users}, {"users": users}, ["users"])).collect()}
     assert summary == {"row_count_check": (1, 0), "null_check": (0, 1), "domain_check": (0, 0),
                        "duplicate_check": (1, 0)}
+
+
+def test_decimal_bounds_count_values_that_do_not_fit(spark, tmp_path):
+    from decimal import Decimal
+    # Made-up landed files: prices stored wider than declared, one too large.
+    films = tmp_path / "films.parquet"
+    spark.createDataFrame([(1, Decimal("9.99"), Decimal("4.5")), (2, Decimal("1234.50"), Decimal("12.0")),
+                           (3, None, None)], "film_id bigint, price decimal(8,2), user_rating decimal(4,1)") \
+        .write.parquet(str(films))
+    rows = {r.column_name: r for r in Q.check_decimal_bounds(spark, {"films": str(films)},
+                                                             [Q.SPECS["films"]]).collect()}
+    assert (rows["price"].violations, rows["price"].declared_type) == (1, "decimal(5,2)")
+    assert rows["user_rating"].violations == 1 and not rows["user_rating"].passed
+
+
+def test_decimal_bounds_pass_on_landed_tables(spark, sf_small):
+    from reelflow.plans import jobs
+    rows = jobs.check_decimal_bounds(spark, sf_small).collect()
+    assert {r.column_name for r in rows} == {"price", "user_rating", "total_price"}
+    assert all(r.passed for r in rows)
