@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from reelflow.operators.relational import (BROADCAST_MAX_ROWS, any_null, as_of, keys_with_counts,
                                           out_of_range, stack, unpivot_row)
+from reelflow.operators.changes import latest_per_key, live_rows
 from reelflow.session import checkpointed
 from reelflow.sources.tables import load_table
 from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
@@ -124,20 +125,32 @@ def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
     return _check_rows(profile, name, items)
 
 
+def _log_rows(log: DataFrame, cutoff, spec: TableSpec, mode: str) -> int:
+    """Log size up to the cutoff: all records, or keys whose latest record is not a delete."""
+    scoped = as_of(log, cutoff)
+    if mode == "rows":
+        return scoped.count()
+    if mode == "live_keys" and len(spec.key) == 1:
+        return live_rows(latest_per_key(scoped, spec.key[0], spec.key)).count()
+    raise ValueError(f"row count mode {mode!r} is not available for {spec.name}")
+
+
 def quality_gate(snapshots: Mapping[str, DataFrame], logs: Mapping[str, DataFrame],
-                 rules: Mapping[str, RuleProfile] = GATE_RULES) -> DataFrame:
+                 rules: Mapping[str, RuleProfile] = GATE_RULES,
+                 row_count_mode: str = "rows") -> DataFrame:
     """Gate rows ``(table_name, check_name, violations, passed)`` for the given snapshots.
 
     A table with a change log also gets ``row_count``: snapshot rows against
-    log rows, both up to the snapshot's cutoff.  That comparison only holds
-    for insert-only sources; ``reconcile_live_keys`` is the form that
-    tolerates updates and deletes.
+    log rows, both up to the snapshot's cutoff.  With the default
+    ``row_count_mode='rows'`` every log record counts, which only holds for
+    insert-only sources; ``'live_keys'`` counts keys whose latest record is
+    not a delete, so updates and deletes no longer fail the gate.
     """
     parts = []
     for name, df in snapshots.items():
         log_rows = None
         if name in logs:
-            log_rows = as_of(logs[name], extract_cutoff(df)).count()
+            log_rows = _log_rows(logs[name], extract_cutoff(df), SPECS[name], row_count_mode)
         parts.append(_gate_table(name, df, SPECS[name], rules.get(name, RuleProfile()), log_rows))
     return stack(parts)
 

@@ -134,7 +134,7 @@ REPORT_SCHEMA = "step string, name string, value bigint, ok boolean, detail stri
 def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
                          heartbeats: DataFrame, warehouse: str, at: dt.datetime,
                          wait_timeout_s: float = 120.0, poll_s: float = 30.0,
-                         raise_on_failure: bool = True) -> DataFrame:
+                         raise_on_failure: bool = True, row_count_mode: str = "rows") -> DataFrame:
     """Run the hourly job and return its report ``(step, name, value, ok, detail)``.
 
     ``sources`` are the nine source tables, ``log`` the ticket-order change
@@ -142,7 +142,8 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     rows and marts are written under ``warehouse``.  If the feeds are not
     ready in time or any gate check fails, the marts are not rebuilt and
     (with ``raise_on_failure``) one ``QualityGateError`` is raised after the
-    report is stored.
+    report is stored.  ``row_count_mode`` selects how the gate counts the log
+    (see ``quality_gate``).
     """
     root = warehouse.rstrip("/")
     report: list[tuple] = []
@@ -159,7 +160,8 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     report += [("readiness", r.source, None, bool(r.ready), str(r.last_extracted_at)) for r in readiness]
 
     checks_table = VersionedTable(spark, f"{root}/checks/quality_gate")
-    checks = checks_table.read(checks_table.write(quality_gate(snapshots, {"ticket_orders": log}))).collect()
+    gate = quality_gate(snapshots, {"ticket_orders": log}, row_count_mode=row_count_mode)
+    checks = checks_table.read(checks_table.write(gate)).collect()
     report += [("check", f"{r.table_name}.{r.check_name}", r.violations, bool(r.passed), None)
                for r in checks]
     failures = [(r.table_name, r.check_name, r.violations) for r in checks if not r.passed]

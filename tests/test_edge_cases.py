@@ -142,6 +142,9 @@ def test_row_count_gate_fails_on_updates_live_keys_pass(spark):
     assert gate["row_count"].violations == 1 and not gate["row_count"].passed
     live = R.reconcile_live_keys(snapshot, log).first()
     assert (live.snapshot_rows, live.log_rows, live.passed) == (1, 1, True)
+    gate = {r.check_name: r for r in Q.quality_gate({"ticket_orders": snapshot}, {"ticket_orders": log},
+                                                    row_count_mode="live_keys").collect()}
+    assert gate["row_count"].passed
 
 
 def test_cutoff_is_inclusive(spark):
