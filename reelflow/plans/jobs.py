@@ -18,7 +18,8 @@ from reelflow.plans import cleaning, marts, quality, reconcile, refresh
 from reelflow.session import scratch_path, shared_dir
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.sources.tables import LandedTables
-from reelflow.specs import ALL_TABLES, SNAPSHOT_TABLES
+from reelflow.sources.landing import refresh_snapshots
+from reelflow.specs import ALL_TABLES, SNAPSHOT_TABLES, TICKET_ORDERS_LOG
 from reelflow.streaming.change_log import ChangeLog
 from reelflow.streaming.upsert import monthly_revenue_stream, read_monthly, run_upsert
 
@@ -297,7 +298,6 @@ def current_orders(spark, root):
 
 
 def _log_stream(spark, root):
-    from reelflow.specs import TICKET_ORDERS_LOG
     return (spark.readStream.schema(TICKET_ORDERS_LOG.schema)
                  .option("pathGlobFilter", LOG_FILE).parquet(root))
 
@@ -339,7 +339,6 @@ def change_log_bootstrap(spark, root):
 
 def hourly_snapshot_refresh(spark, root, at: dt.datetime = REFRESH_INSTANT):
     """Land a fresh copy of the nine source tables with one extraction instant."""
-    from reelflow.sources.landing import refresh_snapshots
     return refresh_snapshots(_snapshots(spark, root), f"{warehouse_dir(spark)}/snapshots", at)
 
 
