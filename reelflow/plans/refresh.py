@@ -8,7 +8,8 @@ Order of work, as one function a scheduler calls each hour:
    judged from the data (latest log record or heartbeat), not from the
    scheduler's run history.
 3. Run every gate check, store the check rows, and decide once.
-4. Only if the gate passes, rebuild all fourteen marts, each replaced whole.
+4. Only if the gate passes, rebuild all fourteen marts, each replaced whole,
+   and report the declared column tests on them.
 
 A failed gate leaves the previous marts untouched.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.plans import marts as M
-from reelflow.plans.quality import QualityGateError, quality_gate
+from reelflow.plans.quality import QualityGateError, declared_model_tests, quality_gate
 from reelflow.plans.reconcile import feed_progress, feed_readiness, snapshot_cutoffs
 from reelflow.sources.landing import land_snapshots, snapshot_report
 from reelflow.sources.store import VersionedTable
@@ -171,8 +172,15 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     if failures:
         report.append(("marts", "all", None, False, "skipped: gate failed"))
     else:
-        for name, rows in rebuild_marts(spark, snapshots, f"{root}/marts").items():
+        mart_root = f"{root}/marts"
+        for name, rows in rebuild_marts(spark, snapshots, mart_root).items():
             report.append(("mart", name, rows, True, None))
+        # The declared column tests on the stored marts are reported, not enforced.
+        models = {m: mart_table(spark, mart_root, m).read() for m in ("films", "actors", "film_actors",
+                                                                      "film_ratings")}
+        for r in declared_model_tests(spark, models).collect():
+            report.append(("model_test", f"{r.model}.{r.column_name}:{r.test_name}", r.failures,
+                           bool(r.passed), None))
 
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     VersionedTable(spark, f"{root}/runs/hourly_refresh").write(out)

@@ -41,7 +41,10 @@ def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_
     marts = {r.name: r.value for r in rows if r.step == "mart"}
     assert set(marts) == set(refresh.MART_NAMES) and len(marts) == 14
     assert marts["film_revenues"] == 13 and marts["top_films"] == 10
-    assert all(r.ok for r in rows)
+    assert all(r.ok for r in rows if r.step != "model_test")
+    tests = {r.name: r.ok for r in rows if r.step == "model_test"}
+    assert len(tests) == 19 and not tests["film_ratings.actor_count:not_null"]
+    assert tests["films.film_id:unique"]
     # Ordered marts come back in their order.
     top = [r.film_id for r in refresh.read_mart(spark, f"{warehouse}/marts", "top_films").collect()]
     assert top == [5, 18, 14, 2, 20, 13, 6, 1, 9, 17]
