@@ -326,12 +326,12 @@ def check_declared_constraints(tables: Mapping[str, DataFrame],
     parts = []
     for spec in specs:
         per_key = tables[spec.name].groupBy(*spec.key).agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in spec.not_null])
-        key_bad = F.when(any_null(spec.key), F.col("_rows")).when(F.col("_rows") > 1, 1).otherwise(0)
-        totals = per_key.agg(F.coalesce(F.sum(key_bad), F.lit(0)).alias("pk"),
-                             *[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).alias(f"nn_{c}")
-                               for c in spec.not_null])
+            F.expr("count(1) AS _rows"),
+            *[F.expr(f"count_if(`{c}` IS NULL) AS nn_{c}") for c in spec.not_null])
+        key_null = " OR ".join(f"`{c}` IS NULL" for c in spec.key)
+        totals = per_key.agg(
+            F.expr(f"coalesce(sum(CASE WHEN {key_null} THEN _rows WHEN _rows > 1 THEN 1 ELSE 0 END), 0) AS pk"),
+            *[F.expr(f"coalesce(sum(nn_{c}), 0) AS nn_{c}") for c in spec.not_null])
         items = [("primary_key", "pk")] + [(f"not_null:{c}", f"nn_{c}") for c in spec.not_null]
         parts.append(_check_rows(totals, spec.name, items))
     return stack(parts)
@@ -363,13 +363,12 @@ def check_type_bounds(tables: Mapping[str, DataFrame],
         if not spec.max_length:
             continue
         totals = tables[spec.name].agg(*[
-            F.count_if(F.char_length(c) > n).alias(c) for c, n in spec.max_length])
-        args = [F.lit(len(spec.max_length))]
-        for c, n in spec.max_length:
-            args += [F.lit(c), F.lit(n).cast("int"), F.col(c).cast("bigint")]
-        rows = totals.select(F.lit(spec.name).alias("table_name"),
-                             F.stack(*args).alias("column_name", "max_length", "violations"))
-        parts.append(rows.withColumn("passed", F.col("violations") == 0))
+            F.expr(f"count_if(char_length(`{c}`) > {n}) AS `{c}`") for c, n in spec.max_length])
+        triples = ", ".join(f"'{c}', CAST({n} AS INT), CAST(`{c}` AS BIGINT)" for c, n in spec.max_length)
+        rows = totals.selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"stack({len(spec.max_length)}, {triples}) AS (column_name, max_length, violations)")
+        parts.append(rows.selectExpr("*", "violations = 0 AS passed"))
     return stack(parts)
 
 
