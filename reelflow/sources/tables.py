@@ -8,6 +8,8 @@ push filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,4 +72,11 @@ class LandedTables:
         return self._frames[name]
 
     def many(self, *names: str) -> dict[str, DataFrame]:
+        """Open several tables; their listings and footer reads run side by side."""
+        missing = [n for n in names if n not in self._frames]
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=min(len(missing), 8)) as pool:
+                for name, df in zip(missing, pool.map(
+                        lambda n: load_table(self.spark, self.path(n), SPECS[n]), missing)):
+                    self._frames[name] = df
         return {n: self[n] for n in names}
