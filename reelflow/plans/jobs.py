@@ -43,15 +43,20 @@ def warehouse_dir(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else f"{shared_dir(spark)}/warehouse"
 
 
-def _tables(spark: SparkSession, root: str) -> LandedTables:
-    return LandedTables(spark, root)
+def _tables(spark: SparkSession, root: str, *names: str) -> LandedTables:
+    """The landed tables under ``root``, with ``names`` opened together up front."""
+    tables = LandedTables(spark, root)
+    if names:
+        tables.many(*names)
+    return tables
 
 
 # ---------------------------------------------------------------- marts
 
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     # Tables are opened lazily, so a mart only lists the files it reads.
-    return refresh.build_mart(spark, _tables(spark, root), f"{warehouse_dir(spark)}/marts", name)
+    return refresh.build_mart(spark, _tables(spark, root, *refresh.MART_INPUTS[name]),
+                              f"{warehouse_dir(spark)}/marts", name)
 
 
 def stg_films(spark, root):
@@ -126,13 +131,13 @@ def top_actors(spark, root):
 
 def avg_tickets_distinct_showtimes(spark, root):
     """Per film: distinct showtimes, paid tickets and tickets per distinct showtime."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "films", "showtimes", "ticket_orders")
     return marts.avg_tickets_distinct_showtimes(t["films"], t["showtimes"], t["ticket_orders"])
 
 
 def customer_summary_approx(spark, root):
     """Customer summary with sketch-estimated distinct counts."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "customers", "ticket_orders", "showtimes")
     return marts.customer_summary_approx(t["customers"], t["ticket_orders"], t["showtimes"])
 
 
@@ -150,7 +155,7 @@ def clean_film_titles(spark, root):
 
 def order_total_audit(spark, root):
     """Stored order totals beside tickets times the film price."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "ticket_orders", "showtimes", "films")
     return cleaning.order_total_audit(t["ticket_orders"], t["showtimes"], t["films"])
 
 
@@ -162,14 +167,17 @@ def shift_showtimes(spark, root):
 
 # ---------------------------------------------------------------- checks
 
-def _snapshots(spark, root):
-    return _tables(spark, root).many(*[s.name for s in SNAPSHOT_TABLES])
+SNAPSHOT_NAMES = tuple(s.name for s in SNAPSHOT_TABLES)
+
+
+def _snapshots(spark, root, tables: LandedTables | None = None):
+    return (tables or _tables(spark, root)).many(*SNAPSHOT_NAMES)
 
 
 def quality_gate(spark, root):
     """The hourly gate's check rows, stored as a result table."""
-    t = _tables(spark, root)
-    results = quality.quality_gate(_snapshots(spark, root), {"ticket_orders": t["ticket_orders_log"]})
+    t = _tables(spark, root, *SNAPSHOT_NAMES, "ticket_orders_log")
+    results = quality.quality_gate(_snapshots(spark, root, t), {"ticket_orders": t["ticket_orders_log"]})
     table = VersionedTable(spark, f"{warehouse_dir(spark)}/checks/quality_gate")
     return table.read(table.write(results))
 
@@ -231,7 +239,7 @@ def validate_landed_schemas(spark, root):
 
 def validate_and_quarantine(spark, root):
     """Split ticket orders into clean and quarantined rows; returns the quarantined ones."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "ticket_orders", "customers", "showtimes")
     target = scratch_path(spark, "validated_ticket_orders")
     _, quarantined = quality.validate_and_quarantine(t["ticket_orders"], t["customers"],
                                                      t["showtimes"], target)
@@ -240,7 +248,7 @@ def validate_and_quarantine(spark, root):
 
 def declared_model_tests(spark, root):
     """The declared column tests run on the staging marts and film_ratings."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "films", "film_actors", "actors")
     models = {"films": marts.stg_films(t["films"]), "actors": marts.stg_actors(t["actors"]),
               "film_actors": marts.stg_film_actors(t["film_actors"]),
               "film_ratings": marts.film_ratings(t["films"], t["film_actors"], t["actors"])}
@@ -251,33 +259,33 @@ def declared_model_tests(spark, root):
 
 def reconcile_live_keys(spark, root):
     """Snapshot rows against live keys of the change log."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "ticket_orders", "ticket_orders_log")
     return reconcile.reconcile_live_keys(t["ticket_orders"], t["ticket_orders_log"])
 
 
 def snapshot_log_row_diff(spark, root):
     """Orders on which the snapshot and the log state disagree."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "ticket_orders", "ticket_orders_log")
     return reconcile.snapshot_log_row_diff(t["ticket_orders"], t["ticket_orders_log"])
 
 
 def late_changes(spark, root):
     """Log records that missed the snapshot's cutoff although committed before it."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "ticket_orders", "ticket_orders_log")
     return reconcile.late_changes(t["ticket_orders"], t["ticket_orders_log"])
 
 
 def feed_progress(spark, root):
     """How far each source's feed has been read, heartbeats included."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, "heartbeats", "ticket_orders_log")
     return reconcile.feed_progress(t["heartbeats"], {"tickets_src": t["ticket_orders_log"]})
 
 
 def feed_readiness(spark, root):
     """Per source: has the feed moved past the latest snapshot?"""
-    t = _tables(spark, root)
+    t = _tables(spark, root, *SNAPSHOT_NAMES, "heartbeats", "ticket_orders_log")
     progress = reconcile.feed_progress(t["heartbeats"], {"tickets_src": t["ticket_orders_log"]})
-    return reconcile.feed_readiness(progress, reconcile.snapshot_cutoffs(_snapshots(spark, root)))
+    return reconcile.feed_readiness(progress, reconcile.snapshot_cutoffs(_snapshots(spark, root, t)))
 
 
 def apply_changes_merge(spark, root):
@@ -348,8 +356,8 @@ def gated_hourly_refresh(spark, root, at: dt.datetime | None = None):
     Without ``at`` the run instant is the latest extraction instant among
     the landed tables, i.e. the refresh that landed them.
     """
-    t = _tables(spark, root)
-    sources = _snapshots(spark, root)
+    t = _tables(spark, root, *SNAPSHOT_NAMES, "heartbeats", "ticket_orders_log")
+    sources = _snapshots(spark, root, t)
     if at is None:
         at = reconcile.snapshot_cutoffs(sources).agg({"cutoff": "max"}).first()[0]
     return refresh.gated_hourly_refresh(spark, sources, t["ticket_orders_log"], t["heartbeats"],

@@ -58,6 +58,20 @@ DERIVED_MARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 MART_NAMES = tuple(MART_BUILDERS) + tuple(DERIVED_MARTS)
 
+_REVENUE_INPUTS = ("films", "showtimes", "ticket_orders")
+# The snapshot tables each mart reads, so a job can open them together.
+MART_INPUTS: dict[str, tuple[str, ...]] = {
+    "films": ("films",), "actors": ("actors",), "film_actors": ("film_actors",),
+    "specific_movie": ("films",), "film_classification": ("films",),
+    "film_ratings": ("films", "film_actors", "actors"),
+    "film_revenues": _REVENUE_INPUTS, "top_films": _REVENUE_INPUTS, "avg_tickets": _REVENUE_INPUTS,
+    "cinema_revenues": ("cinemas", "showtimes", "ticket_orders"),
+    "category_revenues": ("film_category",) + _REVENUE_INPUTS,
+    "monthly_revenue": ("ticket_orders",),
+    "customer_summary": ("customers", "ticket_orders", "showtimes"),
+    "top_actors": ("actors", "film_actors") + _REVENUE_INPUTS,
+}
+
 # Row order is part of these marts; readers re-apply it.
 ORDERED_MARTS = ("monthly_revenue", "top_films", "top_actors")
 
