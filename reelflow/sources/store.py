@@ -171,13 +171,13 @@ class CurrentStateTable:
         combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
         return latest_per_key(combined, self.key, self.columns) if versions else combined
 
-    def rows_for_keys(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+    def rows_for_keys(self, keys: DataFrame) -> DataFrame | None:
         """Stored rows (tombstones included) of the given keys, folded to one per key.
 
         The base and deltas are filtered by a semi join with ``keys`` before
         folding, so only the touched keys are shuffled; with ``keys``
-        broadcast the stored state is only scanned.  ``like`` supplies the
-        schema when nothing is stored yet.
+        broadcast the stored state is only scanned.  None when nothing is
+        stored yet.
         """
         base, deltas, versions = self._state_parts()
         parts = []
@@ -187,7 +187,7 @@ class CurrentStateTable:
             parts.append(self.spark.read.parquet(*[deltas.data_path(v.version) for v in versions]))
         columns = [*self.columns, "_position", "_op"]
         if not parts:
-            return like.select(*columns).where(F.lit(False))
+            return None
         stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         touched = stored.select(*columns).join(keys, self.key, "left_semi")
         return latest_per_key(touched, self.key, self.columns)

@@ -76,9 +76,13 @@ def apply_month_batch(batch: DataFrame, batch_id: int, state: CurrentStateTable,
         done = monthly.last_batch(tag)
         if done is None or batch_id > done:
             keys = bounded_broadcast(incoming.select(state.key), materialise=False)
-            previous = state.rows_for_keys(keys, incoming)
-            latest = latest_per_key(previous.unionByName(incoming), state.key, state.columns)
-            deltas = _contributions(latest, 1).unionByName(_contributions(previous, -1))
+            previous = state.rows_for_keys(keys)
+            if previous is None:
+                # Nothing stored yet: the batch is the whole state.
+                deltas = _contributions(incoming, 1)
+            else:
+                latest = latest_per_key(previous.unionByName(incoming), state.key, state.columns)
+                deltas = _contributions(latest, 1).unionByName(_contributions(previous, -1))
             current = monthly.read() if monthly.exists() else None
             monthly.write(fold_month_deltas(current, deltas), batch_id=batch_id, tag=tag)
         state.merge(incoming, batch_id=batch_id, tag=tag, reduced=True)
