@@ -11,7 +11,11 @@ version.  Old versions are kept for readers still on them.
 Layout::
 
     <location>/data/<version>/part-*.parquet
-    <location>/_commits/part-*.json      {"version": ..., "batch_id": ..., "tag": ...}
+    <location>/_commits/hour=<h>/part-*.json   {"version": ..., "batch_id": ..., "tag": ...}
+
+Commit records are bucketed by the hour of their version, and readers look
+at the newest buckets first, so finding the current version reads a few
+small files however many refreshes a table has had.
 """
 
 from __future__ import annotations
@@ -27,12 +31,20 @@ from pyspark.sql import functions as F
 from reelflow.operators.changes import ORDER_STATE_COLUMNS, latest_per_key, live_rows
 
 COMMIT_SCHEMA = "version string, batch_id bigint, tag string, committed_at timestamp"
+COMMIT_FIELDS = ("version", "batch_id", "tag", "committed_at")
+
+
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _new_version() -> str:
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
 
 
+def _hour_of(version: str) -> int:
+    return int(version.split("-")[0]) // MICROS_PER_HOUR
+
+
 class VersionedTable:
     """A table replaced atomically on each write."""
 
@@ -47,27 +59,46 @@ class VersionedTable:
     def data_path(self, version: str) -> str:
         return f"{self.location}/data/{version}"
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self, hour: int | None = None) -> DataFrame | None:
+        """Commit records of one hour bucket, or of all buckets; None when there are none."""
+        path = self.commits_path if hour is None else f"{self.commits_path}/hour={hour}"
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(path).select(*COMMIT_FIELDS)
         except AnalysisException:
             return None
 
+    def _recent_then_all(self):
+        """Commit frames to try in turn: the newest hour buckets, then every bucket."""
+        now = time.time_ns() // 1000 // MICROS_PER_HOUR
+        for hour in (now + 1, now, now - 1):
+            yield self._commits(hour)
+        yield self._commits()
+
     def latest_commit(self):
         """The newest commit row (version, batch_id, tag, committed_at), or None."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max(F.struct("version", "batch_id", "tag", "committed_at")).alias("c")).first()
-        return row.c if row and row.c is not None else None
+        for commits in self._recent_then_all():
+            if commits is None:
+                continue
+            row = commits.agg(F.max(F.struct(*COMMIT_FIELDS)).alias("c")).first()
+            if row and row.c is not None:
+                return row.c
+        return None
 
     def last_batch(self, tag: str | None) -> int | None:
         """The largest batch id committed by stream ``tag``, or None."""
-        commits = self._commits()
-        if commits is None:
-            return None
         cond = F.col("tag").isNull() if tag is None else F.col("tag") == F.lit(tag)
-        return commits.where(cond).agg(F.max("batch_id")).first()[0]
+        for commits in self._recent_then_all():
+            if commits is None:
+                continue
+            found = commits.where(cond).agg(F.max("batch_id")).first()[0]
+            if found is not None:
+                return found
+        return None
+
+    def committed(self) -> list:
+        """Every commit row, oldest first (for small tables such as delta folders)."""
+        commits = self._commits()
+        return sorted(commits.collect()) if commits is not None else []
 
     def current_version(self) -> str | None:
         commit = self.latest_commit()
@@ -91,7 +122,7 @@ class VersionedTable:
         commit = self.spark.createDataFrame([(version, batch_id, tag)],
                                             "version string, batch_id bigint, tag string")
         (commit.withColumn("committed_at", F.current_timestamp())
-               .coalesce(1).write.mode("append").json(self.commits_path))
+               .coalesce(1).write.mode("append").json(f"{self.commits_path}/hour={_hour_of(version)}"))
         return version
 
     def read(self, version: str | None = None) -> DataFrame:
@@ -143,9 +174,7 @@ class CurrentStateTable:
     def _load_parts(self):
         base = self.base.latest_commit()
         deltas = self._deltas(base.version if base else None)
-        commits = deltas._commits()
-        rows = commits.select("version", "batch_id", "tag").collect() if commits is not None else []
-        return base, deltas, sorted(rows)
+        return base, deltas, deltas.committed()
 
     @staticmethod
     def _last_batch(base, deltas, tag: str | None) -> int | None:
