@@ -330,7 +330,8 @@ def check_declared_constraints(tables: Mapping[str, DataFrame],
             *[F.expr(f"count_if(`{c}` IS NULL) AS nn_{c}") for c in spec.not_null])
         key_null = " OR ".join(f"`{c}` IS NULL" for c in spec.key)
         totals = per_key.agg(
-            F.expr(f"coalesce(sum(CASE WHEN {key_null} THEN _rows WHEN _rows > 1 THEN 1 ELSE 0 END), 0) AS pk"),
+            F.expr(f"coalesce(sum(CASE WHEN {key_null} THEN _rows WHEN _rows > 1 THEN 1 ELSE 0 END), 0)"
+                   " AS pk"),
             *[F.expr(f"coalesce(sum(nn_{c}), 0) AS nn_{c}") for c in spec.not_null])
         items = [("primary_key", "pk")] + [(f"not_null:{c}", f"nn_{c}") for c in spec.not_null]
         parts.append(_check_rows(totals, spec.name, items))
@@ -392,7 +393,8 @@ def check_decimal_bounds(spark: SparkSession, paths: Mapping[str, str],
         items = [(c, c) for c, _ in decimals]
         rows = unpivot_row(totals, [f"'{spec.name}' AS table_name"], items, "column_name", "violations")
         declared = F.create_map(*[x for c, t in decimals for x in (F.lit(c), F.lit(t))])
-        parts.append(rows.select("table_name", "column_name", declared[F.col("column_name")].alias("declared_type"),
+        parts.append(rows.select("table_name", "column_name",
+                                 declared[F.col("column_name")].alias("declared_type"),
                                  "violations", (F.col("violations") == 0).alias("passed")))
     return stack(parts)
 
@@ -458,7 +460,8 @@ def declared_model_tests(spark: SparkSession, models: Mapping[str, DataFrame],
 # Landed schemas and quarantine
 # --------------------------------------------------------------------------
 
-LANDED_SCHEMA_REPORT = "table_name string, column_name string, declared_type string, found boolean, type_ok boolean"
+LANDED_SCHEMA_REPORT = ("table_name string, column_name string, declared_type string, "
+                        "found boolean, type_ok boolean")
 
 
 def landed_schema_report(stored: Mapping[str, T.StructType | None],

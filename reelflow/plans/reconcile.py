@@ -35,8 +35,9 @@ def reconcile_live_keys(snapshot: DataFrame, log: DataFrame, table: str = "ticke
     live = live_rows(latest_per_key(as_of(log, cutoff), key, [key])).agg(
         F.count(F.lit(1)).alias("n"))
     # Two one-row aggregates are stacked and folded, not joined.
-    both = stack([snap_rows.select(F.col("n").alias("snapshot_rows"), F.lit(0).cast("bigint").alias("log_rows")),
-                  live.select(F.lit(0).cast("bigint").alias("snapshot_rows"), F.col("n").alias("log_rows"))])
+    zero = F.lit(0).cast("bigint")
+    both = stack([snap_rows.select(F.col("n").alias("snapshot_rows"), zero.alias("log_rows")),
+                  live.select(zero.alias("snapshot_rows"), F.col("n").alias("log_rows"))])
     totals = both.agg(F.sum("snapshot_rows").alias("snapshot_rows"), F.sum("log_rows").alias("log_rows"))
     violations = F.abs(F.col("snapshot_rows") - F.col("log_rows"))
     return totals.select(F.lit(table).alias("table_name"),
