@@ -68,3 +68,12 @@ def test_decimal_bounds_pass_on_landed_tables(spark, sf_small):
     rows = jobs.check_decimal_bounds(spark, sf_small).collect()
     assert {r.column_name for r in rows} == {"price", "user_rating", "total_price"}
     assert all(r.passed for r in rows)
+
+
+def test_scorecard_job_compares_with_source_copies(spark, sf_small):
+    from reelflow.plans import jobs
+    card = {r.table_name: r for r in jobs.quality_scorecard(spark, sf_small, source_root=sf_small).collect()}
+    assert set(card) == set(Q.SCORECARD_TABLES)
+    assert all(r.row_count_check == "✅" for r in card.values())
+    no_source = jobs.quality_summary(spark, sf_small).collect()
+    assert {r.check_name: r.failed_tables for r in no_source}["row_count_check"] == 5
