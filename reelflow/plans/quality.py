@@ -15,6 +15,7 @@ anti join, so a hot child value is one row by the time it meets the parent.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -485,12 +486,15 @@ def validate_landed_schemas(spark: SparkSession, paths: Mapping[str, str],
     Only file footers are read.  A table that cannot be read reports every
     column as not found.
     """
-    stored: dict[str, T.StructType | None] = {}
-    for spec in specs:
+    def footer(spec: TableSpec) -> T.StructType | None:
         try:
-            stored[spec.name] = spark.read.parquet(paths[spec.name]).schema
+            return spark.read.parquet(paths[spec.name]).schema
         except Exception:
-            stored[spec.name] = None
+            return None
+
+    # Listings and footer reads of the tables run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(specs), 8))) as pool:
+        stored = dict(zip((s.name for s in specs), pool.map(footer, specs)))
     return spark.createDataFrame(landed_schema_report(stored, specs), LANDED_SCHEMA_REPORT)
 
 
