@@ -32,8 +32,6 @@ from reelflow.operators.changes import ORDER_STATE_COLUMNS, latest_per_key, live
 
 COMMIT_SCHEMA = "version string, batch_id bigint, tag string, committed_at timestamp"
 COMMIT_FIELDS = ("version", "batch_id", "tag", "committed_at")
-
-
 MICROS_PER_HOUR = 3_600_000_000
 
 
