@@ -63,3 +63,24 @@ def test_no_python_in_any_plan(spark, tables):
     for df in frames:
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def _exchanges(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_quarantine_flags_do_not_shuffle_the_orders(tables):
+    df = quality.flag_order_rules(tables["ticket_orders"], tables["customers"], tables["showtimes"])
+    plan = _plan(df)
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert _exchanges(plan) == 0
+
+
+def test_row_diff_shuffles_each_side_once(spark, tables):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reconcile.snapshot_log_row_diff(tables["ticket_orders"], tables["ticket_orders_log"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "SortMergeJoin" in plan and _exchanges(plan) == 2
