@@ -72,3 +72,16 @@ def test_feeds_behind_the_snapshot_block_the_marts(spark, tmp_path):
     rows = report.collect()
     assert not any(r.step == "mart" for r in rows)
     assert [r.ok for r in rows if r.step == "readiness"] == [False, False]
+
+
+def test_hourly_job_on_landed_tables_reports_every_step(spark, sf_small):
+    from reelflow.plans import jobs
+    from reelflow.sources.tables import LandedTables
+    rows = jobs.gated_hourly_refresh(spark, sf_small).collect()
+    tables = LandedTables(spark, sf_small)
+    snapshots = {r.name: r.value for r in rows if r.step == "snapshot"}
+    assert snapshots == {n: tables[n].count() for n in jobs.SNAPSHOT_NAMES}
+    assert len([r for r in rows if r.step == "check"]) == 13
+    assert {r.name for r in rows if r.step == "readiness"} == {"films_src", "tickets_src"}
+    # These landed tables carry repeated keys, so the gate blocks the marts.
+    assert [r.detail for r in rows if r.step == "marts"] == ["skipped: gate failed"]
