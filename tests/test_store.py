@@ -34,3 +34,20 @@ def test_recent_commit_wins_over_older_buckets(spark, tmp_path):
     assert table.current_version() == new and table.read().count() == 7
     assert table.last_batch("s") == 4 and table.last_batch("other") is None
     assert [r.version for r in table.committed()][-1] == new
+
+
+def test_failed_write_leaves_the_previous_version_current(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    first = table.write(spark.range(5))
+    failing = spark.range(100).withColumn(
+        "x", F.when(F.col("id") == 42, F.raise_error(F.lit("source went away"))).otherwise(F.col("id")))
+    try:
+        table.write(failing)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the write should have failed")
+    assert table.current_version() == first and table.read().count() == 5
+    # A retry after the failure commits a complete new version.
+    second = table.write(spark.range(9))
+    assert table.current_version() == second and table.read().count() == 9
