@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Marks a piece that is encoded as it stands; a lone surrogate, so no text contains it.
 _BARE = "\ud800"
+_AT_ONCE = 5_000
 _PIECES = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 _SPACE = re.compile(f"[{SPACES}]")
 
@@ -84,8 +85,9 @@ class TokenEncoder:
             known[piece] = known[piece[:-1]] + known[_BARE + piece[-1]]
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in found]
+        """Ids of each text; few at once, since the library's results take far more memory than the ids."""
+        return [array("I", one.ids).tobytes() for at in range(0, len(texts), _AT_ONCE)
+                for one in self._tokenizer.encode_batch_fast(texts[at:at + _AT_ONCE], add_special_tokens=False)]
 
 
 def _uneven(piece: str) -> bool:
