@@ -6,8 +6,8 @@ differ in few bits, and a component holds all documents that links reach.
 
 Comparing all pairs is avoided in two steps:
 
-1. A fingerprint is mapped to the number of set bits in each of 16 segments of
-   4 bits.  The Manhattan distance of two such points is at most the number of
+1. A fingerprint is mapped to the number of set bits in each of 32 segments of
+   2 bits.  The Manhattan distance of two such points is at most the number of
    differing bits, so only fingerprints with another one within that distance
    on the grid can have links.  Points at distance 2 have a grid cell within
    one step of both, which makes this range join an aggregation over cells.
@@ -74,18 +74,20 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "d
 
 
 def grid_cell(bits: Column) -> Column:
-    """The numbers of set bits in the 16 segments, each in 4 bits of a long."""
-    each = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(bits, k).bitwiseAND(each) for k in range(1, 4)), bits.bitwiseAND(each))
+    """The numbers of set bits in the 32 segments, each in 2 bits of a long."""
+    each = F.lit(0x5555555555555555)
+    low, high = bits.bitwiseAND(each), F.shiftrightunsigned(bits, 1).bitwiseAND(each)
+    return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
 
 
 def _steps(cell: str) -> Column:
-    """The cell itself and all cells one step away, where a segment counts 0 to 4 bits."""
+    """The cell itself and all cells one step away, where a segment counts 0 to 2 bits."""
+    count = f"(shiftrightunsigned({cell}, 2 * i) & 3)"
     return F.expr(f"""concat(array({cell}),
-        transform(filter(sequence(0, 15), i -> (shiftrightunsigned({cell}, 4 * i) & 15) < 4),
-                  i -> {cell} + shiftleft(1L, 4 * i)),
-        transform(filter(sequence(0, 15), i -> (shiftrightunsigned({cell}, 4 * i) & 15) > 0),
-                  i -> {cell} - shiftleft(1L, 4 * i)))""")
+        transform(filter(sequence(0, 31), i -> {count} < 2),
+                  i -> {cell} ^ shiftleft({count} ^ ({count} + 1), 2 * i)),
+        transform(filter(sequence(0, 31), i -> {count} > 0),
+                  i -> {cell} ^ shiftleft({count} ^ ({count} - 1), 2 * i)))""")
 
 
 def _within_reach(prints: DataFrame) -> DataFrame:
