@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", default=None, help="also write the result as Parquet here")
     parser.add_argument("--source-root", default=None,
                         help="source copies for jobs that compare with them (scorecard)")
+    parser.add_argument("--wait", type=float, default=120.0, help="seconds the hourly job waits for the change log")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -63,13 +64,17 @@ def main(argv: list[str] | None = None) -> int:
     fn = registry[args.job]
     if args.source_root and "source_root" in inspect.signature(fn).parameters:
         result = fn(spark, args.root, source_root=args.source_root)
+    elif "wait_timeout_s" in inspect.signature(fn).parameters:
+        result = fn(spark, args.root, wait_timeout_s=args.wait)
     else:
         result = fn(spark, args.root)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
-    return 0
+    # A scheduler sees a failed gate by the exit code.
+    failed = fn is jobs.gated_hourly_refresh and not result.filter("step = 'marts' AND NOT ok").isEmpty()
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

@@ -30,7 +30,8 @@ REFRESH_INSTANT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=UTC)
 BOOTSTRAP_INSTANT = dt.datetime(2025, 1, 1, 3, 0, 0, tzinfo=UTC)
 # Past instant at which the ticket-order table is rebuilt from the log.
 AS_OF_INSTANT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
-LOG_FILE = "ticket_orders_log.parquet"
+# A pattern, since a stream opens a single file only through one; it fits a folder of part files too.
+LOG_PATTERN = "ticket_orders_log.parque[t]"
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -306,8 +307,7 @@ def current_orders(spark, root):
 
 
 def _log_stream(spark, root):
-    return (spark.readStream.schema(TICKET_ORDERS_LOG.schema)
-                 .option("pathGlobFilter", LOG_FILE).parquet(root))
+    return spark.readStream.schema(TICKET_ORDERS_LOG.schema).parquet(f"{root.rstrip('/')}/{LOG_PATTERN}")
 
 
 def stream_current_orders_upsert(spark, root):
@@ -331,7 +331,7 @@ def change_log_stream_append(spark, root):
     """Capture the ticket-order change records into an append-only log."""
     run = scratch_path(spark, "change_log")
     log = ChangeLog(spark, f"{run}/log", f"{run}/checkpoint")
-    return log.catch_up(root, LOG_FILE)
+    return log.catch_up(f"{root.rstrip('/')}/{LOG_PATTERN}")
 
 
 def change_log_bootstrap(spark, root):
@@ -350,19 +350,20 @@ def hourly_snapshot_refresh(spark, root, at: dt.datetime = REFRESH_INSTANT):
     return refresh_snapshots(_snapshots(spark, root), f"{warehouse_dir(spark)}/snapshots", at)
 
 
-def gated_hourly_refresh(spark, root, at: dt.datetime | None = None):
+def gated_hourly_refresh(spark, root, at: dt.datetime | None = None, wait_timeout_s: float = 0, poll_s: float = 30):
     """The hourly job end to end; returns its report instead of raising on a failed gate.
 
-    Without ``at`` the run instant is the latest extraction instant among
-    the landed tables, i.e. the refresh that landed them.
+    Results go to ``reelflow.warehouse.dir`` when set, else to a new folder.  Without ``at`` the run
+    instant is the latest extraction instant among the landed tables, i.e. the refresh that landed them.
     """
-    t = _tables(spark, root, *SNAPSHOT_NAMES, "heartbeats", "ticket_orders_log")
-    sources = _snapshots(spark, root, t)
+    sources = _snapshots(spark, root)
     if at is None:
         at = reconcile.snapshot_cutoffs(sources).agg({"cutoff": "max"}).first()[0]
-    return refresh.gated_hourly_refresh(spark, sources, t["ticket_orders_log"], t["heartbeats"],
-                                        scratch_path(spark, "hourly"), at,
-                                        wait_timeout_s=0, poll_s=0, raise_on_failure=False)
+    configured = spark.conf.get("reelflow.warehouse.dir", None)
+    return refresh.gated_hourly_refresh(
+        spark, sources, lambda: _tables(spark, root)["ticket_orders_log"], lambda: _tables(spark, root)["heartbeats"],
+        configured or scratch_path(spark, "hourly"), at, wait_timeout_s=wait_timeout_s, poll_s=poll_s,
+        raise_on_failure=False)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -383,14 +384,6 @@ FROM ticket_orders
 
 CHANGE_LOG_STREAM_APPEND_SQL = f"SELECT {_ORDER_COLUMNS}, _extracted_at, _op, _position FROM ticket_orders_log"
 
-MONTHLY_REVENUE_FROM_LOG_SQL = f"""
-SELECT CAST(date_trunc('month', order_time) AS TIMESTAMP) AS revenue_month,
-       CAST(SUM(total_price) AS DECIMAL(17,2)) AS total_revenue,
-       CAST(SUM(number_of_tickets) AS BIGINT) AS total_tickets_sold
-FROM ({reconcile.APPLY_CHANGES_MERGE_SQL}) s WHERE payment_status = 'PAID'
-GROUP BY 1 ORDER BY 1 NULLS LAST
-"""
-
 VALIDATE_AND_QUARANTINE_SQL = f"""
 WITH flagged AS (
   SELECT o.*, list_filter([
@@ -408,25 +401,3 @@ WITH flagged AS (
   FROM ticket_orders o)
 SELECT {_ORDER_COLUMNS}, _extracted_at, reasons FROM flagged WHERE len(reasons) > 0
 """
-
-
-def _model_test_sql(model: str, source: str, column: str, test: str) -> str:
-    if test == "unique":
-        return (f"SELECT '{model}', '{column}', 'unique', CAST(COUNT(*) AS BIGINT) FROM ("
-                f"SELECT {column} FROM {source} WHERE {column} IS NOT NULL "
-                f"GROUP BY {column} HAVING COUNT(*) > 1) d")
-    return (f"SELECT '{model}', '{column}', 'not_null', "
-            f"CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) FROM {source}")
-
-
-_FILM_RATINGS_COLUMNS = ("film_id", "title", "release_date", "price", "rating", "user_rating",
-                         "rating_category", "actors")
-DECLARED_MODEL_TESTS_SQL = (
-    f"WITH film_ratings_mart AS ({marts.FILM_RATINGS_SQL})\n"
-    "SELECT model, column_name, test_name, failures, COALESCE(failures = 0, false) AS passed FROM (\n"
-    + "\nUNION ALL\n".join(
-        _model_test_sql(m, "film_ratings_mart" if m == "film_ratings" else m, c, t)
-        if (m != "film_ratings" or c in _FILM_RATINGS_COLUMNS)
-        else f"SELECT '{m}', '{c}', '{t}', CAST(NULL AS BIGINT)"
-        for m, c, t in quality.DECLARED_MODEL_TESTS)
-    + "\n) t(model, column_name, test_name, failures)")

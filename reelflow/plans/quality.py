@@ -14,6 +14,7 @@ anti join, so a hot child value is one row by the time it meets the parent.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -61,8 +62,9 @@ GATE_RULES: dict[str, RuleProfile] = {
 
 
 def extract_cutoff(snapshot: DataFrame) -> object:
-    """Latest extraction instant of a snapshot (None when it is empty)."""
-    return snapshot.agg(F.max(TS)).first()[0]
+    """Latest extraction instant of a snapshot (None when it is empty), whatever zone this machine is in."""
+    micros = snapshot.agg(F.unix_micros(F.max(TS))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def table_profile(df: DataFrame, key: Sequence[str], predicates: Mapping[str, Column]) -> DataFrame:

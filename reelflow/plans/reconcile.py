@@ -97,15 +97,21 @@ def late_changes(snapshot: DataFrame, log: DataFrame) -> DataFrame:
                        F.floor(lateness).cast("bigint").alias("seconds_after_cutoff"))
 
 
+def _no_instant(like: DataFrame, source: str) -> DataFrame:
+    """One row that names a source without an instant, so that an empty source isn't lost."""
+    return like.sparkSession.range(1).select(F.lit(source).alias("source"), F.lit(None).cast("timestamp").alias("at"))
+
+
 def feed_progress(heartbeats: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """Latest extraction instant per source, heartbeats included so idle feeds still move.
 
-    ``logs`` maps a source name to the change logs it feeds.
+    ``logs`` maps a source name to the change logs it feeds; such a source has a row even
+    when nothing was read from it yet.
     """
     beats = (heartbeats.where(F.col("source").isNotNull())
                        .select("source", F.col(TS).alias("at")))
     parts = [beats] + [log.select(F.lit(source).alias("source"), F.col(TS).alias("at"))
-                       for source, log in logs.items()]
+                       for source, log in logs.items()] + [_no_instant(heartbeats, source) for source in logs]
     return stack(parts).groupBy("source").agg(F.max("at").alias("last_extracted_at"))
 
 
@@ -114,6 +120,7 @@ def snapshot_cutoffs(snapshots: Mapping[str, DataFrame],
     """Latest snapshot extraction instant per source database."""
     parts = [snapshots[t].select(F.lit(source).alias("source"), F.col(TS).alias("at"))
              for source, tables in sources.items() for t in tables]
+    parts += [_no_instant(snapshots[tables[0]], source) for source, tables in sources.items()]
     return stack(parts).groupBy("source").agg(F.max("at").alias("cutoff"))
 
 

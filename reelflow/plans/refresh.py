@@ -52,7 +52,7 @@ MART_BUILDERS: dict[str, Callable[[Tables], DataFrame]] = {
     "top_actors": lambda t: M.top_actors(t["actors"], t["film_actors"], t["films"],
                                          t["showtimes"], t["ticket_orders"]),
 }
-# top_films reads the stored film_revenues mart rather than recomputing it.
+# top_films is made from film_revenues, built first from the same tables.
 DERIVED_MARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "top_films": ("film_revenues", M.top_films),
 }
@@ -106,12 +106,10 @@ def store_mart(spark: SparkSession, mart_root: str, name: str, df: DataFrame) ->
 
 
 def build_mart(spark: SparkSession, tables: Tables, mart_root: str, name: str) -> DataFrame:
-    """Build and store one mart (derived marts read their stored parent)."""
+    """Build and store one mart; a derived mart's parent is built from the same tables first."""
     if name in DERIVED_MARTS:
         parent, fn = DERIVED_MARTS[name]
-        version = mart_table(spark, mart_root, parent).current_version()
-        source = (mart_table(spark, mart_root, parent).read(version) if version
-                  else store_mart(spark, mart_root, parent, MART_BUILDERS[parent](tables)))
+        source = store_mart(spark, mart_root, parent, MART_BUILDERS[parent](tables))
         return store_mart(spark, mart_root, name, fn(source))
     return store_mart(spark, mart_root, name, MART_BUILDERS[name](tables))
 
@@ -146,14 +144,16 @@ def wait_until_ready(progress_fn: Callable[[], DataFrame], timeout_s: float, pol
 REPORT_SCHEMA = "step string, name string, value bigint, ok boolean, detail string"
 
 
-def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
-                         heartbeats: DataFrame, warehouse: str, at: dt.datetime,
+def gated_hourly_refresh(spark: SparkSession, sources: Tables, open_log: Callable[[], DataFrame],
+                         open_heartbeats: Callable[[], DataFrame], warehouse: str, at: dt.datetime,
                          wait_timeout_s: float = 120.0, poll_s: float = 30.0,
                          raise_on_failure: bool = True, row_count_mode: str = "rows") -> DataFrame:
     """Run the hourly job and return its report ``(step, name, value, ok, detail)``.
 
-    ``sources`` are the nine source tables, ``log`` the ticket-order change
-    log and ``heartbeats`` the feeds' progress records.  Snapshots, check
+    ``sources`` are the nine source tables.  ``open_log`` and ``open_heartbeats``
+    open the ticket-order change log and the feeds' progress records; they are
+    called at each poll and again for the gate, since a DataFrame keeps the list
+    of files it was opened with.  Snapshots, check
     rows and marts are written under ``warehouse``.  If the feeds are not
     ready in time or any gate check fails, the marts are not rebuilt and
     (with ``raise_on_failure``) one ``QualityGateError`` is raised after the
@@ -169,13 +169,13 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, log: DataFrame,
     report += [("snapshot", r.table_name, r.rows_written, True, str(r.extracted_at)) for r in written]
 
     readiness, ready = wait_until_ready(
-        lambda: feed_readiness(feed_progress(heartbeats, {"tickets_src": log}),
+        lambda: feed_readiness(feed_progress(open_heartbeats(), {"tickets_src": open_log()}),
                                snapshot_cutoffs(snapshots)),
         wait_timeout_s, poll_s)
     report += [("readiness", r.source, None, bool(r.ready), str(r.last_extracted_at)) for r in readiness]
 
     checks_table = VersionedTable(spark, f"{root}/checks/quality_gate")
-    gate = quality_gate(snapshots, {"ticket_orders": log}, row_count_mode=row_count_mode)
+    gate = quality_gate(snapshots, {"ticket_orders": open_log()}, row_count_mode=row_count_mode)
     checks = checks_table.read(checks_table.write(gate)).collect()
     report += [("check", f"{r.table_name}.{r.check_name}", r.violations, bool(r.passed), None)
                for r in checks]

@@ -174,18 +174,6 @@ class CurrentStateTable:
         deltas = self._deltas(base.version if base else None)
         return base, deltas, deltas.committed()
 
-    @staticmethod
-    def _last_batch(base, deltas, tag: str | None) -> int | None:
-        ids = [r.batch_id for r in deltas if r.batch_id is not None and r.tag == tag]
-        if base is not None and base.batch_id is not None and base.tag == tag:
-            ids.append(base.batch_id)
-        return max(ids) if ids else None
-
-    def last_batch_id(self, tag: str | None = None) -> int | None:
-        """The last merged batch id of the stream ``tag`` still on record."""
-        base, _, deltas = self._state_parts()
-        return self._last_batch(base, deltas, tag)
-
     def _stored(self) -> DataFrame | None:
         base, deltas, versions = self._state_parts()
         frames = []
@@ -220,19 +208,14 @@ class CurrentStateTable:
         return latest_per_key(touched, self.key, self.columns)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None,
-              tag: str | None = None, reduced: bool = False) -> str | None:
+              tag: str | None = None, reduced: bool = False) -> str:
         """Append ``changes`` as one delta; compact when enough deltas piled up.
 
-        Returns the delta version, or None when batch ``batch_id`` of stream
-        ``tag`` is already merged.  Skipping is only a saving: merging the
-        same records twice gives the same state anyway.  ``reduced`` says the
+        Returns the delta version.  Merging the same records twice gives the
+        same state, so a replayed batch needs no check.  ``reduced`` says the
         changes already hold one latest record per key.
         """
-        base, deltas, versions = self._state_parts()
-        if batch_id is not None:
-            done = self._last_batch(base, deltas=versions, tag=tag)
-            if done is not None and batch_id <= done:
-                return None
+        _, deltas, versions = self._state_parts()
         incoming = changes.select(*self.columns, "_position", "_op")
         if not reduced:
             incoming = latest_per_key(incoming, self.key, self.columns)

@@ -3,8 +3,7 @@
 Each micro-batch is folded into a ``CurrentStateTable`` (latest version per
 key, deletes kept as tombstones).  The fold is idempotent and ordered by
 ``_position``, so batch boundaries, replays after a failure and late records
-with smaller positions cannot change the result; the batch id is recorded
-with each commit so a replayed batch is skipped outright.
+with smaller positions cannot change the result.
 """
 
 from __future__ import annotations
@@ -105,7 +104,9 @@ def monthly_revenue_stream(changes: DataFrame, state: CurrentStateTable, monthly
     change nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_month_batch(batch, batch_id, state, monthly, checkpoint)
+        # Batches count from 0 again when a checkpoint starts afresh, but then the query has another id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_month_batch(batch, batch_id, state, monthly, query_id)
 
     writer = (changes.writeStream.foreachBatch(apply)
                      .option("checkpointLocation", checkpoint))

@@ -1,7 +1,4 @@
-"""Small hand-made tables for golden and edge-case tests.
-
-The seed is one-to-one: order n belongs to customer n and showtime n, which
-shows film n, starring actor n.  Names are made up for the tests.
+"""Small hand-made tables for golden and edge-case tests; all names are made up.
 """
 
 from __future__ import annotations
@@ -17,70 +14,48 @@ AT = dt.datetime(2025, 12, 31, 12, 0, tzinfo=dt.timezone.utc)
 CREATED = dt.datetime(2025, 6, 1, 9, 0)
 ORDER_TIME = dt.datetime(2025, 6, 15, 20, 0)
 
-# n: (user_rating, categories, cinema, tickets, total_price, status)
-SEED = {
-    1: ("4.8", ("Sci-Fi", "Thriller"), 1, 2, "25.98", "PAID"),
-    2: ("4.9", ("Drama",), 2, 3, "38.97", "PAID"),
-    3: ("4.7", ("Crime", "Drama"), 3, 1, "12.99", "PENDING"),
-    4: ("4.8", ("Action", "Thriller"), 4, 2, "21.98", "CANCELLED"),
-    5: ("4.6", ("Crime", "Drama"), 5, 4, "51.96", "PAID"),
-    6: ("4.7", ("Sci-Fi", "Action"), 1, 2, "27.98", "PAID"),
-    7: ("4.5", ("Drama", "Romance"), 2, 3, "38.97", "PENDING"),
-    8: ("4.4", ("Animation", "Family"), 3, 1, "11.99", "PAID"),
-    9: ("4.3", ("Action", "Adventure"), 4, 2, "23.98", "PAID"),
-    10: ("4.2", ("Sci-Fi", "Adventure"), 5, 1, "12.99", "PAID"),
-    11: ("4.3", ("Sci-Fi", "Drama"), 1, 3, "35.97", "CANCELLED"),
-    12: ("4.6", ("Action", "Adventure"), 2, 1, "14.99", "PENDING"),
-    13: ("4.8", ("Animation", "Family"), 3, 2, "29.98", "PAID"),
-    14: ("4.5", ("War", "Drama"), 4, 3, "41.97", "PAID"),
-    15: ("4.9", ("Animation", "Action"), 5, 2, "25.98", "PENDING"),
-    16: ("4.6", ("Drama", "Thriller"), 1, 1, "11.99", "PAID"),
-    17: ("4.7", ("Drama", "Music"), 2, 2, "23.98", "PAID"),
-    18: ("4.8", ("Animation", "Family"), 3, 4, "47.96", "PAID"),
-    19: ("4.4", ("Comedy", "Drama"), 4, 2, "27.98", "CANCELLED"),
-    20: ("4.5", ("Drama", "Music"), 5, 3, "32.97", "PAID"),
-}
-SPECIFIC_TITLE_FILM = 14
-
-
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SPECS[name].schema)
 
 
 def seed_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """The nine snapshot tables of the seed."""
-    films, categories, actors, cast, showtimes, orders, customers = [], [], [], [], [], [], []
-    category_id = 0
-    for n, (rating, cats, cinema, tickets, price, status) in SEED.items():
-        title = "Harbor of Glass" if n == SPECIFIC_TITLE_FILM else f"Film {n}"
-        films.append((n, title, dt.date(2020, 1, n), Decimal("12.99"), "PG-13", Decimal(rating),
-                      CREATED, AT))
-        for c in cats:
-            category_id += 1
-            categories.append((category_id, n, c, CREATED, AT))
-        # Actors 7 and 8 share a name; customers 15-20 repeat the names of 1-6.
-        actors.append((n, "Sam Lee" if n in (7, 8) else f"Actor {n}", CREATED, AT))
-        cast.append((n, n, CREATED, AT))
-        showtimes.append((n, n, cinema, dt.datetime(2025, 7, 1, 18, 0), CREATED, AT))
-        orders.append((n, n, n, tickets, Decimal(price), ORDER_TIME, status, CREATED, AT))
-        name = f"Customer {n - 14 if n > 14 else n}"
-        customers.append((n, name, f"c{n}@example.test", f"555-01{n:02d}", CREATED, AT))
-    users = [(n, f"First{n}", f"Last{n}", f"u{n}@example.test", dt.date(1990, 1, n), CREATED, AT)
-             for n in range(1, 15)]
-    cinemas = [(c, f"Cinema {c}", f"{c} Main Street", CREATED, AT) for c in range(1, 6)]
+    """Made-up tables with a repeated film, NULLs, and ids that match nothing."""
+    def film(n, title, rating):
+        return n, title, dt.date(2021, 3, n), Decimal("9.50"), "PG", rating and Decimal(rating), CREATED, AT
+
+    july = dt.datetime(2025, 7, 2, 19, 0)
+    orders = [(1, 1, 1, 2, "19.00", ORDER_TIME, "PAID"), (2, 1, 2, 1, "9.50", ORDER_TIME, "PAID"),
+              (3, 2, 3, 3, "24.00", ORDER_TIME, "PAID"), (4, 2, 4, 2, "10.00", ORDER_TIME, "PAID"),
+              (5, 1, 5, 4, "40.00", ORDER_TIME, "PAID"), (6, 2, 1, 5, "47.50", ORDER_TIME, "PENDING"),
+              (7, None, 3, 1, "8.00", july, "PAID"), (8, 1, 99, 1, "7.00", ORDER_TIME, "PAID"),
+              (9, 2, 2, 1, "9.50", ORDER_TIME, "paid"), (10, 2, 2, 1, "9.50", ORDER_TIME, None)]
     return {
-        "users": table(spark, "users", users),
-        "films": table(spark, "films", films),
-        "film_category": table(spark, "film_category", categories),
-        "actors": table(spark, "actors", actors),
-        "film_actors": table(spark, "film_actors", cast),
-        "customers": table(spark, "customers", customers),
-        "cinemas": table(spark, "cinemas", cinemas),
-        "showtimes": table(spark, "showtimes", showtimes),
-        "ticket_orders": table(spark, "ticket_orders", orders),
+        "films": table(spark, "films", [film(1, "Salt Road", "4.6"), film(2, "Night Ferry", "4.1"),
+                                        film(3, "Paper Kites", "1.5"), film(3, "Paper Kites", "1.5"),
+                                        film(4, None, "3.2"), film(5, "Harbor of Glass", "4.9")]),
+        "film_category": table(spark, "film_category", [
+            (n, f, name, CREATED, AT) for n, (f, name) in enumerate(
+                [(1, "Drama"), (1, "Sea"), (2, "Drama"), (3, "Comedy"), (99, "Drama"), (5, None)], 1)]),
+        "actors": table(spark, "actors", [(1, "Ada Quill", CREATED, AT), (2, "Ben Tor", CREATED, AT), (3, None, CREATED, AT)]),
+        "film_actors": table(spark, "film_actors", [
+            (f, a, CREATED, AT) for f, a in [(1, 1), (1, 2), (2, 1), (3, 2), (5, 77)]]),
+        "customers": table(spark, "customers", [(n, f"Customer {n}", f"c{n}@example.test", None, CREATED, AT) for n in (1, 2)]),
+        "cinemas": table(spark, "cinemas", [(n, f"Cinema {n}", None, CREATED, AT) for n in (1, 2)]),
+        "showtimes": table(spark, "showtimes", [
+            (n, f, c, july, CREATED, AT) for n, (f, c) in enumerate([(1, 1), (1, 2), (2, 1), (3, 2), (88, 1)], 1)]),
+        "ticket_orders": table(spark, "ticket_orders", [
+            (*o[:4], Decimal(o[4]), o[5], o[6], CREATED, AT) for o in orders]),
     }
 
 
+def clean_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The same tables without what the hourly gate objects to, and with users."""
+    tables = seed_tables(spark)
+    user = (1, "Ina", "Berg", "ina@example.test", dt.date(1990, 1, 1), CREATED, AT)
+    return tables | {"films": tables["films"].where("title IS NOT NULL").distinct(),
+                     "users": table(spark, "users", [user])}
+
+
 def log_record(order_id, op, position, extracted, status="PAID", tickets=2, price="20.00",
                order_time=ORDER_TIME, customer_id=1, showtime_id=1):
     """One ticket-order change record; deletes carry only key, time, op and position."""

@@ -1,4 +1,4 @@
-"""Marts on the seed tables, with results worked out by hand."""
+"""Marts on small made-up tables, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -15,84 +15,70 @@ def seed(spark):
     return seed_tables(spark)
 
 
-def test_staging_copies_keep_every_row(seed):
-    assert M.stg_films(seed["films"]).count() == 20
-    assert M.stg_actors(seed["actors"]).count() == 20
-    assert M.stg_film_actors(seed["film_actors"]).count() == 20
+def _sums(df, key):
+    return {r[key]: (r.total_revenue, r.total_tickets_sold) for r in df.collect()}
 
 
-def test_specific_movie_finds_film_14(seed):
-    assert [r.film_id for r in M.specific_movie(seed["films"]).collect()] == [14]
+def _film_revenues(seed):
+    return M.film_revenues(seed["films"], seed["showtimes"], seed["ticket_orders"])
+
+
+def test_staging_copies_keep_repeated_rows(seed):
+    assert sorted(r.film_id for r in M.stg_films(seed["films"]).collect()) == [1, 2, 3, 3, 4, 5]
+    assert M.stg_actors(seed["actors"]).count() == 3
+    assert M.stg_film_actors(seed["film_actors"]).count() == 5
+
+
+def test_specific_movie_is_found_by_title(seed):
+    assert [r.film_id for r in M.specific_movie(seed["films"]).collect()] == [5]
 
 
 def test_rating_bands(seed):
     bands = {r.film_id: r.rating_category for r in M.film_classification(seed["films"]).collect()}
-    good = {8, 9, 10, 11, 19}
-    assert {f for f, b in bands.items() if b == "Good"} == good
-    assert all(b == "Excellent" for f, b in bands.items() if f not in good)
+    assert bands == {1: "Excellent", 2: "Good", 3: "Poor", 4: "Average", 5: "Excellent"}
 
 
-def test_film_ratings_one_actor_each(seed):
+def test_film_ratings_join_the_cast(seed):
     rows = M.film_ratings(seed["films"], seed["film_actors"], seed["actors"]).collect()
-    assert len(rows) == 20
-    assert all(r.actors and ", " not in r.actors for r in rows)
-    assert {r.film_id: r.actors for r in rows}[7] == "Sam Lee"
+    casts = {r.film_id: r.actors and sorted(set(r.actors.split(", "))) for r in rows}
+    assert casts == {1: ["Ada Quill", "Ben Tor"], 2: ["Ada Quill"], 3: ["Ben Tor"], 4: None, 5: None}
 
 
-def test_film_revenues_totals(seed):
-    rows = M.film_revenues(seed["films"], seed["showtimes"], seed["ticket_orders"]).collect()
-    assert len(rows) == 13
-    assert sum(r.total_revenue for r in rows) == Decimal("382.70")
-    assert sum(r.total_tickets_sold for r in rows) == 30
+def test_a_repeated_film_counts_again(seed):
+    assert _sums(_film_revenues(seed), "film_id") == {
+        1: (Decimal("28.50"), 3), 2: (Decimal("32.00"), 4), 3: (Decimal("20.00"), 4)}
 
 
-def test_cinema_revenues(seed):
-    got = {r.cinema_id: (r.total_revenue, r.total_tickets_sold)
-           for r in M.cinema_revenues(seed["cinemas"], seed["showtimes"], seed["ticket_orders"]).collect()}
-    assert got == {1: (Decimal("65.95"), 5), 2: (Decimal("62.95"), 5), 3: (Decimal("89.93"), 7),
-                   4: (Decimal("65.95"), 5), 5: (Decimal("97.92"), 8)}
+def test_cinemas_count_unknown_films(seed):
+    assert _sums(M.cinema_revenues(seed["cinemas"], seed["showtimes"], seed["ticket_orders"]), "cinema_id") == {
+        1: (Decimal("91.00"), 10), 2: (Decimal("19.50"), 3)}
 
 
-def test_category_revenues(seed):
-    got = {r.category_name: (r.total_revenue, r.total_tickets_sold)
-           for r in M.category_revenues(seed["film_category"], seed["films"], seed["showtimes"],
-                                        seed["ticket_orders"]).collect()}
-    expected = {"Drama": ("201.84", 16), "Animation": ("89.93", 7), "Family": ("89.93", 7),
-                "Sci-Fi": ("66.95", 5), "Music": ("56.95", 5), "Action": ("51.96", 4),
-                "Crime": ("51.96", 4), "War": ("41.97", 3), "Thriller": ("37.97", 3),
-                "Adventure": ("36.97", 3)}
-    assert got == {k: (Decimal(v), t) for k, (v, t) in expected.items()}
-    assert sum(v for v, _ in got.values()) == Decimal("726.43")
+def test_each_category_gets_the_full_revenue(seed):
+    assert _sums(M.category_revenues(seed["film_category"], seed["films"], seed["showtimes"], seed["ticket_orders"]),
+                 "category_name") == {"Drama": (Decimal("60.50"), 7), "Sea": (Decimal("28.50"), 3),
+                                      "Comedy": (Decimal("20.00"), 4)}
 
 
-def test_monthly_revenue_one_month(seed):
+def test_months_count_every_paid_order(seed):
     rows = M.monthly_revenue(seed["ticket_orders"]).collect()
-    assert [(r.total_revenue, r.total_tickets_sold) for r in rows] == [(Decimal("382.70"), 30)]
+    assert [(r.revenue_month.month, r.total_revenue, r.total_tickets_sold) for r in rows] == [
+        (6, Decimal("109.50"), 13), (7, Decimal("8.00"), 1)]
 
 
-def test_avg_tickets(seed):
-    rows = {r.film_id: r for r in M.avg_tickets(seed["films"], seed["showtimes"],
-                                                seed["ticket_orders"]).collect()}
-    assert len(rows) == 20
-    unpaid = {3, 4, 7, 11, 12, 15, 19}
-    for film_id, r in rows.items():
-        assert r.total_showtimes == 1
-        if film_id in unpaid:
-            assert r.total_tickets_sold is None and r.avg_tickets_per_showtime is None
-        else:
-            assert r.avg_tickets_per_showtime == Decimal(r.total_tickets_sold)
+def test_average_tickets_count_a_showtime_per_paid_order(seed):
+    rows = {r.film_id: (r.total_showtimes, r.total_tickets_sold, r.avg_tickets_per_showtime)
+            for r in M.avg_tickets(seed["films"], seed["showtimes"], seed["ticket_orders"]).collect()}
+    assert {k: rows[k] for k in (1, 2)} == {1: (2, 3, Decimal("1.50")), 2: (2, 4, Decimal("2.00"))}
 
 
-def test_customer_summary(seed):
-    rows = M.customer_summary(seed["customers"], seed["ticket_orders"], seed["showtimes"]).collect()
-    assert len(rows) == 13
-    assert all(r.total_orders == 1 and r.distinct_films_watched == 1 for r in rows)
+def test_customers_without_orders_or_id_are_left_out(seed):
+    rows = {r.customer_id: (r.total_orders, r.distinct_films_watched)
+            for r in M.customer_summary(seed["customers"], seed["ticket_orders"], seed["showtimes"]).collect()}
+    assert rows == {1: (3, 2), 2: (2, 2)}
 
 
 def test_top_films_and_actors(seed):
-    expected = [5, 18, 14, 2, 20, 13, 6, 1, 9, 17]
-    films = M.top_films(M.film_revenues(seed["films"], seed["showtimes"], seed["ticket_orders"]))
-    assert [r.film_id for r in films.collect()] == expected
-    actors = M.top_actors(seed["actors"], seed["film_actors"], seed["films"], seed["showtimes"],
-                          seed["ticket_orders"])
-    assert [r.actor_id for r in actors.collect()] == expected
+    assert [r.film_id for r in M.top_films(_film_revenues(seed)).collect()] == [2, 1, 3]
+    actors = M.top_actors(seed["actors"], seed["film_actors"], seed["films"], seed["showtimes"], seed["ticket_orders"])
+    assert [(r.actor_id, r.total_revenue) for r in actors.collect()] == [(1, Decimal("60.50")), (2, Decimal("48.50"))]

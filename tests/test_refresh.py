@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelflow.plans import refresh
 from reelflow.plans.quality import QualityGateError
 from reelflow.specs import SPECS
-from tests.fixtures import seed_tables, table
+from tests.fixtures import clean_tables, table
 
 UTC = dt.timezone.utc
 RUN_AT = dt.datetime(2026, 1, 1, 10, 0, tzinfo=UTC)
@@ -33,30 +33,30 @@ def _heartbeats(spark, at):
 
 def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    sources = seed_tables(spark)
+    sources = clean_tables(spark)
     log = _insert_only_log(spark, sources["ticket_orders"], RUN_AT)
-    report = refresh.gated_hourly_refresh(spark, sources, log, _heartbeats(spark, RUN_AT),
+    report = refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: _heartbeats(spark, RUN_AT),
                                           warehouse, RUN_AT, wait_timeout_s=0, poll_s=0)
     rows = report.collect()
     marts = {r.name: r.value for r in rows if r.step == "mart"}
     assert set(marts) == set(refresh.MART_NAMES) and len(marts) == 14
-    assert marts["film_revenues"] == 13 and marts["top_films"] == 10
+    assert marts["film_revenues"] == 3 and marts["top_films"] == 3
     assert all(r.ok for r in rows if r.step != "model_test")
     tests = {r.name: r.ok for r in rows if r.step == "model_test"}
     assert len(tests) == 19 and not tests["film_ratings.actor_count:not_null"]
     assert tests["films.film_id:unique"]
     # Ordered marts come back in their order.
     top = [r.film_id for r in refresh.read_mart(spark, f"{warehouse}/marts", "top_films").collect()]
-    assert top == [5, 18, 14, 2, 20, 13, 6, 1, 9, 17]
+    assert top == [2, 1, 3]
     actors = [r.actor_id for r in refresh.read_mart(spark, f"{warehouse}/marts", "top_actors").collect()]
-    assert actors == top
+    assert actors == [1, 2]
     before = refresh.mart_table(spark, f"{warehouse}/marts", "film_revenues").current_version()
 
     # A repeated key in the source fails the gate: one error, marts untouched.
     sources["films"] = sources["films"].unionByName(sources["films"].where("film_id = 1"))
     later = RUN_AT + dt.timedelta(hours=1)
     with pytest.raises(QualityGateError) as err:
-        refresh.gated_hourly_refresh(spark, sources, log, _heartbeats(spark, later), warehouse, later,
+        refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: _heartbeats(spark, later), warehouse, later,
                                      wait_timeout_s=0, poll_s=0)
     assert ("films", "duplicate_check", 1) in err.value.failures
     assert refresh.mart_table(spark, f"{warehouse}/marts", "film_revenues").current_version() == before
@@ -64,10 +64,10 @@ def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_
 
 def test_feeds_behind_the_snapshot_block_the_marts(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    sources = seed_tables(spark)
+    sources = clean_tables(spark)
     log = _insert_only_log(spark, sources["ticket_orders"], RUN_AT)
     stale = _heartbeats(spark, RUN_AT - dt.timedelta(hours=2))
-    report = refresh.gated_hourly_refresh(spark, sources, log, stale, warehouse, RUN_AT,
+    report = refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: stale, warehouse, RUN_AT,
                                           wait_timeout_s=0, poll_s=0, raise_on_failure=False)
     rows = report.collect()
     assert not any(r.step == "mart" for r in rows)
@@ -85,3 +85,28 @@ def test_hourly_job_on_landed_tables_reports_every_step(spark, sf_small):
     assert {r.name for r in rows if r.step == "readiness"} == {"films_src", "tickets_src"}
     # These landed tables carry repeated keys, so the gate blocks the marts.
     assert [r.detail for r in rows if r.step == "marts"] == ["skipped: gate failed"]
+
+
+def test_marts_come_from_the_tables_given(spark, tmp_path):
+    root = str(tmp_path / "marts")
+    tables = clean_tables(spark)
+    assert refresh.build_mart(spark, tables, root, "top_films").count() == 3
+    fewer = tables | {"films": tables["films"].where("film_id = 1")}
+    assert [r.film_id for r in refresh.build_mart(spark, fewer, root, "top_films").collect()] == [1]
+
+
+def test_log_records_that_arrive_during_the_wait_are_seen(spark, tmp_path):
+    sources, feed = clean_tables(spark), str(tmp_path / "log")
+    _insert_only_log(spark, sources["ticket_orders"], RUN_AT).limit(0).write.parquet(feed)
+    polls = []
+
+    def open_log():
+        polls.append(1)
+        if len(polls) == 2:
+            _insert_only_log(spark, sources["ticket_orders"], RUN_AT).write.mode("append").parquet(feed)
+        return spark.read.parquet(feed)
+
+    beats = [_heartbeats(spark, RUN_AT - dt.timedelta(hours=2)), _heartbeats(spark, RUN_AT)]
+    report = refresh.gated_hourly_refresh(spark, sources, open_log, lambda: beats[len(polls) > 1],
+                                          str(tmp_path / "warehouse"), RUN_AT, wait_timeout_s=60, poll_s=0)
+    assert len([r for r in report.collect() if r.step == "mart"]) == 14

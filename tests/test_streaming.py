@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 from reelflow.operators.changes import current_state
+from reelflow.plans import jobs
 from reelflow.plans.marts import monthly_revenue
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.streaming.change_log import LOWEST_POSITION, ChangeLog
@@ -93,14 +94,27 @@ def test_monthly_revenue_stream_tracks_current_orders(spark, tmp_path):
     assert [tuple(r) for r in read_monthly(monthly).collect()] == [tuple(r) for r in expected.collect()]
 
 
-def test_state_merge_ignores_replayed_batch_ids(spark, tmp_path):
+def test_a_fresh_checkpoint_loses_no_batch(spark, tmp_path):
     state = CurrentStateTable(spark, str(tmp_path / "state"))
-    batch = table(spark, "ticket_orders_log", RECORDS[0])
-    assert state.merge(batch, batch_id=0, tag="a") is not None
-    assert state.merge(batch, batch_id=0, tag="a") is None
-    assert state.last_batch_id("a") == 0
-    # Another stream starts its batch ids again at 0 and is not skipped.
-    assert state.merge(batch, batch_id=0, tag="b") is not None
+    monthly = VersionedTable(spark, str(tmp_path / "monthly"))
+    schema = table(spark, "ticket_orders_log", []).schema
+    for n, batch in enumerate(RECORDS[:2]):      # each stream counts its batches from 0
+        _land(spark, str(tmp_path / f"feed{n}"), batch)
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / f"feed{n}"))
+        monthly_revenue_stream(stream, state, monthly, str(tmp_path / f"ckpt{n}")).awaitTermination()
+    expected = current_state(table(spark, "ticket_orders_log", RECORDS[0] + RECORDS[1]))
+    assert _rows(state.read()) == _rows(expected)
+    assert _rows(read_monthly(monthly)) == _rows(monthly_revenue(expected))
+
+
+def test_streams_read_a_log_of_several_files(spark, tmp_path):
+    everything = [r for batch in RECORDS for r in batch]
+    for name, files in (("one", 1), ("many", 3)):
+        _log = table(spark, "ticket_orders_log", everything).repartition(files)
+        _log.write.parquet(str(tmp_path / name / "ticket_orders_log.parquet"))
+        assert _rows(jobs.change_log_stream_append(spark, str(tmp_path / name))) == _rows(_log)
+        assert _rows(jobs.stream_current_orders_upsert(spark, str(tmp_path / name))) == _rows(current_state(_log))
+        assert jobs.monthly_revenue_from_log(spark, str(tmp_path / name)).count() == 1
 
 
 def test_state_compaction_keeps_tombstones(spark, tmp_path):
@@ -117,7 +131,6 @@ def test_state_compaction_keeps_tombstones(spark, tmp_path):
     state.merge(table(spark, "ticket_orders_log", [log_record(2, "update", 5, AT + 9 * H)]),
                 batch_id=9, tag="s")
     assert sorted(r.order_id for r in state.read().collect()) == [1, 3]
-    assert state.last_batch_id("s") == 9
 
 
 def test_month_batch_replayed_after_a_stop_counts_once(spark, tmp_path, monkeypatch):
