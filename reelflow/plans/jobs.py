@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators.changes import current_state, state_as_of
-from reelflow.plans import cleaning, marts, quality, reconcile, refresh
+from reelflow.plans import cleaning, logged_tables, marts, quality, reconcile, refresh
 from reelflow.session import scratch_path, shared_dir
 from reelflow.sources.landing import refresh_snapshots
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.sources.tables import LandedTables
-from reelflow.specs import ALL_TABLES, SNAPSHOT_TABLES, TICKET_ORDERS_LOG
+from reelflow.specs import ALL_TABLES, LOGGED_TABLES, SNAPSHOT_TABLES, TICKET_ORDERS_LOG
+from reelflow.streaming.capture import capture_report, capture_tables
 from reelflow.streaming.change_log import ChangeLog
 from reelflow.streaming.upsert import monthly_revenue_stream, read_monthly, run_upsert
 
@@ -142,6 +143,12 @@ def customer_summary_approx(spark, root):
     return marts.customer_summary_approx(t["customers"], t["ticket_orders"], t["showtimes"])
 
 
+def category_revenue_share(spark, root):
+    """Paid revenue and tickets per category, split so that they add up to real revenue."""
+    t = _tables(spark, root, "film_category", "films", "showtimes", "ticket_orders")
+    return marts.category_revenue_share(t["film_category"], t["films"], t["showtimes"], t["ticket_orders"])
+
+
 # ---------------------------------------------------------------- cleaning
 
 def normalize_phone_numbers(spark, root):
@@ -343,6 +350,55 @@ def change_log_bootstrap(spark, root):
     return log.catch_up(feed)
 
 
+# ---------------------------------------------------------------- all change logs
+
+def _logged(spark, root) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The snapshots of the tables that have a change log, and these logs, by table name."""
+    names = [s.name for s in LOGGED_TABLES]
+    t = _tables(spark, root, *names, *(f"{name}_log" for name in names))
+    return {name: t[name] for name in names}, {name: t[f"{name}_log"] for name in names}
+
+
+def minutely_change_capture(spark, root, every: str | None = None):
+    """Append the change records of every logged table to its log; returns what the logs hold.
+
+    Logs and checkpoints stay under ``reelflow.warehouse.dir`` when set, so that the next run
+    goes on from there; else they go to a new folder.  ``every`` such as '1 minute' keeps it running.
+    """
+    target = spark.conf.get("reelflow.warehouse.dir", None) or scratch_path(spark, "change_logs")
+    feeds = {s.name: f"{root.rstrip('/')}/{s.name}_log.parque[t]" for s in LOGGED_TABLES}
+    return capture_report(capture_tables(spark, feeds, f"{target}/change_logs", f"{target}/capture_checkpoints", every))
+
+
+def quality_gate_live_keys(spark, root):
+    """The hourly gate with row counts that allow for updates and deletes, stored as a result table."""
+    _, logs = _logged(spark, root)
+    results = quality.quality_gate(_snapshots(spark, root), logs, row_count_mode="live_keys")
+    table = VersionedTable(spark, f"{warehouse_dir(spark)}/checks/quality_gate_live_keys")
+    return table.read(table.write(results))
+
+
+def snapshot_row_diff_all_tables(spark, root):
+    """Keys on which any logged table's snapshot and log state disagree."""
+    return logged_tables.snapshot_row_diff(*_logged(spark, root))
+
+
+def late_change_report(spark, root):
+    """Late changes per logged table, hours of delay and operation."""
+    return logged_tables.late_change_report(*_logged(spark, root))
+
+
+def film_history(spark, root):
+    """Every past and current version of every film."""
+    return logged_tables.film_history(_tables(spark, root)["films_log"])
+
+
+def compact_change_log(spark, root, until: dt.datetime = AS_OF_INSTANT):
+    """Store the ticket-order log with old records reduced to each order's last one."""
+    table = VersionedTable(spark, f"{warehouse_dir(spark)}/compacted_logs/ticket_orders")
+    return table.read(table.write(logged_tables.compacted_log(_tables(spark, root)["ticket_orders_log"], until)))
+
+
 # ---------------------------------------------------------------- refresh
 
 def hourly_snapshot_refresh(spark, root, at: dt.datetime = REFRESH_INSTANT):

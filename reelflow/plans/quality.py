@@ -25,10 +25,9 @@ from pyspark.sql import types as T
 
 from reelflow.operators.relational import (BROADCAST_MAX_ROWS, any_null, as_of, keys_with_counts,
                                           out_of_range, stack, unpivot_row)
-from reelflow.operators.changes import latest_per_key, live_rows
 from reelflow.session import checkpointed
 from reelflow.sources.tables import load_table
-from reelflow.specs import PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
+from reelflow.specs import OP_DELETE, PAYMENT_STATUSES, SNAPSHOT_TABLES, SPECS, TableSpec
 
 TS = "_extracted_at"
 PASS_MARK, FAIL_MARK, NA_MARK = "✅", "❌", "N/A"
@@ -133,9 +132,12 @@ def _log_rows(log: DataFrame, cutoff, spec: TableSpec, mode: str) -> int:
     scoped = as_of(log, cutoff)
     if mode == "rows":
         return scoped.count()
-    if mode == "live_keys" and len(spec.key) == 1:
-        return live_rows(latest_per_key(scoped, spec.key[0], spec.key)).count()
-    raise ValueError(f"row count mode {mode!r} is not available for {spec.name}")
+    if mode == "live_keys":
+        # Of differing records at a key's last position, a delete decides.
+        deleted = F.coalesce(F.col("_op") == OP_DELETE, F.lit(False)).alias("deleted")
+        last = scoped.dropna(subset=list(spec.key)).groupBy(*spec.key).agg(F.max(F.struct("_position", deleted)).alias("last"))
+        return last.where(~F.col("last.deleted")).count()
+    raise ValueError(f"unknown row count mode {mode!r}")
 
 
 def quality_gate(snapshots: Mapping[str, DataFrame], logs: Mapping[str, DataFrame],
@@ -426,10 +428,11 @@ MODEL_TEST_SCHEMA = "model string, column_name string, test_name string, failure
 
 def declared_model_tests(spark: SparkSession, models: Mapping[str, DataFrame],
                          tests: Sequence[tuple[str, str, str]] = DECLARED_MODEL_TESTS) -> DataFrame:
-    """Run unique / not_null tests; all not_null tests of a model share one pass.
+    """Run unique / not_null tests; one aggregation per model covers all of them.
 
     ``unique`` ignores NULLs: it counts distinct non-NULL values held by more
-    than one row.  A column the model lacks fails with NULL failures.
+    than one row.  A column the model lacks fails with NULL failures.  Each
+    further unique column of a model takes an aggregation of its own.
     """
     parts = []
     by_model: dict[str, list[tuple[str, str]]] = {}
@@ -443,22 +446,26 @@ def declared_model_tests(spark: SparkSession, models: Mapping[str, DataFrame],
             parts.append(spark.createDataFrame(
                 [(model, c, t, None, False) for c, t in missing], MODEL_TEST_SCHEMA))
         not_null = [c for c, t in present if t == "not_null"]
-        if not_null:
-            totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-            for c in not_null:
-                parts.append(totals.select(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                                           F.lit("not_null").alias("test_name"),
-                                           F.col(c).cast("bigint").alias("failures"),
-                                           (F.col(c) == 0).alias("passed")))
-        for c in [c for c, t in present if t == "unique"]:
-            dup = (df.where(F.col(c).isNotNull()).groupBy(c).count()
-                     .agg(F.count_if(F.col("count") > 1).cast("bigint").alias("failures")))
-            parts.append(dup.select(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                                    F.lit("unique").alias("test_name"), "failures",
-                                    (F.col("failures") == 0).alias("passed")))
+        unique = [c for c, t in present if t == "unique"]
+        if present:
+            parts.append(_model_test_rows(model, df, unique[0] if unique else None, not_null))
+        parts += [_model_test_rows(model, df, c, []) for c in unique[1:]]
     return stack(parts)
 
 
+def _model_test_rows(model: str, df: DataFrame, unique: str | None, not_null: Sequence[str]) -> DataFrame:
+    """Test rows of one model, from the groups of its unique column or one group per missing one."""
+    value = F.col(unique) if unique else F.lit(None).cast("string")
+    groups = df.groupBy(value.alias("_value")).agg(
+        F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null])
+    totals = groups.agg(F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)).alias("repeated"),
+                        *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).alias(f"null_{c}") for c in not_null])
+    items = [(c, "not_null", f"null_{c}") for c in not_null] + ([(unique, "unique", "repeated")] if unique else [])
+    tests = ", ".join(f"'{c}', '{test}', `{counter}`" for c, test, counter in items)
+    return totals.selectExpr(f"'{model}' AS model", f"stack({len(items)}, {tests}) AS (column_name, test_name, failures)") \
+        .selectExpr("*", "failures = 0 AS passed")
+
+
 # --------------------------------------------------------------------------
 # Landed schemas and quarantine
 # --------------------------------------------------------------------------

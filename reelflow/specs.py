@@ -131,10 +131,15 @@ TICKET_ORDERS = TableSpec(
     references=(("customer_id", "customers", "customer_id"),
                 ("showtime_id", "showtimes", "showtime_id")),
 )
-TICKET_ORDERS_LOG = TableSpec(
-    "ticket_orders_log", "tickets_src",
-    TICKET_ORDERS.columns + (("_op", "string"), ("_position", "bigint")),
-)
+
+
+def change_log_of(table: TableSpec) -> TableSpec:
+    """The change log of a table: its columns, then each change's operation and commit position."""
+    return TableSpec(f"{table.name}_log", table.source, table.columns + (("_op", "string"), ("_position", "bigint")))
+
+
+LOGGED_TABLES: tuple[TableSpec, ...] = (USERS, FILMS, FILM_CATEGORY, ACTORS, FILM_ACTORS, TICKET_ORDERS)
+TICKET_ORDERS_LOG = change_log_of(TICKET_ORDERS)
 HEARTBEATS = TableSpec(
     "heartbeats", "",
     (("heartbeat_id", "bigint"), ("source", "string"), ("beat_text", "string"),
@@ -147,7 +152,7 @@ SNAPSHOT_TABLES: tuple[TableSpec, ...] = (
     CUSTOMERS, CINEMAS, SHOWTIMES, TICKET_ORDERS,
 )
 ALL_TABLES: tuple[TableSpec, ...] = SNAPSHOT_TABLES + (TICKET_ORDERS_LOG, HEARTBEATS)
-SPECS: dict[str, TableSpec] = {s.name: s for s in ALL_TABLES}
+SPECS: dict[str, TableSpec] = {s.name: s for s in (*ALL_TABLES, *map(change_log_of, LOGGED_TABLES))}
 
 # Accepted payment statuses, as declared by the ticket source's CHECK constraint.
 PAYMENT_STATUSES = ("PAID", "PENDING", "CANCELLED")
