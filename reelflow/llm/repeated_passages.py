@@ -13,8 +13,10 @@ not by what is left of others.
    through a suffix automaton, which holds all earlier ones: the longest match
    ending at each word shows the spans to remove.  Automata are kept in the task
    that has the phrase instead of sent to all, since references grow with the corpus.
-3. A phrase with more than ``MOST_REFERENCES`` references would make one task's
-   automaton too large.  Its windows are compared by their hashes, over all tasks.
+3. A phrase with more than ``MOST_REFERENCES`` references, such as a common line,
+   would make one task's automaton too large.  Its references are cut again, by phrases
+   of ``LONG_PHRASE`` words, which tell apart what stands around the line.  Only windows of
+   long phrases that are still too common are compared by their hashes, over all tasks.
 
 Hashes have 64 bits.  Words are what white space of ``[\\x20\\x09-\\x0D]`` separates.
 Null, empty and short texts keep all their words; ids must be unique; an empty
@@ -38,6 +40,7 @@ from reelflow.session import checkpointed
 
 WINDOW = 50
 PHRASE = 12
+LONG_PHRASE = 36
 MOST_REFERENCES = 200
 _BASE = 0x9E3779B97F4A7C15
 _REMEMBERED = 500_000
@@ -172,7 +175,7 @@ def _all_runs(texts: DataFrame) -> DataFrame:
 
 
 def _reference_words(texts: DataFrame, references: DataFrame) -> DataFrame:
-    """The references with the hashes of their words, or of their windows where a phrase has too many."""
+    """The references with the hashes of their words."""
     by_doc = references.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct(
         "start", "n", "phrase", "many")).alias("runs"))
     names = ["doc_id", "start", "phrase", "many", "hashes"]
@@ -180,12 +183,9 @@ def _reference_words(texts: DataFrame, references: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs"))):
-                words, rows = word_hashes(text), []
-                hashes = PhraseHashes(words)
-                for run in runs:
-                    at = np.arange(run["start"], run["start"] + run["n"])
-                    found = hashes(at, at + WINDOW) if run["many"] else words[at[0]:at[-1] + WINDOW]
-                    rows.append((key, run["start"], run["phrase"], run["many"], found.view(np.int64)))
+                words = word_hashes(text).view(np.int64)
+                rows = [(key, run["start"], run["phrase"], run["many"],
+                         words[run["start"]:run["start"] + run["n"] + WINDOW - 1]) for run in runs]
                 yield _batch(zip(*rows), names, [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())])
 
     return texts.join(by_doc, "id").mapInArrow(
@@ -219,12 +219,54 @@ def _matches_of_references(references: DataFrame) -> DataFrame:
         .mapInArrow(match, _RANGE)
 
 
-def _matches_of_windows(references: DataFrame) -> DataFrame:
-    """The same for phrases with many references, by the smallest document of each window."""
-    windows = references.filter("many").select("doc_id", "start", F.posexplode("hashes").alias("at", "window"))
+def _with_words(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+    hashes = batch.column("hashes")
+    for n, (doc, start) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("start").to_pylist())):
+        yield doc, start, hashes[n].values.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _pieces(references: DataFrame) -> DataFrame:
+    """References cut into runs of windows that share their smallest long phrase."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, start, words in _with_words(batch):
+                first, count, phrase, run = window_runs(words, WINDOW, LONG_PHRASE)
+                rows += [(doc, start + a, p, r, words[a:a + n + WINDOW - 1].view(np.int64)) for a, n, p, r in zip(
+                    first.tolist(), count.tolist(), phrase.view(np.int64).tolist(), run.view(np.int64).tolist())]
+            if rows:
+                yield _batch(zip(*rows), ["doc_id", "start", "phrase", "run", "hashes"],
+                             [pa.int64()] * 4 + [pa.list_(pa.int64())])
+
+    return references.mapInArrow(cut, "doc_id long, start long, phrase long, run long, hashes array<long>")
+
+
+def _matches_of_common_phrases(references: DataFrame) -> DataFrame:
+    """The same for phrases with many references, after cutting these by long phrases."""
+    pieces = checkpointed(_pieces(references.filter("many")), "pieces")
+    kinds = pieces.groupBy("phrase", "run").agg(F.min("doc_id").alias("first"))
+    phrases = kinds.groupBy("phrase").agg(F.count("*").alias("references"))
+    told = checkpointed(pieces.join(kinds, ["phrase", "run"]).join(phrases, "phrase")
+                        .filter("first < doc_id OR references > 1")
+                        .withColumn("many", F.col("references") > MOST_REFERENCES), "pieces")
+    whole = told.filter("first < doc_id").select("doc_id", "start", (F.col("start") + F.size("hashes")).alias("end"))
+    others = told.filter("first = doc_id")
+    return whole.union(_matches_of_references(others)).union(_matches_of_windows(others.filter("many")))
+
+
+def _matches_of_windows(pieces: DataFrame) -> DataFrame:
+    """The same by the smallest document of each window."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, words in _with_words(batch):
+                at = np.arange(len(words) - WINDOW + 1)
+                yield _batch((np.full(len(at), doc), start + at, PhraseHashes(words)(at, at + WINDOW).view(np.int64)),
+                             ["doc_id", "start", "window"], [pa.int64()] * 3)
+
+    windows = pieces.mapInArrow(hashed, "doc_id long, start long, window long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
     return windows.join(first, "window").filter("first < doc_id").select(
-        "doc_id", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + WINDOW).alias("end"))
+        "doc_id", "start", (F.col("start") + WINDOW).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,7 +284,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                  (F.col("start") + F.col("n") + WINDOW - 1).cast("long").alias("end"))
     references = checkpointed(_reference_words(texts, told.filter("first = doc_id").withColumn(
         "many", F.col("references") > MOST_REFERENCES)), "references")
-    return whole.union(_matches_of_references(references)).union(_matches_of_windows(references))
+    return whole.union(_matches_of_references(references)).union(_matches_of_common_phrases(references))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -87,7 +87,7 @@ def test_uncut_examples_keep_all_limits(spark):
     assert all(len(b) <= 4 and sum(x[1] for x in b) <= 100 and sum(x[2] for x in b) <= 40 for b in bins.values())
 
 
-@pytest.mark.parametrize("most", [200, 1])
+@pytest.mark.parametrize("most", [1, 4, 200])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(repeated_passages, "MOST_REFERENCES", most)
     texts = ODD_TEXTS + _made_up_texts()
