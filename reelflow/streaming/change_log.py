@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,11 +54,24 @@ class ChangeLog:
 
     def bootstrap(self, table: DataFrame, at: dt.datetime, feed: str,
                   position: int = LOWEST_POSITION) -> DataFrame:
-        """Land the opening full copy in the feed, ahead of incremental changes."""
+        """Land the opening full copy in the feed, ahead of incremental changes.
+
+        A feed that has its opening copy already is left as it is, so a retry adds nothing.
+        """
         records = snapshot_records(table, at, self.spec, position)
-        records.write.mode("append").parquet(feed)
+        if not self._is_open(feed):
+            records.write.mode("append").parquet(feed)
         return records
 
+    def _is_open(self, feed: str) -> bool:
+        try:
+            landed = self.spark.read.schema(self.spec.schema).parquet(feed)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return not landed.where(F.col("_op") == OP_SNAPSHOT).isEmpty()
+
     def capture(self, feed: str, file_glob: str | None = None,
                 processing_time: str | None = None,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:

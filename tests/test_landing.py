@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelflow.sources import landing
 from reelflow.sources.jdbc import read_jdbc_snapshot, write_jdbc_table
 from reelflow.sources.store import VersionedTable
-from reelflow.specs import ACTORS, TICKET_ORDERS
+from reelflow.specs import ACTORS, SPECS, TICKET_ORDERS
 from tests.fixtures import AT, CREATED, log_record, seed_tables, table
 
 UTC = dt.timezone.utc
@@ -27,7 +27,7 @@ def test_refresh_replaces_snapshots_atomically(spark, tmp_path):
     seed = seed_tables(spark)
     at1 = dt.datetime(2026, 1, 1, 10, tzinfo=UTC)
     report = {r.table_name: r for r in landing.refresh_snapshots(seed, root, at1).collect()}
-    assert report["films"].rows_written == 20 and report["users"].rows_written == 14
+    assert report["films"].rows_written == 6 and report["showtimes"].rows_written == 5
     films = landing.read_snapshot(spark, root, "films")
     assert films.where(F.col("_extracted_at") != F.lit(at1)).count() == 0
     old_version = VersionedTable(spark, f"{root}/films").current_version()
@@ -163,3 +163,15 @@ def test_wall_clock_values_ignore_the_session_time_zone(tokyo_session, tmp_path)
     write_jdbc_table(orders, url, "TICKET_ORDERS")
     row = read_jdbc_snapshot(spark, url, "TICKET_ORDERS", TICKET_ORDERS, "order_id", 0, 10, 2).first()
     assert (row.order_time, row.created_at) == (wall, wall)
+
+
+def test_new_customers_join_the_stored_ones(spark, tmp_path):
+    target = str(tmp_path / "customers")
+    stored = table(spark, "customers", [(7, "Ina Berg", None, "555", CREATED, AT)])
+    stored.write.parquet(target)
+    batch = spark.createDataFrame([(3, "Ole Lind", CREATED), (4, None, CREATED)], "source_id long, full_name string, created_at timestamp_ntz")
+    keyed = landing.assign_surrogate_keys(batch, stored, "customer_id", [F.col("source_id").asc()],
+                                          ["customer_id", "source_id", "full_name", "created_at"])
+    landing.append_rows(keyed, target, "customers")
+    rows = spark.read.schema(SPECS["customers"].schema).parquet(target).orderBy("customer_id").collect()
+    assert [tuple(r)[:4] for r in rows] == [(7, "Ina Berg", None, "555"), (8, "Ole Lind", None, None), (9, None, None, None)]

@@ -12,7 +12,7 @@ from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.streaming.change_log import LOWEST_POSITION, ChangeLog
 from reelflow.streaming.upsert import (apply_month_batch, monthly_revenue_stream, read_monthly,
                                        run_upsert)
-from tests.fixtures import AT, log_record, table
+from tests.fixtures import AT, log_record, seed_tables, table
 
 H = dt.timedelta(hours=1)
 
@@ -151,3 +151,15 @@ def test_month_batch_replayed_after_a_stop_counts_once(spark, tmp_path, monkeypa
     apply_month_batch(second, 1, state, monthly, "s")      # and once more
     expected = monthly_revenue(current_state(table(spark, "ticket_orders_log", RECORDS[0] + RECORDS[1])))
     assert [tuple(r) for r in read_monthly(monthly).collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_a_retried_bootstrap_adds_nothing(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    log = ChangeLog(spark, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+    orders = seed_tables(spark)["ticket_orders"]
+    log.bootstrap(orders, AT, feed)
+    log.bootstrap(orders, AT, feed)
+    assert log.catch_up(feed).count() == orders.count()
+    # A change captured later joins the same log.
+    table(spark, "ticket_orders_log", [log_record(1, "update", 5, AT)]).write.mode("append").parquet(feed)
+    assert log.catch_up(feed).count() == orders.count() + 1
