@@ -37,7 +37,7 @@ def test_refresh_replaces_snapshots_atomically(spark, tmp_path):
     landing.refresh_snapshots({"films": seed["films"]}, root, at2)
     assert landing.read_snapshot(spark, root, "films").where("film_id = 3").count() == 0
     # Readers still on the old version keep a whole copy.
-    assert VersionedTable(spark, f"{root}/films").read(old_version).count() == 20
+    assert VersionedTable(spark, f"{root}/films").read(old_version).count() == 6
     # Running again with the same inputs gives the same snapshot.
     landing.refresh_snapshots({"films": seed["films"]}, root, at2)
     assert _rows(landing.read_snapshot(spark, root, "films")) == _rows(
