@@ -5,8 +5,9 @@ cards and phone numbers.  They always stay.  For everything else that looks
 like data rather than prose, three kinds of labelers vote on what it is, or
 abstain: patterns, gazetteers of known endings and prefixes, and words nearby.
 Expectation-maximisation estimates how reliable each labeler is from how they
-agree, and with that the probable kind of each candidate; a classifier trained
-on those judges the candidates of every document and adds sure findings.
+agree on the candidates of all documents, and with that the probable kind of each
+candidate; a classifier trained on those judges all candidates and adds sure
+findings.
 
 Positions count characters, with exclusive ends.  Null and empty texts have no
 findings; repeated ids are searched each; an empty table gives no rows; other
@@ -22,15 +23,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.storage import keyed_text, sha256_of_list
+from reelflow.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 NOTHING = len(KINDS)
-# Documents whose candidates the labelers' reliabilities and the classifier are fitted on, at most.
-MAX_FITTED = 20_000
+# Distinct candidates that the classifier is trained on for each combination of votes, about, and the most
+# candidates that a combination counts for.  Frequent combinations so never outweigh rare ones without bound.
+FITTED_PER_BALLOT = 2_000
 LEAST_CHANCE = 0.95
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -96,6 +100,8 @@ _CUES = {
     NOTHING: re.compile(r"(?i)\b(version|isbn|issn|doi|page|chapter|section|order|ticket|article|licen[sc]ed?)\W*$"),
 }
 LABELERS = ("pattern", "plain pattern", "gazetteer", "context")
+# What a labeler may say: a kind, nothing, or no vote.
+_CHOICES = len(KINDS) + 2
 
 
 def votes(text: str, start: int, end: int) -> tuple[int, ...]:
@@ -115,12 +121,12 @@ def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     return pattern, plain, gazetteer, context
 
 
-def estimate_kinds(ballots: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def estimate_kinds(ballots: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Probable kinds of candidates from votes, and each labeler's reliability (Dawid and Skene, 1979).
 
-    Returns a row of chances per candidate, and per labeler the chances of its votes for each true kind.
+    ``ballots`` are distinct combinations of votes, cast for ``counts`` candidates each.  Returns a row
+    of chances per combination, and per labeler the chances of its votes for each true kind.
     """
-    n, labelers = ballots.shape
     kinds = len(KINDS) + 1
     cast = np.stack([(ballots == kind) for kind in range(kinds)], axis=2).astype(float)
     # Without a vote a candidate starts as nothing.
@@ -128,8 +134,8 @@ def estimate_kinds(ballots: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, n
     belief[:, NOTHING] += 0.3
     belief /= belief.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        share = (belief.sum(axis=0) + 1) / (n + kinds)
-        agreed = np.einsum("nk,nlv->lkv", belief, cast) + 0.1 + 2 * np.eye(kinds)
+        share = (counts @ belief + 1) / (counts.sum() + kinds)
+        agreed = np.einsum("n,nk,nlv->lkv", counts, belief, cast) + 0.1 + 2 * np.eye(kinds)
         reliability = agreed / agreed.sum(axis=2, keepdims=True)
         logs = np.log(share) + np.einsum("nlv,lkv->nk", cast, np.log(reliability))
         belief = np.exp(logs - logs.max(axis=1, keepdims=True))
@@ -166,13 +172,14 @@ class SpanModel:
         return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit_span_model(ballots: np.ndarray, features: np.ndarray, steps: int = 300, rate: float = 0.5) -> SpanModel:
-    """Train the classifier on the probable kinds that the labelers' votes give."""
-    belief, reliability = estimate_kinds(ballots)
+def fit_span_model(belief: np.ndarray, reliability: np.ndarray, features: np.ndarray, weights: np.ndarray,
+                   steps: int = 300, rate: float = 0.5) -> SpanModel:
+    """Train the classifier on candidates' probable kinds; each counts by its weight."""
     model = SpanModel(np.zeros((_FEATURES, len(KINDS) + 1)), reliability)
     seen = np.full_like(model.weights, 1e-3)
+    shares = (weights / weights.sum())[:, None]
     for _ in range(steps):
-        missing = np.repeat((belief - model.chances(features)) / len(features), features.shape[1], axis=0)
+        missing = np.repeat((belief - model.chances(features)) * shares, features.shape[1], axis=0)
         step = np.stack([np.bincount(features.ravel(), column, _FEATURES) for column in missing.T], axis=1)
         step -= 1e-6 * model.weights
         seen += step ** 2
@@ -192,58 +199,95 @@ def _candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return found
 
 
-def train_span_model(docs: DataFrame, max_fitted: int = MAX_FITTED, id_col: str = "doc_id",
-                     text_col: str = "text") -> SpanModel | None:
-    """Fit on the candidates in ``max_fitted`` documents at most, chosen by a hash; None without candidates."""
-    texts = keyed_text(docs, id_col, text_col)
-    sample = texts.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_fitted)
+def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The stored base findings and candidates of every document, so that its text is searched once.
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A candidate has its votes as one number, a digit to base 7 for each labeler, and its packed features.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [(key, text, *span) for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist())
-                     for span in _candidates(text, base_spans(text))]
+            base, rest, base_ends, rest_ends = [], [], [0], [0]
+            for text in batch.column("text").to_pylist():
+                known = base_spans(text)
+                base += known
+                for start, end in _candidates(text, known):
+                    ballot = sum((vote + 1) * _CHOICES ** n for n, vote in enumerate(votes(text, start, end)))
+                    rest.append((start, end, ballot, np.array(span_features(text, start, end), np.uint16).tobytes()))
+                base_ends.append(len(base))
+                rest_ends.append(len(rest))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([s[0] for s in spans], pa.int64()), pa.array([s[2] for s in spans], pa.int64()),
-                 pa.array([votes(*s[1:]) for s in spans], pa.list_(pa.int32())),
-                 pa.array([span_features(*s[1:]) for s in spans], pa.list_(pa.int32()))],
-                ["id", "start", "votes", "features"])
-
-    rows = texts.join(F.broadcast(sample), "id").mapInArrow(
-        label, "id long, start long, votes array<int>, features array<int>").toArrow()
-    if not rows.num_rows:
+                [batch.column("id"), _lists(base, base_ends, {"kind": pa.int32(), "start": pa.int64(), "end": pa.int64()}),
+                 _lists(rest, rest_ends, {"start": pa.int64(), "end": pa.int64(), "ballot": pa.int32(), "features": pa.binary()})],
+                ["doc_id", "base", "candidates"])
+
+    return checkpointed(keyed_text(docs, id_col, text_col).mapInArrow(
+        search, "doc_id long, base array<struct<kind: int, start: long, end: long>>, "
+                "candidates array<struct<start: long, end: long, ballot: int, features: binary>>"), "personal-data")
+
+
+def _lists(rows: list[tuple], ends: list[int], fields: dict[str, pa.DataType]) -> pa.Array:
+    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(fields.values())]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(fields)))
+
+
+def train_span_model(found: DataFrame, per_ballot: int = FITTED_PER_BALLOT) -> SpanModel | None:
+    """Fit on the result of ``find_candidates``; None without candidates.
+
+    The labelers' reliabilities come from the votes on all candidates.  The classifier is trained on about
+    ``per_ballot`` distinct candidates, chosen by a hash, for each combination of votes, and on all of them
+    where there are fewer.
+    """
+    alike = checkpointed(found.select(F.explode("candidates").alias("c")).groupBy("c.ballot", "c.features")
+                         .agg(F.count("*").alias("n")), "personal-data")
+    # At most one row for each combination of votes.
+    cast = alike.groupBy("ballot").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).orderBy("ballot")
+    ballots, counts, distinct = (column.to_numpy() for column in cast.toArrow().columns)
+    if not len(ballots):
         return None
-    rows = rows.sort_by([("id", "ascending"), ("start", "ascending")]).combine_chunks()
-    table = [np.array(rows[name].to_pylist()) for name in ("votes", "features")]
-    return fit_span_model(*table)
+    belief, reliability = estimate_kinds(ballots[:, None] // _CHOICES ** np.arange(len(LABELERS)) % _CHOICES - 1,
+                                         counts.astype(float))
+    parts = 1 << 40
+    kept = found.sparkSession.createDataFrame(
+        [(int(b), int(min(1.0, per_ballot / d) * parts)) for b, d in zip(ballots, distinct)], "ballot int, kept long")
+    rows = alike.join(F.broadcast(kept), "ballot").filter(F.pmod(F.xxhash64("features"), F.lit(parts)) < F.col("kept")) \
+        .select("ballot", "features", "n").orderBy("ballot", "features").toArrow()
+    at = np.searchsorted(ballots, rows["ballot"].to_numpy())
+    n = rows["n"].to_numpy()
+    drawn = np.bincount(at, n, len(ballots))
+    return fit_span_model(belief[at], reliability, _unpacked(rows["features"]),
+                          n * (np.minimum(counts, per_ballot) / np.maximum(drawn, 1))[at])
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel | None, least_chance: float = LEAST_CHANCE,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _unpacked(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), np.uint16).reshape(len(features), -1)
+
+
+def judge_candidates(found: DataFrame, model: SpanModel | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
     """Every document with its findings: kind, start, end, and whether a fixed pattern found it."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = found.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
-            findings = []
-            for text in batch.column("text").to_pylist():
-                base = base_spans(text)
-                spans = [(*one, True) for one in base]
-                rest = _candidates(text, base) if fitted else []
-                if rest:
-                    chances = fitted.chances(np.array([span_features(text, *one) for one in rest]))
-                    spans += [(int(kind), *one, False) for one, kind, chance in
-                              zip(rest, chances.argmax(axis=1), chances.max(axis=1))
-                              if kind != NOTHING and chance >= least_chance]
-                findings.append([dict(kind=KINDS[k], start=a, end=b, base=by_pattern)
-                                 for k, a, b, by_pattern in sorted(spans)])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(findings, pa.list_(span))],
+            spans = [[(*one.values(), True) for one in base] for base in batch.column("base").to_pylist()]
+            rest = batch.column("candidates")
+            flat = rest.flatten()
+            if fitted and len(flat):
+                chances = fitted.chances(_unpacked(flat.field("features")))
+                kinds = chances.argmax(axis=1)
+                sure = np.flatnonzero((kinds != NOTHING) & (chances.max(axis=1) >= least_chance))
+                owners, starts, ends = (column.to_numpy()[sure].tolist() for column in (
+                    pc.list_parent_indices(rest), flat.field("start"), flat.field("end")))
+                for owner, *one in zip(owners, kinds[sure].tolist(), starts, ends):
+                    spans[owner].append((*one, False))
+            findings = [[dict(kind=KINDS[k], start=a, end=b, base=by_pattern) for k, a, b, by_pattern in sorted(own)]
+                        for own in spans]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(findings, pa.list_(span))],
                                              ["doc_id", "findings"])
 
-    return keyed_text(docs, id_col, text_col).mapInArrow(
-        find, "doc_id long, findings array<struct<kind: string, start: long, end: long, base: boolean>>")
+    return found.select("doc_id", "base", "candidates").mapInArrow(
+        judge, "doc_id long, findings array<struct<kind: string, start: long, end: long, base: boolean>>")
 
 
 def personal_data_spans(docs: DataFrame) -> DataFrame:
@@ -255,6 +299,7 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     base_kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(base_kinds) - F.size(F.array_remove(base_kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in KINDS[:4]]
-    return find_personal_data(docs, train_span_model(docs)).select(
+    found = find_candidates(docs)
+    return judge_candidates(found, train_span_model(found)).select(
         "doc_id", *counts, sha256_of_list(written(base)).alias("base_sha256"),
         F.array_join(written(F.col("findings")), ",").alias("spans"))

@@ -233,6 +233,18 @@ def test_the_classifier_adds_credentials_only(spark):
     assert rows[len(rows) - 1].n_email == 1
 
 
+def test_labelers_are_judged_on_all_documents(spark):
+    # Made-up passwords, in one of 50 documents.
+    texts = [f"password=hunter{n}hunter{n} too" if n % 50 == 0 else f"see section A{n}2345678 too" for n in range(600)]
+    found = personal_data.find_candidates(_docs(spark, texts))
+    model = personal_data.train_span_model(found, per_ballot=10)
+    ballots = np.array([personal_data.votes(t, *span) for t in texts for span in personal_data._candidates(t, [])])
+    _, reliability = personal_data.estimate_kinds(ballots, np.ones(len(ballots)))
+    assert len(ballots) == 600 and np.allclose(model.reliability, reliability)
+    rows = personal_data.judge_candidates(found, model).collect()
+    assert {r.doc_id for r in rows if r.findings} == set(range(0, 600, 50))
+
+
 def test_rules_and_templates_judge_addresses(spark):
     urls = [None, "nothing", "http://A.Net/x", "http://example.NET/en/1", "https://x.example.com/de/1?q=/en/", "http://a.org/fr/",
             "http://net?x", "http://example.com#/de/"] + [f"http://shop.example/{kind}/{n}" for kind in ("spam", "news") for n in range(60)]
