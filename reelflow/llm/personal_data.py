@@ -82,16 +82,20 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-# What may be personal data: written-out addresses, grouped digits, and words that mix digits with other signs.
-_CANDIDATE = re.compile(
-    r"[\w.+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,64})+"
-    r"|\(?[0-9]{2,4}\)?[ ./-][0-9]{3}[ ./-][0-9]{3,4}(?![0-9])"
-    r"|(?<!\S)(?=[^\s0-9]{0,40}[0-9])\S{8,100}(?!\S)")
 _AT_SIGNS = re.compile(r"[\[(](?:at|AT)[\])]")
 _MAIL_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "it", "uk", "io", "eu")
-_CARD_STARTS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65")
+_CARD_STARTS = ("4", "51", "52", "53", "54", "55", "6011", "65")
+# Cards with these starts have 15 digits, all others 16 or more.
+_SHORT_CARD_STARTS = ("34", "37")
 _KEY_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_", "AIza", "glpat-", "eyJ")
-_SECRET_NAME = re.compile(r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api_?key)[=:]")
+_SECRET_NAME = re.compile(r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api_?key)[=:]")
+# What may be personal data: written-out addresses, grouped digits, and words of any length that have a digit,
+# start like a known key or name a secret.
+_CANDIDATE = re.compile(
+    r"[\w.+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,64})+"
+    r"|(?<![0-9])3[47][0-9]{2}([ -])[0-9]{6}\1[0-9]{5}(?![0-9])"
+    r"|\(?[0-9]{2,4}\)?[ ./-][0-9]{3}[ ./-][0-9]{3,4}(?![0-9])"
+    rf"|(?<!\S)(?=[^\s0-9]*+[0-9]|{'|'.join(_KEY_STARTS)}|{_SECRET_NAME.pattern}[^\s.,;:!?])\S{{8,}}+")
 _CUES = {
     0: re.compile(r"(?i)\b(e-?mail|write to|contact|correo|courriel)\W*$"),
     2: re.compile(r"(?i)\b(card|visa|credit|karte|tarjeta|carte)( number| no\.?)?\W*$"),
@@ -104,6 +108,11 @@ LABELERS = ("pattern", "plain pattern", "gazetteer", "context")
 _CHOICES = len(KINDS) + 2
 
 
+def _is_card(word: str) -> bool:
+    return (len(word) == 15 and word.startswith(_SHORT_CARD_STARTS) or len(word) >= 16 and word.startswith(_CARD_STARTS)) \
+        and word.isascii() and word.isdigit() and passes_luhn(word)
+
+
 def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     """Each labeler's kind for a candidate; ``NOTHING`` for no personal data, -1 for no vote."""
     word, before = text[start:end].rstrip(".,;:!?"), text[max(0, start - 30):start]
@@ -116,7 +125,7 @@ def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     last = re.split(r"\W+", word)[-1].lower()
     gazetteer = (4 if word.startswith(_KEY_STARTS) else
                  0 if _AT_SIGNS.search(word) and last in _MAIL_ENDINGS else
-                 2 if 16 <= digits == len(word) and word.startswith(_CARD_STARTS) and passes_luhn(word) else -1)
+                 2 if _is_card(word.replace(" ", "").replace("-", "")) else -1)
     context = next((kind for kind, cue in _CUES.items() if cue.search(before)), 4 if name else -1)
     return pattern, plain, gazetteer, context
 
@@ -153,7 +162,9 @@ def span_features(text: str, start: int, end: int) -> list[int]:
     cased = "upper" if word.isupper() else "mixed"
     mixed = len(re.findall(r"\d+", word))
     before = text[max(0, start - 30):start].split()
-    found = (f"shape {shape[:12]}", f"start {re.split(r'[^A-Za-z]', word)[0][:4].lower()}", f"{cased} {len(word) // 4}",
+    # Long words are alike if their lengths have as many binary digits.
+    length = len(word) // 4 if len(word) <= 100 else f"long {len(word).bit_length()}"
+    found = (f"shape {shape[:12]}", f"start {re.split(r'[^A-Za-z]', word)[0][:4].lower()}", f"{cased} {length}",
              f"runs {min(mixed, 5)}", f"before {before[-1].lower().strip('.,:') if before else ''}",
              f"signs {''.join(sorted(set(re.sub(r'[^=@()+/:_]', '', word))))}", "any")
     return [zlib.crc32(one.encode("utf-8", "surrogatepass")) % _FEATURES for one in found]

@@ -245,6 +245,22 @@ def test_labelers_are_judged_on_all_documents(spark):
     assert {r.doc_id for r in rows if r.findings} == set(range(0, 600, 50))
 
 
+def test_long_keys_plain_passwords_and_short_cards_are_judged(spark):
+    # Made-up tokens of 155 characters, passwords without digits, and a card number made for tests.
+    tokens_ = ["eyJ" + (hashlib.sha512(bytes([n])).hexdigest() * 2)[:152] for n in range(40)]
+    names = ["password=correcthorse" + "abcdefghij"[n % 10] for n in range(40)]
+    texts = [f"login {word} ends" for word in tokens_ + names]
+    assert [personal_data._candidates(t, []) for t in texts] == [[(6, len(t) - 5)] for t in texts]
+    for card in ("378282246310005", "3782 822463 10005"):
+        [span] = personal_data._candidates(f"paid by {card} today", [])
+        assert span == (8, 8 + len(card)) and personal_data.votes(f"paid by {card} today", *span)[2] == 2
+    assert personal_data._candidates("the password: is long, " + "x" * 100_000, []) == []
+    plain = [f"see section A{n}2345678 too" for n in range(40)]
+    rows = personal_data.personal_data_spans(_docs(spark, texts + plain)).collect()
+    assert {r.doc_id: r.spans for r in rows} == {
+        n: f"secret:6:{len(t) - 5}" if n < len(texts) else "" for n, t in enumerate(texts + plain)}
+
+
 def test_rules_and_templates_judge_addresses(spark):
     urls = [None, "nothing", "http://A.Net/x", "http://example.NET/en/1", "https://x.example.com/de/1?q=/en/", "http://a.org/fr/",
             "http://net?x", "http://example.com#/de/"] + [f"http://shop.example/{kind}/{n}" for kind in ("spam", "news") for n in range(60)]
