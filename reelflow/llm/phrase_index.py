@@ -121,7 +121,8 @@ class Segment:
         return np.searchsorted(self.doc_starts, positions, side="right") - 1
 
 
-def _windows(items: DataFrame, window: int, id_col: str, text_col: str) -> tuple[dict[tuple, list[str]], int]:
+def _windows(items: DataFrame, window: int, id_col: str, text_col: str,
+             short_items: bool) -> tuple[dict[tuple, list[str]], int]:
     """Distinct windows of the benchmark with the ids of their items, as strings."""
     size = items.select(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_BYTES:
@@ -129,7 +130,7 @@ def _windows(items: DataFrame, window: int, id_col: str, text_col: str) -> tuple
     found: dict[tuple, list[str]] = {}
     for key, text in items.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         all_words = words(text or "")
-        for start in range(max(1, len(all_words) - window + 1) if all_words else 0):
+        for start in range(max(1 if all_words and short_items else 0, len(all_words) - window + 1)):
             owners = found.setdefault(tuple(all_words[start:start + window]), [])
             if not owners or owners[-1] != key:
                 owners.append(key)
@@ -137,14 +138,15 @@ def _windows(items: DataFrame, window: int, id_col: str, text_col: str) -> tuple
 
 
 def search_benchmark(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, id_col: str = "item_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", short_items: bool = True) -> DataFrame:
     """Every indexed document with its number of words, the benchmark items found in it and where.
 
     ``hits`` lists the covered word ranges, joined where they overlap, with exclusive ends.  With
-    ``slop``, a hit is as long as the phrase although its words may stand a little outside.
+    ``slop``, a hit is as long as the phrase although its words may stand a little outside.  Without
+    ``short_items``, items of fewer than ``window`` words are not searched for.
     """
     spark = index.sparkSession
-    phrases = spark.sparkContext.broadcast(_windows(items, window, id_col, text_col)[0])
+    phrases = spark.sparkContext.broadcast(_windows(items, window, id_col, text_col, short_items)[0])
     schema = "doc_id long, n_words long, items array<string>, hits array<struct<start: long, end: long>>"
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -191,6 +193,10 @@ def benchmark_contamination(docs: DataFrame, items: DataFrame, window: int = 10)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns; ids must be unique."""
-    hit = search_benchmark(build_index(docs, id_col), items, window).filter(F.size("hits") > 0)
+    """The documents in which no benchmark window occurs, with all their columns; ids must be unique.
+
+    Only windows of the full ``window`` words count.  An item with fewer, such as a one-word answer, also
+    stands in many documents that have nothing to do with the benchmark, so it drops none.
+    """
+    hit = search_benchmark(build_index(docs, id_col), items, window, short_items=False).filter(F.size("hits") > 0)
     return docs.join(hit.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)

@@ -185,6 +185,14 @@ def test_benchmark_windows_match_brute_force(spark):
         assert (rows[n].n_words, rows[n].n_hit, rows[n].n_items, rows[n].items_sha256) == (len(words), len(hit), len(met), digest)
 
 
+def test_short_benchmark_items_drop_no_documents(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = _docs(spark, ["They live in Paris now", f"so {passage} it ends", passage[:-4], None])
+    items = spark.createDataFrame([(1, "Paris"), (2, passage), (3, None), (4, "it ends")], "item_id long, text string")
+    assert sorted(r.doc_id for r in phrase_index.drop_contaminated(docs, items).collect()) == [0, 2, 3]
+    assert {r.doc_id for r in phrase_index.benchmark_contamination(docs, items).collect() if r.contaminated} == {0, 1}
+
+
 def test_proximity_allows_words_in_between(spark):
     index = phrase_index.build_index(_docs(spark, ["a b x c", "a b c", "c b a"]))
     item = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
