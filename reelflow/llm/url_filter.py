@@ -6,8 +6,9 @@ the path starts with the rule's, and the longest one wins.
 All other addresses are judged by templates.  The paths of a host form a tree,
 a level per segment.  Segments that are numbers or long codes are wildcards
 from the start.  Then, level by level, the branches below a node are merged into
-a wildcard unless the labels show that a branch differs from its siblings.  The
-share of bad pages in each template, smoothed towards that of its host and of
+a wildcard unless the labels show that a branch differs from its siblings.  This
+goes on as deep as the paths do; where too few good or bad pages are left below a
+node for any branch to differ, all that follows is wildcards.  The share of bad pages in each template, smoothed towards that of its host and of
 all pages, decides: a template with a share over the limit is blocked.
 
 Null addresses, and those without ``://``, have an empty host and path and form
@@ -19,14 +20,13 @@ pages are kept by ``judge_addresses``, except those named like its results.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.session import checkpointed
 
-# Segments of a path that make up its template; all deeper ones count as one more.
-DEPTH = 4
 # Standard errors by which a branch's share of bad pages must differ from its siblings'.
 DIFFERENT = 4.0
 # Labelled pages that a host's share, and all pages' share, count for in a template.
@@ -55,11 +55,10 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The path's segments as a template of at most ``DEPTH`` parts and one for the rest."""
+    """All segments of the path, with wildcards for numbers and long codes."""
     parts = F.filter(F.split(path, "/"), lambda part: part != "")
-    varied = F.transform(F.slice(parts, 1, DEPTH), lambda part: F.when(
+    return F.transform(parts, lambda part: F.when(
         part.rlike(r"^[0-9]+(\.\w{1,5})?$|^[0-9a-fA-F-]{16,}$|[0-9]{5,}"), "*").otherwise(part))
-    return F.when(F.size(parts) > DEPTH, F.concat(varied, F.array(F.lit("**")))).otherwise(varied)
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
@@ -72,21 +71,30 @@ def path_templates(urls: DataFrame) -> DataFrame:
                                                              F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
                          .withColumn("template", F.col("segments")), "templates")
     sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
-    for level in range(1, DEPTH + 1):
+    level, done, deeper = 0, [paths.filter(F.size("segments") == 0)], paths.filter(F.size("segments") > 0)
+    while not deeper.isEmpty():
+        level += 1
         node = ["host", "above", "branch"]
-        placed = paths.withColumn("above", F.slice("template", 1, level - 1)) \
+        placed = deeper.withColumn("above", F.slice("template", 1, level - 1)) \
             .withColumn("branch", F.get("template", F.lit(level - 1)))
-        branches = placed.filter("branch IS NOT NULL").groupBy(*node).agg(*sums)
+        branches = placed.groupBy(*node).agg(*sums)
         together = branches.groupBy("host", "above").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
         share = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
         spread = F.sqrt(F.greatest(F.col("labelled") * share * (1 - share), F.lit(1.0)))
+        # A branch differs most if it has all bad pages and no good one, here and at all nodes below.
+        alike = F.col("all_bad") * (1 - share) <= DIFFERENT
         merged = branches.join(together, ["host", "above"]).select(
-            *node, F.when(F.abs(F.col("bad") - F.col("labelled") * share) > DIFFERENT * spread, F.col("branch"))
+            *node, alike.alias("alike"),
+            F.when(~alike & (F.abs(F.col("bad") - F.col("labelled") * share) > DIFFERENT * spread), F.col("branch"))
             .otherwise("*").alias("merged"))
-        paths = placed.join(merged, node, "left").withColumn("template", F.when(
-            F.col("branch").isNull(), F.col("template")).otherwise(F.concat(
-                "above", F.array("merged"), F.slice("template", level + 1, DEPTH + 1)))).drop("above", "branch", "merged")
-    paths = checkpointed(paths, "templates")
+        rest = F.slice("template", F.lit(level + 1), F.size("template"))
+        placed = checkpointed(placed.join(merged, node).withColumn("template", F.concat(
+            "above", F.array("merged"), F.when(F.col("alike"), F.transform(rest, lambda _: F.lit("*"))).otherwise(rest)))
+            .withColumn("ended", F.col("alike") | (F.size("template") == level)).drop("above", "branch", "merged", "alike"),
+            "templates")
+        done.append(placed.filter("ended").drop("ended"))
+        deeper = placed.filter("NOT ended").drop("ended")
+    paths = reduce(DataFrame.unionByName, done)
     hosts = paths.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
     labelled, bad = paths.agg(F.sum("labelled"), F.sum("bad")).first()
     prior = (F.col("host_bad") + SMOOTHING * (bad / labelled if labelled else 0.0)) / (F.col("host_labelled") + SMOOTHING)

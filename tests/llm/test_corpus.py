@@ -281,3 +281,12 @@ def test_rules_and_templates_judge_addresses(spark):
         ("org/fr/", "allow"), (None, "allow"), (None, "allow")]
     assert (rows[0].host, rows[0].path, rows[4].host, rows[4].path) == ("", "", "x.example.com", "/de/1")
     assert {rows[n].verdict for n in range(8, 68)} == {"block"} and {rows[n].verdict for n in range(68, 128)} == {"allow"}
+
+
+def test_deep_paths_are_judged_by_their_own_branches(spark):
+    urls = [f"http://shop.example/a/b/c/d/e/{kind}/x/p{n}" for kind, count in (("spam", 60), ("news", 90)) for n in range(count)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    bad = spark.createDataFrame([(n, int("spam" in u)) for n, u in enumerate(urls)], "page_id long, bad int")
+    rows = url_filter.judge_addresses(pages, bad).collect()
+    assert len(rows) == len(urls) and {(r.template, r.verdict) for r in rows} == {
+        ("/*/*/*/*/*/spam/*/*", "block"), ("/*/*/*/*/*/news/*/*", "allow")}
