@@ -99,3 +99,21 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     from reelflow.session import checkpointed
     side = checkpointed(small) if materialise else small
     return F.broadcast(side) if side.count() <= max_rows else side
+
+
+def join_spread(many: DataFrame, one: DataFrame, keys: Sequence[str], rows: str, spread_by: str) -> DataFrame:
+    """Inner join of many rows with the one row of their key, splitting very common keys over several tasks.
+
+    ``one`` is a stored table with one row per key, whose column ``rows`` tells how many rows of
+    ``many`` have it.  A key with over an equal part of all rows is common: its one row is copied, and
+    its many rows choose a copy by ``spread_by``, a column that differs between them.  At most as many
+    keys as there are shuffle partitions can be common, so their list is small enough to broadcast.
+    """
+    parts = int(one.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = one.agg(F.sum(rows)).first()[0] or 1
+    copies = F.ceil(F.col(rows) * F.lit(parts) / F.lit(total)).cast("int").alias("_copies")
+    common = one.where(F.col(rows) * F.lit(parts) > F.lit(total)).select(*keys, copies)
+    copied = one.select("*", F.explode(F.sequence(F.lit(1), copies)).alias("_copy"))
+    chosen = F.pmod(F.xxhash64(spread_by), F.coalesce("_copies", F.lit(1))) + F.lit(1)
+    dealt = many.join(F.broadcast(common), list(keys), "left").withColumn("_copy", chosen.cast("int")).drop("_copies")
+    return dealt.join(copied, [*keys, "_copy"]).drop("_copy")
