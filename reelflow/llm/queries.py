@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelflow.llm import (exact_dedup, packing, personal_data, phrase_index, quality, repeated_passages, simhash,
-                          token_records, url_filter, warc)
+from reelflow.llm import (exact_dedup, packing, personal_data, phrase_index, prefix_counts, quality, repeated_passages,
+                          simhash, token_records, url_filter, warc, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def packed_document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data.personal_data_spans(_table(spark, root, "documents"))
+
+
+def token_budgets(spark: SparkSession, root: str) -> DataFrame:
+    """Count every document's tokens, and say which exceed a context of 512 and where to cut them."""
+    return prefix_counts.token_budgets(_table(spark, root, "documents"))
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings, one row per vector and component."""
+    return whitening.whitened_components(_table(spark, root, "embeddings"))
