@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators.relational import as_of
@@ -59,3 +59,18 @@ def state_as_of(changes: DataFrame, instant, key: str = "order_id",
                 extracted: str = "_extracted_at") -> DataFrame:
     """The table as it stood at ``instant``: only records extracted by then count."""
     return current_state(as_of(changes, instant, extracted), key, columns)
+
+
+def last_records(changes: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
+                 deletes: bool = False, position: str = POSITION, op: str = OP) -> DataFrame:
+    """All records at the last position of each key, exact repeats once.
+
+    A key with a delete among them has no rows, or with ``deletes`` only its deletes.  ``columns``
+    are those by which records are told apart and which are returned; all by default.
+    """
+    newest = Window.partitionBy(*keys).orderBy(F.desc(position))
+    deleted = F.coalesce(F.col(op) == F.lit(OP_DELETE), F.lit(False))
+    last = (changes.withColumn("_age", F.rank().over(newest)).where("_age = 1")
+                   .withColumn("_gone", F.max(deleted).over(Window.partitionBy(*keys))))
+    kept = last.where(~F.col("_gone") | deleted) if deletes else last.where(~F.col("_gone"))
+    return kept.select(*(columns or changes.columns)).distinct()

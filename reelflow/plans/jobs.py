@@ -167,6 +167,12 @@ def order_total_audit(spark, root):
     return cleaning.order_total_audit(t["ticket_orders"], t["showtimes"], t["films"])
 
 
+def order_price_at_sale(spark, root):
+    """Stored order totals beside tickets times the film's price at the time of sale."""
+    t = _tables(spark, root, "ticket_orders", "showtimes", "films_log")
+    return cleaning.order_price_at_sale(t["ticket_orders"], t["showtimes"], t["films_log"])
+
+
 def shift_showtimes(spark, root):
     """Showtimes pushed back by two days and six hours."""
     return cleaning.shift_showtimes(_tables(spark, root)["showtimes"],

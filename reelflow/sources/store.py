@@ -20,6 +20,7 @@ small files however many refreshes a table has had.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -49,6 +50,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        # Data of several versions may be written side by side, but commits share a folder.
+        self._committing = threading.Lock()
 
     @property
     def commits_path(self) -> str:
@@ -119,8 +122,9 @@ class VersionedTable:
         writer.parquet(self.data_path(version))
         commit = self.spark.createDataFrame([(version, batch_id, tag)],
                                             "version string, batch_id bigint, tag string")
-        (commit.withColumn("committed_at", F.current_timestamp())
-               .coalesce(1).write.mode("append").json(f"{self.commits_path}/hour={_hour_of(version)}"))
+        with self._committing:
+            (commit.withColumn("committed_at", F.current_timestamp())
+                   .coalesce(1).write.mode("append").json(f"{self.commits_path}/hour={_hour_of(version)}"))
         return version
 
     def read(self, version: str | None = None) -> DataFrame:

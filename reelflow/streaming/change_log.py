@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelflow.sources.store import VersionedTable
 from reelflow.specs import OP_SNAPSHOT, TICKET_ORDERS_LOG, TableSpec
 
 # Bootstrap records get a position below every captured change unless the
@@ -56,21 +57,27 @@ class ChangeLog:
                   position: int = LOWEST_POSITION) -> DataFrame:
         """Land the opening full copy in the feed, ahead of incremental changes.
 
-        A feed that has its opening copy already is left as it is, so a retry adds nothing.
+        The copy counts as complete once a marker is written after it.  A retry without one lands
+        only the rows that the stopped attempt left out; a retry with one adds nothing.
         """
-        records = snapshot_records(table, at, self.spec, position)
-        if not self._is_open(feed):
-            records.write.mode("append").parquet(feed)
-        return records
-
-    def _is_open(self, feed: str) -> bool:
+        marker = VersionedTable(self.spark, f"{self.checkpoint}/opening_copy")
+        if not marker.exists():
+            landed = self._landed(feed)
+            if landed is not None:
+                columns = [c for c in self.spec.domain_columns if c in table.columns]
+                table = table.select(*columns).exceptAll(landed.where(F.col("_op") == OP_SNAPSHOT).select(*columns))
+            snapshot_records(table, at, self.spec, position).write.mode("append").parquet(feed)
+            marker.write(self.spark.createDataFrame([(at,)], "copied_at timestamp"))
+        return snapshot_records(table, at, self.spec, position)
+
+    def _landed(self, feed: str) -> DataFrame | None:
+        """What the feed holds already; None when there is none yet."""
         try:
-            landed = self.spark.read.schema(self.spec.schema).parquet(feed)
+            return self.spark.read.schema(self.spec.schema).parquet(feed)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return False
+                return None
             raise
-        return not landed.where(F.col("_op") == OP_SNAPSHOT).isEmpty()
 
     def capture(self, feed: str, file_glob: str | None = None,
                 processing_time: str | None = None,
@@ -85,8 +92,11 @@ class ChangeLog:
             reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.parquet(feed)
-        writer = (stream.writeStream.format("parquet").outputMode("append")
+        return self.append_stream(reader.parquet(feed), processing_time)
+
+    def append_stream(self, records: DataFrame, processing_time: str | None = None) -> StreamingQuery:
+        """Start appending a stream of change records to the log."""
+        writer = (records.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", f"{self.checkpoint}/capture")
                         .option("path", self.location))
         writer = (writer.trigger(processingTime=processing_time) if processing_time
