@@ -56,7 +56,7 @@ def _byte_symbols() -> dict[int, str]:
 class PrefixCounter(TokenEncoder):
     """Gives the change in the number of tokens at each character of a text, as 16-bit numbers."""
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         super().__init__(path, remembered)
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
