@@ -19,8 +19,9 @@ from reelflow.session import scratch_path, shared_dir
 from reelflow.sources.landing import refresh_snapshots
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.sources.tables import LandedTables
-from reelflow.specs import ALL_TABLES, LOGGED_TABLES, SNAPSHOT_TABLES, TICKET_ORDERS_LOG
+from reelflow.specs import ALL_TABLES, LOGGED_TABLES, SNAPSHOT_TABLES, SPECS
 from reelflow.streaming.capture import capture_report, capture_tables
+from reelflow.streaming.category_revenue import LiveCategoryRevenue, change_records
 from reelflow.streaming.change_log import ChangeLog
 from reelflow.streaming.upsert import monthly_revenue_stream, read_monthly, run_upsert
 
@@ -319,8 +320,16 @@ def current_orders(spark, root):
     return current_state(_tables(spark, root)["ticket_orders_log"])
 
 
-def _log_stream(spark, root):
-    return spark.readStream.schema(TICKET_ORDERS_LOG.schema).parquet(f"{root.rstrip('/')}/{LOG_PATTERN}")
+def _log_stream(spark, root, table: str = "ticket_orders"):
+    return spark.readStream.schema(SPECS[f"{table}_log"].schema).parquet(f"{root.rstrip('/')}/{table}_log.parque[t]")
+
+
+def live_category_revenues(spark, root, every: str | None = None):
+    """Revenue per film category kept current from the change streams of orders, films and categories."""
+    checkpoint = spark.conf.get("reelflow.warehouse.dir", None) or scratch_path(spark, "category_revenue")
+    live = LiveCategoryRevenue(spark, f"{checkpoint}/live_category_revenues", _tables(spark, root)["showtimes"])
+    live.start(change_records(*[_log_stream(spark, root, t) for t in ("ticket_orders", "films", "film_category")]), every).awaitTermination()
+    return live.read()
 
 
 def stream_current_orders_upsert(spark, root):
