@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators.changes import current_state, state_as_of
-from reelflow.plans import cleaning, logged_tables, marts, quality, reconcile, refresh
+from reelflow.plans import cleaning, drift, logged_tables, marts, periods, quality, reconcile, refresh
 from reelflow.session import scratch_path, shared_dir
 from reelflow.sources.landing import refresh_snapshots
 from reelflow.sources.store import CurrentStateTable, VersionedTable
 from reelflow.sources.tables import LandedTables
 from reelflow.specs import ALL_TABLES, LOGGED_TABLES, SNAPSHOT_TABLES, SPECS
+from reelflow.streaming import outages
 from reelflow.streaming.capture import capture_report, capture_tables
 from reelflow.streaming.category_revenue import LiveCategoryRevenue, change_records
 from reelflow.streaming.change_log import ChangeLog
@@ -46,6 +47,12 @@ def warehouse_dir(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else f"{shared_dir(spark)}/warehouse"
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace a table under the warehouse folder and return it as stored."""
+    table = VersionedTable(spark, f"{warehouse_dir(spark)}/{name}")
+    return table.read(table.write(df))
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> LandedTables:
     """The landed tables under ``root``, with ``names`` opened together up front."""
     tables = LandedTables(spark, root)
@@ -150,6 +157,19 @@ def category_revenue_share(spark, root):
     return marts.category_revenue_share(t["film_category"], t["films"], t["showtimes"], t["ticket_orders"])
 
 
+def revenue_cube(spark, root):
+    """Paid revenue and tickets by film, cinema and month, by each pair of them and in total."""
+    t = _tables(spark, root, "ticket_orders", "showtimes")
+    return _stored(spark, "marts/revenue_cube", periods.revenue_cube(t["ticket_orders"], t["showtimes"]))
+
+
+def cinema_audience_by_period(spark, root):
+    """Different paying customers per cinema for every month, quarter and year, from stored months."""
+    t = _tables(spark, root, "ticket_orders", "showtimes")
+    monthly = _stored(spark, "marts/monthly_audience", periods.monthly_audience(t["ticket_orders"], t["showtimes"]))
+    return periods.audience_by_period(monthly)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def normalize_phone_numbers(spark, root):
@@ -270,6 +290,12 @@ def declared_model_tests(spark, root):
     return quality.declared_model_tests(spark, models)
 
 
+def value_drift_report(spark, root):
+    """Months whose prices, ratings or ticket numbers are distributed unlike the month before."""
+    counts = drift.value_counts(_tables(spark, root).many(*drift.WATCHED))
+    return drift.value_drift(_stored(spark, "checks/value_counts", counts))
+
+
 # ---------------------------------------------------------------- change log
 
 def reconcile_live_keys(spark, root):
@@ -414,6 +440,26 @@ def compact_change_log(spark, root, until: dt.datetime = AS_OF_INSTANT):
     return table.read(table.write(logged_tables.compacted_log(_tables(spark, root)["ticket_orders_log"], until)))
 
 
+def erase_deleted_users(spark, root):
+    """Store the users' change log without the personal data of deleted users.
+
+    Only the cleared log is written.  Versions that an earlier run stored, and the landed
+    log itself, are for operations to remove.
+    """
+    return _stored(spark, "erased_logs/users", logged_tables.erased_log(_tables(spark, root)["users_log"]))
+
+
+def feed_outages(spark, root, minutes: int = 60, every: str | None = None):
+    """Periods in which a source's change feed was silent for too long."""
+    base = spark.conf.get("reelflow.warehouse.dir", None) or scratch_path(spark, "outages")
+    signs = outages.signs_of_life(
+        spark.readStream.schema(SPECS["heartbeats"].schema).parquet(f"{root.rstrip('/')}/heartbeats.parque[t]"),
+        {s.name: _log_stream(spark, root, s.name) for s in LOGGED_TABLES}, {s.name: s.source for s in LOGGED_TABLES})
+    table = VersionedTable(spark, f"{base}/signs_of_life")
+    outages.follow_signs(signs, table, f"{base}/signs_of_life_checkpoint", minutes, every).awaitTermination()
+    return outages.outages(table.read(), minutes)
+
+
 # ---------------------------------------------------------------- refresh
 
 def hourly_snapshot_refresh(spark, root, at: dt.datetime = REFRESH_INSTANT):

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelflow.operators.relational import as_of, stack
+from reelflow.operators.relational import as_of, bounded_broadcast, stack
 from reelflow.plans.quality import extract_cutoff
 from reelflow.specs import LOGGED_TABLES, OP_DELETE, SPECS
 
@@ -119,6 +119,23 @@ def compacted_log(log: DataFrame, until: dt.datetime, key: str = "order_id") ->
     return log.where(F.col(TS) > F.lit(until)).unionByName(old)
 
 
+# Columns of a users record that say who the user is.
+PERSONAL_COLUMNS = ("first_name", "last_name", "email", "date_of_birth")
+
+
+def erased_log(log: DataFrame, key: str = "id", personal: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
+    """The log with the personal columns cleared in every record of a deleted user.
+
+    Keys, times, operations and positions stay, so the state rebuilt from the log is the same.
+    Records that arrive later are cleared by the next run.
+    """
+    deleted = F.coalesce(F.col("_op") == OP_DELETE, F.lit(False)).alias("deleted")
+    gone = (log.groupBy(key).agg(F.max(F.struct("_position", deleted)).alias("last"))
+               .where("last.deleted").select(key, F.lit(True).alias("_gone")))
+    marked = log.join(bounded_broadcast(gone), key, "left")
+    return marked.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in personal else F.col(c) for c in log.columns])
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -176,3 +193,12 @@ JOIN (SELECT order_id, MAX(_position) AS _position FROM ticket_orders_log
       WHERE _extracted_at <= TIMESTAMPTZ '{COMPACTED_UNTIL}' GROUP BY order_id) newest USING (order_id, _position)
 WHERE _extracted_at <= TIMESTAMPTZ '{COMPACTED_UNTIL}'
 """
+
+ERASED_USERS_LOG_SQL = """
+WITH ended AS (SELECT id, bool_or(_op = 'delete') AS gone FROM (
+                 SELECT *, rank() OVER (PARTITION BY id ORDER BY _position DESC) AS age FROM users_log) l WHERE age = 1 GROUP BY id)
+SELECT id, CASE WHEN NOT gone THEN first_name END AS first_name, CASE WHEN NOT gone THEN last_name END AS last_name,
+       CASE WHEN NOT gone THEN email END AS email, CASE WHEN NOT gone THEN date_of_birth END AS date_of_birth,
+       created_at, _extracted_at, _op, _position
+FROM users_log JOIN ended USING (id)
+"""
