@@ -34,9 +34,11 @@ def latest_per_key(changes: DataFrame, key: str = "order_id",
     Exact repeated records collapse, as they are one record.
     """
     payload = [c for c in columns if c != key]
+    # Of differing records at the last position, a delete decides.
+    deleted = F.coalesce(F.col(op) == F.lit(OP_DELETE), F.lit(False)).alias("_deleted")
     latest = (changes.where(F.col(key).isNotNull())
                      .groupBy(key)
-                     .agg(F.max(F.struct(F.col(position), F.col(op), *[F.col(c) for c in payload]))
+                     .agg(F.max(F.struct(F.col(position), deleted, F.col(op), *[F.col(c) for c in payload]))
                            .alias("_latest")))
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in payload],
                          F.col(f"_latest.{position}").alias(position),

@@ -10,7 +10,9 @@ what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators.changes import current_state, state_as_of
@@ -18,7 +20,7 @@ from reelflow.plans import cleaning, drift, logged_tables, marts, periods, quali
 from reelflow.session import scratch_path, shared_dir
 from reelflow.sources.landing import refresh_snapshots
 from reelflow.sources.store import CurrentStateTable, VersionedTable
-from reelflow.sources.tables import LandedTables
+from reelflow.sources.tables import LandedTables, table_path
 from reelflow.specs import ALL_TABLES, LOGGED_TABLES, SNAPSHOT_TABLES, SPECS
 from reelflow.streaming import outages
 from reelflow.streaming.capture import capture_report, capture_tables
@@ -194,10 +196,9 @@ def order_price_at_sale(spark, root):
     return cleaning.order_price_at_sale(t["ticket_orders"], t["showtimes"], t["films_log"])
 
 
-def shift_showtimes(spark, root):
-    """Showtimes pushed back by two days and six hours."""
-    return cleaning.shift_showtimes(_tables(spark, root)["showtimes"],
-                                    cleaning.SHIFT_SHOWTIMES_DAYS, cleaning.SHIFT_SHOWTIMES_HOURS)
+def shift_showtimes(spark, root, days: int = cleaning.SHIFT_SHOWTIMES_DAYS, hours: int = cleaning.SHIFT_SHOWTIMES_HOURS):
+    """Showtimes pushed back, by two days and six hours unless told otherwise."""
+    return cleaning.shift_showtimes(_tables(spark, root)["showtimes"], days, hours)
 
 
 # ---------------------------------------------------------------- checks
@@ -217,26 +218,30 @@ def quality_gate(spark, root):
     return table.read(table.write(results))
 
 
-def _readable(tables: LandedTables, name: str):
+def _as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table with whatever columns it has; None where there is none."""
     try:
-        return tables[name]
-    except Exception:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def quality_scorecard(spark, root, source_root: str | None = None):
-    """Scorecard of the five film tables; row counts compare with source copies under source_root."""
-    targets = _tables(spark, root)
-    sources = _tables(spark, source_root) if source_root else None
+def quality_scorecard(spark, root):
+    """Scorecard of the five film tables; their sources' row counts are rebuilt from the change logs."""
     names = quality.SCORECARD_TABLES
-    return quality.quality_scorecard(
-        spark, {n: _readable(sources, n) if sources else None for n in names},
-        {n: _readable(targets, n) for n in names})
+    paths = [table_path(root, name) for name in (*names, *(f"{name}_log" for name in names))]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(lambda path: _as_stored(spark, path), paths))
+    targets, logs = dict(zip(names, found)), dict(zip(names, found[len(names):]))
+    sources = {name: log and quality.live_keys(log, SPECS[name].key) for name, log in logs.items()}
+    return quality.quality_scorecard(spark, sources, targets)
 
 
-def quality_summary(spark, root, source_root: str | None = None):
+def quality_summary(spark, root):
     """Passed and failed tables per scorecard check."""
-    return quality.quality_summary(quality_scorecard(spark, root, source_root))
+    return quality.quality_summary(quality_scorecard(spark, root))
 
 
 def check_accepted_values(spark, root):
@@ -336,9 +341,9 @@ def apply_changes_merge(spark, root):
     return state.read()
 
 
-def table_state_as_of(spark, root):
+def table_state_as_of(spark, root, instant: dt.datetime = AS_OF_INSTANT):
     """Ticket orders as they stood at a past instant, rebuilt from the log."""
-    return state_as_of(_tables(spark, root)["ticket_orders_log"], AS_OF_INSTANT)
+    return state_as_of(_tables(spark, root)["ticket_orders_log"], instant)
 
 
 def current_orders(spark, root):
@@ -478,7 +483,7 @@ def gated_hourly_refresh(spark, root, at: dt.datetime | None = None, wait_timeou
         at = reconcile.snapshot_cutoffs(sources).agg({"cutoff": "max"}).first()[0]
     configured = spark.conf.get("reelflow.warehouse.dir", None)
     return refresh.gated_hourly_refresh(
-        spark, sources, lambda: _tables(spark, root)["ticket_orders_log"], lambda: _tables(spark, root)["heartbeats"],
+        spark, sources, lambda: _logged(spark, root)[1], lambda: _tables(spark, root)["heartbeats"],
         configured or scratch_path(spark, "hourly"), at, wait_timeout_s=wait_timeout_s, poll_s=poll_s,
         raise_on_failure=False)
 

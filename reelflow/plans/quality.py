@@ -127,16 +127,20 @@ def _gate_table(name: str, df: DataFrame, spec: TableSpec, rules: RuleProfile,
     return _check_rows(profile, name, items)
 
 
+def live_keys(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys whose last record is not a delete; of differing records at a key's last position, a delete decides."""
+    deleted = F.coalesce(F.col("_op") == OP_DELETE, F.lit(False)).alias("deleted")
+    last = log.dropna(subset=list(key)).groupBy(*key).agg(F.max(F.struct("_position", deleted)).alias("last"))
+    return last.where(~F.col("last.deleted")).select(*key)
+
+
 def _log_rows(log: DataFrame, cutoff, spec: TableSpec, mode: str) -> int:
     """Log size up to the cutoff: all records, or keys whose latest record is not a delete."""
     scoped = as_of(log, cutoff)
     if mode == "rows":
         return scoped.count()
     if mode == "live_keys":
-        # Of differing records at a key's last position, a delete decides.
-        deleted = F.coalesce(F.col("_op") == OP_DELETE, F.lit(False)).alias("deleted")
-        last = scoped.dropna(subset=list(spec.key)).groupBy(*spec.key).agg(F.max(F.struct("_position", deleted)).alias("last"))
-        return last.where(~F.col("last.deleted")).count()
+        return live_keys(scoped, spec.key).count()
     raise ValueError(f"unknown row count mode {mode!r}")
 
 
@@ -151,13 +155,15 @@ def quality_gate(snapshots: Mapping[str, DataFrame], logs: Mapping[str, DataFram
     insert-only sources; ``'live_keys'`` counts keys whose latest record is
     not a delete, so updates and deletes no longer fail the gate.
     """
-    parts = []
-    for name, df in snapshots.items():
-        log_rows = None
+    def check(name: str) -> DataFrame:
+        df, log_rows = snapshots[name], None
         if name in logs:
             log_rows = _log_rows(logs[name], extract_cutoff(df), SPECS[name], row_count_mode)
-        parts.append(_gate_table(name, df, SPECS[name], rules.get(name, RuleProfile()), log_rows))
-    return stack(parts)
+        return _gate_table(name, df, SPECS[name], rules.get(name, RuleProfile()), log_rows)
+
+    # Counting the logs takes a few small jobs per table, which run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return stack(pool.map(check, snapshots))
 
 
 def enforce_gate(results: DataFrame) -> list:
@@ -667,3 +673,25 @@ QUALITY_GATE_SQL = ("SELECT t.*, violations = 0 AS passed FROM (\n"
                         for p in _gate_sql_table(s, GATE_RULES.get(s.name, RuleProfile()),
                                                  s.name == "ticket_orders"))
                     + "\n) t(table_name, check_name, violations)")
+
+
+def _mark(broken: str, table: str) -> str:
+    """SQL for a scorecard cell: whether any row is broken; N/A where no rule applies."""
+    return f"CASE WHEN EXISTS (SELECT 1 FROM {table} WHERE {broken}) THEN '❌' ELSE '✅' END" if broken else "'N/A'"
+
+
+QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name,
+       CASE WHEN (SELECT COUNT(*) FROM {table}) = (SELECT COUNT(*) FROM (
+              SELECT {keys} FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY _position DESC) AS age FROM {table}_log) l
+              WHERE age = 1 GROUP BY {keys} HAVING NOT bool_or(_op = 'delete'))) THEN '✅' ELSE '❌' END AS row_count_check,
+       {_mark(" OR ".join(f"{c} IS NULL" for c in SCORECARD_NULLS.get(table, ())), table)} AS null_check,
+       {_mark("user_rating < 1 OR user_rating > 5" if table == "films" else "", table)} AS domain_check,
+       CASE WHEN EXISTS (SELECT 1 FROM {table} GROUP BY {keys} HAVING COUNT(*) > 1) THEN '❌' ELSE '✅' END AS duplicate_check
+""" for table, keys in ((t, ", ".join(SPECS[t].key)) for t in SCORECARD_TABLES))
+
+QUALITY_SUMMARY_SQL = f"""
+WITH card AS ({QUALITY_SCORECARD_SQL})
+SELECT check_name, COUNT(*) FILTER (mark = '✅') AS passed_tables, COUNT(*) FILTER (mark = '❌') AS failed_tables
+FROM (UNPIVOT card ON row_count_check, null_check, domain_check, duplicate_check INTO NAME check_name VALUE mark) GROUP BY check_name
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.changes import ORDER_STATE_COLUMNS, latest_per_key, live_rows
 from reelflow.operators.relational import as_of, stack
 from reelflow.plans.quality import extract_cutoff
-from reelflow.specs import SOURCE_TABLES
+from reelflow.specs import SOURCE_TABLES, SPECS
 
 TS = "_extracted_at"
 COMPARED_COLUMNS = ("customer_id", "showtime_id", "number_of_tickets", "total_price",
@@ -115,6 +115,12 @@ def feed_progress(heartbeats: DataFrame, logs: Mapping[str, DataFrame]) -> DataF
     return stack(parts).groupBy("source").agg(F.max("at").alias("last_extracted_at"))
 
 
+def logs_by_source(logs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The times of reading of all change logs of each source; ``logs`` maps table names to logs."""
+    sources = sorted({SPECS[name].source for name in logs})
+    return {source: stack(log.select(TS) for name, log in logs.items() if SPECS[name].source == source) for source in sources}
+
+
 def snapshot_cutoffs(snapshots: Mapping[str, DataFrame],
                      sources: Mapping[str, Sequence[str]] = SOURCE_TABLES) -> DataFrame:
     """Latest snapshot extraction instant per source database."""

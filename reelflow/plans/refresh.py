@@ -24,9 +24,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.operators.relational import stack
 from reelflow.plans import marts as M
 from reelflow.plans.quality import QualityGateError, declared_model_tests, quality_gate
-from reelflow.plans.reconcile import feed_progress, feed_readiness, snapshot_cutoffs
+from reelflow.plans.reconcile import feed_progress, feed_readiness, logs_by_source, snapshot_cutoffs
 from reelflow.sources.landing import land_snapshots, snapshot_report
 from reelflow.sources.store import VersionedTable
 from reelflow.specs import SNAPSHOT_TABLES
@@ -144,21 +145,21 @@ def wait_until_ready(progress_fn: Callable[[], DataFrame], timeout_s: float, pol
 REPORT_SCHEMA = "step string, name string, value bigint, ok boolean, detail string"
 
 
-def gated_hourly_refresh(spark: SparkSession, sources: Tables, open_log: Callable[[], DataFrame],
+def gated_hourly_refresh(spark: SparkSession, sources: Tables, open_logs: Callable[[], Tables],
                          open_heartbeats: Callable[[], DataFrame], warehouse: str, at: dt.datetime,
                          wait_timeout_s: float = 120.0, poll_s: float = 30.0,
-                         raise_on_failure: bool = True, row_count_mode: str = "rows") -> DataFrame:
+                         raise_on_failure: bool = True, row_count_mode: str = "live_keys") -> DataFrame:
     """Run the hourly job and return its report ``(step, name, value, ok, detail)``.
 
-    ``sources`` are the nine source tables.  ``open_log`` and ``open_heartbeats``
-    open the ticket-order change log and the feeds' progress records; they are
+    ``sources`` are the nine source tables.  ``open_logs`` and ``open_heartbeats``
+    open the change logs, by table name, and the feeds' progress records; they are
     called at each poll and again for the gate, since a DataFrame keeps the list
     of files it was opened with.  Snapshots, check
     rows and marts are written under ``warehouse``.  If the feeds are not
     ready in time or any gate check fails, the marts are not rebuilt and
     (with ``raise_on_failure``) one ``QualityGateError`` is raised after the
-    report is stored.  ``row_count_mode`` selects how the gate counts the log
-    (see ``quality_gate``).
+    report is stored.  ``row_count_mode`` selects how the gate counts the logs
+    (see ``quality_gate``); by default updates and deletes are allowed for.
     """
     root = warehouse.rstrip("/")
     report: list[tuple] = []
@@ -169,13 +170,13 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, open_log: Callabl
     report += [("snapshot", r.table_name, r.rows_written, True, str(r.extracted_at)) for r in written]
 
     readiness, ready = wait_until_ready(
-        lambda: feed_readiness(feed_progress(open_heartbeats(), {"tickets_src": open_log()}),
+        lambda: feed_readiness(feed_progress(open_heartbeats(), logs_by_source(open_logs())),
                                snapshot_cutoffs(snapshots)),
         wait_timeout_s, poll_s)
     report += [("readiness", r.source, None, bool(r.ready), str(r.last_extracted_at)) for r in readiness]
 
     checks_table = VersionedTable(spark, f"{root}/checks/quality_gate")
-    gate = quality_gate(snapshots, {"ticket_orders": open_log()}, row_count_mode=row_count_mode)
+    gate = quality_gate(snapshots, open_logs(), row_count_mode=row_count_mode)
     checks = checks_table.read(checks_table.write(gate)).collect()
     report += [("check", f"{r.table_name}.{r.check_name}", r.violations, bool(r.passed), None)
                for r in checks]
@@ -201,3 +202,16 @@ def gated_hourly_refresh(spark: SparkSession, sources: Tables, open_log: Callabl
     if failures and raise_on_failure:
         raise QualityGateError(failures)
     return out
+
+
+def mart_overview(spark: SparkSession, warehouse: str, report: DataFrame) -> DataFrame:
+    """Each stored mart with its rows and revenue, and whether the run of this report rebuilt it."""
+    rebuilt = {row.name for row in report.where("step = 'mart'").select("name").collect()}
+
+    def describe(name: str) -> DataFrame:
+        mart = mart_table(spark, f"{warehouse.rstrip('/')}/marts", name).read()
+        revenue = F.sum("total_revenue") if "total_revenue" in mart.columns else F.lit(None)
+        return mart.agg(F.count("*").alias("row_count"), revenue.cast("decimal(27,2)").alias("total_revenue")).select(
+            F.lit(name).alias("mart"), F.lit(name in rebuilt).alias("rebuilt"), "row_count", "total_revenue")
+
+    return stack(describe(name) for name in MART_NAMES)

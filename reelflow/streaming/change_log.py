@@ -79,6 +79,12 @@ class ChangeLog:
                 return None
             raise
 
+    def newest_position(self, feed: str) -> int:
+        """The largest position that the feed holds by now, below any change when it is empty."""
+        landed = self._landed(feed)
+        newest = landed.agg(F.max("_position")).first()[0] if landed is not None else None
+        return LOWEST_POSITION if newest is None else newest
+
     def capture(self, feed: str, file_glob: str | None = None,
                 processing_time: str | None = None,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:

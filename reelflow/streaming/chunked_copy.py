@@ -11,16 +11,19 @@ copy and all later changes to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelflow.sources.jdbc import read_jdbc_parts
 from reelflow.sources.store import VersionedTable
-from reelflow.specs import OP_SNAPSHOT, TICKET_ORDERS_LOG, TableSpec
-from reelflow.streaming.change_log import ChangeLog
+from reelflow.specs import LANDED_EXTRACTED_AT, OP_SNAPSHOT, SPECS, TICKET_ORDERS_LOG, TableSpec
+from reelflow.streaming.change_log import ChangeLog, snapshot_records
 
 
 class ChunkedCopy:
@@ -69,3 +72,24 @@ class ChunkedCopy:
     def open_log(self, log: ChangeLog, feed: str, processing_time: str | None = None) -> StreamingQuery:
         """Start writing the log: the whole copy, then every later change of ``feed``."""
         return log.append_stream(self.records(feed), processing_time)
+
+
+def copy_from_database(spark: SparkSession, url: str, table: str, feed: str, log: ChangeLog, chunks: int = 16,
+                       properties: Mapping[str, str] | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Open the log of a source table with a chunked copy from its database, then go on capturing its feed.
+
+    A chunk holds the keys with one remainder, so that all chunks are of about equal size.  Called again
+    after a stop, this copies what is missing and resumes the capture.
+    """
+    spec, logged = SPECS[table], SPECS[f"{table}_log"]
+    key = spec.key[0]
+    stored = replace(spec, columns=tuple(c for c in spec.columns if c[0] != LANDED_EXTRACTED_AT))
+    copy = ChunkedCopy(spark, f"{log.checkpoint}/opening_chunks", chunks, F.abs(F.col(key) % chunks).cast("int"), logged)
+
+    def read_chunk(chunk: int) -> tuple[DataFrame, int]:
+        position = log.newest_position(feed)
+        rows = read_jdbc_parts(spark, url, table, stored, [f'ABS(MOD("{key}", {chunks})) = {chunk}'], dict(properties or {}))
+        return snapshot_records(rows, dt.datetime.now(dt.timezone.utc), logged, position), position
+
+    copy.copy_missing(read_chunk)
+    return copy.open_log(log, feed, processing_time)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from reelflow.plans import jobs
 from reelflow.plans import quality as Q
 from tests.fixtures import AT, CREATED, log_record, table
+from tests.oracle import assert_same_rows, duck
 
 
 def _user(i, email="e", first="F", last="L", at=AT):
@@ -64,16 +68,28 @@ def test_decimal_bounds_count_values_that_do_not_fit(spark, tmp_path):
 
 
 def test_decimal_bounds_pass_on_landed_tables(spark, sf_small):
-    from reelflow.plans import jobs
     rows = jobs.check_decimal_bounds(spark, sf_small).collect()
     assert {r.column_name for r in rows} == {"price", "user_rating", "total_price"}
     assert all(r.passed for r in rows)
 
 
-def test_scorecard_job_compares_with_source_copies(spark, sf_small):
-    from reelflow.plans import jobs
-    card = {r.table_name: r for r in jobs.quality_scorecard(spark, sf_small, source_root=sf_small).collect()}
-    assert set(card) == set(Q.SCORECARD_TABLES)
-    assert all(r.row_count_check == "✅" for r in card.values())
-    no_source = jobs.quality_summary(spark, sf_small).collect()
-    assert {r.check_name: r.failed_tables for r in no_source}["row_count_check"] == 5
+def test_scorecard_rebuilds_its_sources_from_the_logs(spark, tmp_path):
+    # Made-up log: actor 1 is updated, 2 deleted, and 3 updated and deleted at one position.
+    def record(actor, op, position):
+        return actor, None if op == "delete" else "A", None, AT, op, position
+
+    table(spark, "actors", [(1, "A", None, AT)]).write.parquet(f"{tmp_path}/actors.parquet")
+    table(spark, "actors_log", [record(*r) for r in [(1, "insert", 1), (1, "update", 5), (2, "insert", 2), (2, "delete", 3), (3, "insert", 4),
+                                                     (3, "update", 6), (3, "delete", 6)]]).write.parquet(f"{tmp_path}/actors_log.parquet")
+    cards = {r.table_name: tuple(r)[1:] for r in jobs.quality_scorecard(spark, str(tmp_path)).collect()}
+    assert cards["actors"] == ("✅", "✅", "N/A", "✅")
+    assert cards["films"] == ("❌",) * 4 and cards["film_actors"] == ("❌", "N/A", "N/A", "❌")     # missing tables
+    failed = {r.check_name: r.failed_tables for r in jobs.quality_summary(spark, str(tmp_path)).collect()}
+    assert failed == {"row_count_check": 4, "null_check": 3, "domain_check": 1, "duplicate_check": 4}
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_scorecard_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(jobs.quality_scorecard(spark, root), duck(root), Q.QUALITY_SCORECARD_SQL)
+    assert_same_rows(jobs.quality_summary(spark, root), duck(root), Q.QUALITY_SUMMARY_SQL)

@@ -35,7 +35,7 @@ def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_
     warehouse = str(tmp_path / "warehouse")
     sources = clean_tables(spark)
     log = _insert_only_log(spark, sources["ticket_orders"], RUN_AT)
-    report = refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: _heartbeats(spark, RUN_AT),
+    report = refresh.gated_hourly_refresh(spark, sources, lambda: {"ticket_orders": log}, lambda: _heartbeats(spark, RUN_AT),
                                           warehouse, RUN_AT, wait_timeout_s=0, poll_s=0)
     rows = report.collect()
     marts = {r.name: r.value for r in rows if r.step == "mart"}
@@ -56,7 +56,7 @@ def test_passing_gate_rebuilds_all_marts_and_failing_gate_keeps_them(spark, tmp_
     sources["films"] = sources["films"].unionByName(sources["films"].where("film_id = 1"))
     later = RUN_AT + dt.timedelta(hours=1)
     with pytest.raises(QualityGateError) as err:
-        refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: _heartbeats(spark, later), warehouse, later,
+        refresh.gated_hourly_refresh(spark, sources, lambda: {"ticket_orders": log}, lambda: _heartbeats(spark, later), warehouse, later,
                                      wait_timeout_s=0, poll_s=0)
     assert ("films", "duplicate_check", 1) in err.value.failures
     assert refresh.mart_table(spark, f"{warehouse}/marts", "film_revenues").current_version() == before
@@ -67,7 +67,7 @@ def test_feeds_behind_the_snapshot_block_the_marts(spark, tmp_path):
     sources = clean_tables(spark)
     log = _insert_only_log(spark, sources["ticket_orders"], RUN_AT)
     stale = _heartbeats(spark, RUN_AT - dt.timedelta(hours=2))
-    report = refresh.gated_hourly_refresh(spark, sources, lambda: log, lambda: stale, warehouse, RUN_AT,
+    report = refresh.gated_hourly_refresh(spark, sources, lambda: {"ticket_orders": log}, lambda: stale, warehouse, RUN_AT,
                                           wait_timeout_s=0, poll_s=0, raise_on_failure=False)
     rows = report.collect()
     assert not any(r.step == "mart" for r in rows)
@@ -81,7 +81,7 @@ def test_hourly_job_on_landed_tables_reports_every_step(spark, sf_small):
     tables = LandedTables(spark, sf_small)
     snapshots = {r.name: r.value for r in rows if r.step == "snapshot"}
     assert snapshots == {n: tables[n].count() for n in jobs.SNAPSHOT_NAMES}
-    assert len([r for r in rows if r.step == "check"]) == 13
+    assert len([r for r in rows if r.step == "check"]) == 18
     assert {r.name for r in rows if r.step == "readiness"} == {"films_src", "tickets_src"}
     # These landed tables carry repeated keys, so the gate blocks the marts.
     assert [r.detail for r in rows if r.step == "marts"] == ["skipped: gate failed"]
@@ -100,13 +100,13 @@ def test_log_records_that_arrive_during_the_wait_are_seen(spark, tmp_path):
     _insert_only_log(spark, sources["ticket_orders"], RUN_AT).limit(0).write.parquet(feed)
     polls = []
 
-    def open_log():
+    def open_logs():
         polls.append(1)
         if len(polls) == 2:
             _insert_only_log(spark, sources["ticket_orders"], RUN_AT).write.mode("append").parquet(feed)
-        return spark.read.parquet(feed)
+        return {"ticket_orders": spark.read.parquet(feed)}
 
     beats = [_heartbeats(spark, RUN_AT - dt.timedelta(hours=2)), _heartbeats(spark, RUN_AT)]
-    report = refresh.gated_hourly_refresh(spark, sources, open_log, lambda: beats[len(polls) > 1],
+    report = refresh.gated_hourly_refresh(spark, sources, open_logs, lambda: beats[len(polls) > 1],
                                           str(tmp_path / "warehouse"), RUN_AT, wait_timeout_s=60, poll_s=0)
     assert len([r for r in report.collect() if r.step == "mart"]) == 14
