@@ -69,7 +69,8 @@ def base_spans(text: str) -> list[Span]:
     """What the fixed patterns find, by kind and start."""
     found = list(_emails(text))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
