@@ -22,6 +22,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.llm.storage import without_ids
 from reelflow.session import scratch_path
 
 _ARRIVALS = "digest string, doc_id long, n_chars long, file string"
@@ -115,4 +116,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns; ids must be unique."""
     dropped = exact_duplicates(docs, id_col, text_col).filter("NOT kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, dropped, id_col)

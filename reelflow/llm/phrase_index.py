@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import keyed_text, parallel_tasks, sha256_of_list
+from reelflow.llm.storage import keyed_text, parallel_tasks, sha256_of_list, without_ids
+from reelflow.operators.relational import stack
 from reelflow.session import checkpointed
 
 # Every byte that is no part of a word becomes a space, and capitals become small.
@@ -34,7 +35,8 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57
 # Words after which a segment is closed; a longer document is a segment of its own.
 SEGMENT_WORDS = 2_000_000
 _SEGMENT_COLUMNS = ("doc_ids", "doc_starts", "doc_lengths", "terms", "term_starts", "positions")
-MAX_BENCHMARK_BYTES = 256 * 1024 * 1024
+# Windows of the benchmark that are searched for at once; they take some 300 bytes each in every Python worker.
+MOST_WINDOWS = 200_000
 
 
 def words(text: str) -> list[bytes]:
@@ -121,12 +123,9 @@ class Segment:
         return np.searchsorted(self.doc_starts, positions, side="right") - 1
 
 
-def _windows(items: DataFrame, window: int, id_col: str, text_col: str,
-             short_items: bool) -> tuple[dict[tuple, list[str]], int]:
-    """Distinct windows of the benchmark with the ids of their items, as strings."""
-    size = items.select(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts")
+def _windows(items: DataFrame, window: int, id_col: str, text_col: str, short_items: bool,
+             most: int) -> Iterator[dict[tuple, list[str]]]:
+    """Windows of the benchmark with the ids of their items, as strings; about ``most`` at a time."""
     found: dict[tuple, list[str]] = {}
     for key, text in items.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         all_words = words(text or "")
@@ -134,19 +133,49 @@ def _windows(items: DataFrame, window: int, id_col: str, text_col: str,
             owners = found.setdefault(tuple(all_words[start:start + window]), [])
             if not owners or owners[-1] != key:
                 owners.append(key)
-    return found, size
+            if len(found) >= most:
+                yield found
+                found = {}
+    yield found
 
 
 def search_benchmark(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, id_col: str = "item_id",
-                     text_col: str = "text", short_items: bool = True) -> DataFrame:
+                     text_col: str = "text", short_items: bool = True, most_windows: int = MOST_WINDOWS) -> DataFrame:
     """Every indexed document with its number of words, the benchmark items found in it and where.
 
     ``hits`` lists the covered word ranges, joined where they overlap, with exclusive ends.  With
     ``slop``, a hit is as long as the phrase although its words may stand a little outside.  Without
-    ``short_items``, items of fewer than ``window`` words are not searched for.
+    ``short_items``, items of fewer than ``window`` words are not searched for.  A benchmark with more
+    than ``most_windows`` windows is searched for in parts of that size, whose hits are then put together.
     """
+    parts = _windows(items, window, id_col, text_col, short_items, most_windows)
+    found, following = _search(index, next(parts), slop), next(parts, None)
+    if following is None:
+        return found
+    results = [checkpointed(found, "benchmark-hits")]
+    while following is not None:
+        results.append(checkpointed(_search(index, following, slop), "benchmark-hits"))
+        following = next(parts, None)
+    return stack(results).groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        _joined_column(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"))
+
+
+def _joined_column(spans: Column) -> Column:
+    """Sorted ranges, joined where they overlap or touch."""
+    def add(joined: Column, span: Column) -> Column:
+        last = F.get(joined, F.size(joined) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return (F.when(F.size(joined) == 0, F.array(span))
+                 .when(span["start"] <= last["end"],
+                       F.concat(F.slice(joined, 1, F.size(joined) - 1), F.array(longer)))
+                 .otherwise(F.concat(joined, F.array(span))))
+    return F.aggregate(spans, F.slice(spans, 1, 0), add)
+
+
+def _search(index: DataFrame, windows: dict[tuple, list[str]], slop: int) -> DataFrame:
     spark = index.sparkSession
-    phrases = spark.sparkContext.broadcast(_windows(items, window, id_col, text_col, short_items)[0])
+    phrases = spark.sparkContext.broadcast(windows)
     schema = "doc_id long, n_words long, items array<string>, hits array<struct<start: long, end: long>>"
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -199,4 +228,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     stands in many documents that have nothing to do with the benchmark, so it drops none.
     """
     hit = search_benchmark(build_index(docs, id_col), items, window, short_items=False).filter(F.size("hits") > 0)
-    return docs.join(hit.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, hit.select(F.col("doc_id").alias(id_col)), id_col)

@@ -11,8 +11,10 @@ once, and the shapes of all words (capitals, digits, marks) count by their share
 It is fitted on a bounded sample of rated documents and applied to every
 document in full.  Null and empty texts are scored like any other, by the
 thresholds alone; repeated ids are scored each; a rating without a document, or
-with a null, is left out; without usable ratings there is no model and fitting
-fails; other columns are ignored in scoring and kept by ``select_documents``.
+with a null, is left out; grades that no rating has are possible but unlikely;
+other columns are ignored in scoring and kept by ``select_documents``.  An empty
+table of documents gives no rows.  Without usable ratings nothing tells documents apart:
+all grades are equally likely, and no document is selected.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import keyed_text
+from reelflow.llm.storage import arrow_batches_by_size, keyed_text
 
 _FEATURES = 1 << 18
 _PREFIX = 4
@@ -83,12 +85,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 2000,
+def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, levels: int, steps: int = 2000,
                batch: int = 128, rate: float = 0.1, decay: float = 1e-5, seed: int = 7) -> GradeModel:
-    """Fit by stochastic gradients with a step size for each weight (Adagrad), in ``steps`` steps or 8 passes."""
-    levels = int(grades.max())
-    if levels < 1:
-        raise ValueError("ratings must have at least two grades")
+    """Fit grades from 0 to ``levels`` by stochastic gradients with a step size for each weight (Adagrad).
+
+    This takes ``steps`` steps or 8 passes, whichever is more.
+    """
+    if not texts:
+        return GradeModel(np.zeros(_FEATURES, np.float32), np.log(np.arange(1, levels + 1) / np.arange(levels, 0, -1)))
     shares = np.array([(grades <= k).mean() for k in range(levels)]).clip(0.001, 0.999)
     thresholds = np.log(shares / (1 - shares))
     weights, seen, seen_thresholds = np.zeros(_FEATURES), np.full(_FEATURES, 1e-2), np.full(levels, 1e-2)
@@ -118,10 +122,10 @@ def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
     return GradeModel(weights.astype(np.float32), thresholds)
 
 
-def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, id_col: str = "doc_id",
-                      text_col: str = "text") -> GradeModel:
-    """Fit on documents with a ``grade`` in ``ratings``, on ``max_rated`` of them at most."""
-    sample = (ratings.filter(F.col("grade").isNotNull() & F.col(id_col).isNotNull())
+def fit_quality_model(docs: DataFrame, ratings: DataFrame, levels: int, max_rated: int = MAX_RATED,
+                      id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
+    """Fit on documents with a ``grade`` from 0 to ``levels`` in ``ratings``, on ``max_rated`` of them at most."""
+    sample = (ratings.filter(F.col("grade").between(0, levels) & F.col(id_col).isNotNull())
               .select(F.col(id_col).cast("long").alias("id"), F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("id"), "id", "grade").limit(max_rated))
     rated = keyed_text(docs, id_col, text_col).join(F.broadcast(sample), "id")
@@ -136,11 +140,9 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_
 
     rows = rated.mapInArrow(extract, "id long, grade int, numbers binary, values binary").toArrow().sort_by(
         [("id", "ascending"), ("grade", "ascending")])
-    if not rows.num_rows:
-        raise ValueError("no rated documents")
     texts = [(np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(b.as_buffer(), np.float32))
              for a, b in zip(rows["numbers"], rows["values"])]
-    return fit_grades(texts, rows["grade"].to_numpy())
+    return fit_grades(texts, rows["grade"].to_numpy(), levels)
 
 
 class _WordScores(dict):
@@ -156,29 +158,42 @@ class _WordScores(dict):
         return self[word]
 
 
+class _Scorer:
+    """Grade probabilities of texts, with the scores of words met before."""
+
+    def __init__(self, model: GradeModel):
+        self._model, self._words = model, _WordScores(model.weights)
+        self._repeated = [float(model.weights[_hashed("repeated ", str(tenth))]) for tenth in range(11)]
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        of, scores = self._words, []
+        for text in texts:
+            words = text.split()
+            distinct = set(words)
+            total = self._repeated[10 * len(distinct) // max(1, len(words))]
+            total += sum([of[word][0] for word in distinct])
+            scores.append(total + sum([of[word][1] for word in words]) / max(1, len(words)))
+            if len(of) > _REMEMBERED:
+                of.clear()
+        return self._model.grade_probabilities(np.array(scores, float))
+
+
+def _reached(chances: np.ndarray) -> np.ndarray:
+    """The probabilities of reaching grade 1, 2 and so on."""
+    return chances[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
+
+
 def score_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its expected grade and ``grade_chances``: that of reaching grade 1, 2 and so on."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = GradeModel(*shared.value)
-        of = _WordScores(fitted.weights)
-        repeated = [float(fitted.weights[_hashed("repeated ", str(tenth))]) for tenth in range(11)]
+        scorer = _Scorer(shared.value)
         for batch in batches:
-            scores = []
-            for text in batch.column("text").to_pylist():
-                words = text.split()
-                distinct = set(words)
-                total = repeated[10 * len(distinct) // max(1, len(words))]
-                total += sum([of[word][0] for word in distinct])
-                scores.append(total + sum([of[word][1] for word in words]) / max(1, len(words)))
-                if len(of) > _REMEMBERED:
-                    of.clear()
-            chances = fitted.grade_probabilities(np.array(scores, float))
-            reached = chances[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
+            chances = scorer(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(chances @ np.arange(chances.shape[1])),
-                 pa.array(list(reached), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "grade_chances"])
+                 pa.array(list(_reached(chances)), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "grade_chances"])
 
     return keyed_text(docs, id_col, text_col).mapInArrow(
         score, "doc_id long, expected_grade double, grade_chances array<double>")
@@ -192,12 +207,22 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 def selected_documents(docs: DataFrame, labels: DataFrame, wanted_grade: int = 2, least_chance: float = 0.5) -> DataFrame:
     """The documents that probably reach the wanted grade, with expected grade and that probability."""
-    model = fit_quality_model(docs, grades_from_labels(labels))
+    model = fit_quality_model(docs, grades_from_labels(labels), levels=2)
     return score_documents(docs, model).select(
         "doc_id", "expected_grade", F.col("grade_chances")[wanted_grade - 1].alias("chance")) \
         .filter(F.col("chance") >= least_chance)
 
 
-def select_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The selected documents with all their columns; ids must be unique."""
-    return docs.join(selected_documents(docs, labels).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def select_documents(docs: DataFrame, labels: DataFrame, wanted_grade: int = 2, least_chance: float = 0.5,
+                     text_col: str = "text") -> DataFrame:
+    """The selected documents with all their columns, in one pass: documents are judged where they are read."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality_model(docs, grades_from_labels(labels), levels=2))
+    arrow_batches_by_size(docs.sparkSession)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(shared.value)
+        for batch in batches:
+            chances = _reached(scorer([text or "" for text in batch.column(text_col).to_pylist()]))
+            yield batch.filter(pa.array(chances[:, wanted_grade - 1] >= least_chance))
+
+    return docs.mapInArrow(select, docs.schema)

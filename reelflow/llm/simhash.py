@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import connected_components
-from reelflow.llm.storage import keyed_text
+from reelflow.llm.storage import keyed_text, parallel_tasks, without_ids
 from reelflow.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -93,7 +93,9 @@ def _steps(cell: str) -> Column:
 def _within_reach(prints: DataFrame) -> DataFrame:
     """Fingerprints with another one at Manhattan distance 2 or less on the grid."""
     cells = prints.groupBy(grid_cell(F.col("bits")).alias("cell")).agg(F.count("*").alias("n"))
-    steps = cells.select("cell", "n", F.explode(_steps("cell")).alias("step"))
+    # Each cell becomes 40 rows and more, so cells are spread over all tasks first.
+    spread = cells.repartition(parallel_tasks(prints.sparkSession))
+    steps = spread.select("cell", "n", F.explode(_steps("cell")).alias("step"))
     shared = steps.groupBy("step").agg(F.sum("n").alias("n")).filter("n > 1").select("step")
     near = steps.join(shared, "step", "left_semi").select("cell").distinct()
     return prints.withColumn("cell", grid_cell(F.col("bits"))).join(near, "cell", "left_semi").drop("cell")
@@ -113,7 +115,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     if max_bits == 0:
         labels = prints.withColumn("component_id", F.col("first_id"))
     else:
-        close = _within_reach(prints)
+        close = _within_reach(prints).repartition(parallel_tasks(docs.sparkSession))
         flips = "transform(sequence(0, 63), i -> bits ^ shiftleft(1L, i))"
         # At 1 bit only the fingerprint itself may be shared, and not a value between two of them.
         values = close.select("first_id", "bits", F.explode(F.expr(f"concat(array(bits), {flips})")).alias("value"))
@@ -137,4 +139,4 @@ def fingerprint_components(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, that with the smallest id, with all its columns; ids must be unique."""
     copies = near_duplicates(docs, id_col=id_col, text_col=text_col).filter("doc_id <> component_id")
-    return docs.join(copies.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, copies.select(F.col("doc_id").alias(id_col)), id_col)

@@ -14,6 +14,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.operators.relational import bounded_broadcast
+
 # Bytes of text that reach a Python worker at once, besides one text of any length.
 BATCH_BYTES = 8 * 1024 * 1024
 
@@ -52,3 +54,11 @@ def open_file(folder: str, name: str):
 def sha256_of_list(items: Column) -> Column:
     """Lowercase hex SHA-256 of an array's strings joined by commas."""
     return F.sha2(F.array_join(items, ","), 256)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
+    """The documents whose id isn't among the dropped ones, with all their columns.
+
+    As long as the dropped ids are few enough to be sent to all tasks, the documents stay where they are read.
+    """
+    return docs.join(bounded_broadcast(dropped), id_col, "left_anti").select(docs.columns)
