@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow.llm.storage import keyed_text
-from reelflow.llm.tokens import SPACES, TokenEncoder, default_tokenizer
+from reelflow.llm.tokens import SPACES, TokenEncoder, default_tokenizer, written
 from reelflow.session import checkpointed
 
 # How a byte-level BPE splits a text into words before it merges bytes.
@@ -163,8 +163,8 @@ class PrefixCounter(TokenEncoder):
             found += [before + n for n in self._counts(text[at:])]
         return array("h", map(sub, found, [0, *found])).tobytes()
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [self._steps(text) for text in texts]
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [self._steps(written(piece)) for piece in pieces]
 
 
 @lru_cache(maxsize=2)

@@ -16,6 +16,7 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Characters with Unicode's White_Space property: what the split pattern calls white space.
@@ -24,7 +25,6 @@ SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BARE = "\ud800"
 _AT_ONCE = 5_000
 _PIECES = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-_SPACE = re.compile(f"[{SPACES}]")
 
 
 def default_tokenizer() -> str:
@@ -62,7 +62,7 @@ class TokenEncoder:
         for text in texts:
             pieces = (text or "").replace("\n", " \n").split(" ")
             pieces[0] = _BARE + pieces[0]
-            unknown = set(pieces).difference(known)
+            unknown = set(pieces).difference(known, new)
             if any(map(_uneven, unknown)):
                 pieces = [_BARE + piece for piece in _PIECES.findall(text or "")]
                 unknown = set(pieces).difference(known)
@@ -80,10 +80,32 @@ class TokenEncoder:
         ended = [piece for piece in pieces if piece[-1] in ",." and piece[-2:-1].isalpha()]
         plain = {piece[:-1] for piece in ended}.difference(known) | pieces.difference(ended)
         plain |= {_BARE + ",", _BARE + "."}
-        known.update(zip(plain, self._encode_whole([_written(piece) for piece in plain])))
+        known.update(zip(plain, self._encode_pieces(list(plain))))
         for piece in ended:
             known[piece] = known[piece[:-1]] + known[_BARE + piece[-1]]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.  The library takes far longer for many short texts than for one long one.
+
+        So pieces are joined by line ends.  A line end is always a word and a token of its own there,
+        since no joined piece has one or has white space at its ends but for the space it begins with.
+        """
+        ids: dict[str, bytes] = {}
+        even = [piece for piece in pieces if not _uneven(piece) and "\n" not in piece[1:]]
+        line_end = self._encode_whole(["\n"])[0]
+        for at in range(0, len(even), _AT_ONCE):
+            joined = even[at:at + _AT_ONCE]
+            text = "\n".join([written(piece).removeprefix("\n") for piece in joined])
+            found = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = [*np.flatnonzero(found == np.frombuffer(line_end, np.uint32)[0]).tolist(), len(found)]
+            every, start = found.tobytes(), 0
+            for piece, end in zip(joined, ends, strict=True):
+                ids[piece] = (line_end if piece[0] == "\n" else b"") + every[4 * start:4 * end]
+                start = end + 1
+        others = [piece for piece in pieces if piece not in ids]
+        ids.update(zip(others, self._encode_whole([written(piece) for piece in others])))
+        return [ids[piece] for piece in pieces]
+
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; few at once, since the library's results take far more memory than the ids."""
         return [array("I", one.ids).tobytes() for at in range(0, len(texts), _AT_ONCE)
@@ -93,10 +115,10 @@ class TokenEncoder:
 def _uneven(piece: str) -> bool:
     """Whether white space at an end of the piece may belong together with white space beside it."""
     inner = piece[1:] if piece[:1] in ("\n", _BARE) else piece
-    return not inner or bool(_SPACE.match(inner[0]) or _SPACE.match(inner[-1]))
+    return not inner or inner[0].isspace() or inner[-1].isspace()
 
 
-def _written(piece: str) -> str:
+def written(piece: str) -> str:
     if piece[0] == _BARE:
         return piece[1:]
     return piece if piece[0] == "\n" else " " + piece
