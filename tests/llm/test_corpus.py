@@ -214,7 +214,7 @@ def test_quality_model_separates_grades_on_held_out_texts(spark):
     grades = [n % 3 for n in range(600)] + [None]
     docs = _docs(spark, [text(g) for g in grades])
     ratings = spark.createDataFrame([(n, g) for n, g in enumerate(grades) if n < 300 or g is None], "doc_id long, grade int")
-    model = quality.fit_quality_model(docs, ratings)
+    model = quality.fit_quality_model(docs, ratings, levels=2)
     rows = quality.score_documents(docs, model).filter("doc_id BETWEEN 300 AND 599").collect()
     right = sum(round(r.expected_grade) == grades[r.doc_id] for r in rows)
     assert len(rows) == 300 and right >= 285
