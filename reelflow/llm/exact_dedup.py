@@ -30,7 +30,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "100",
+    # Stores of a finished stream are closed by the next maintenance.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",
     # Each partition has a store of its own; megabytes reserved for each one's logs would add up.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }

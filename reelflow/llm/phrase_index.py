@@ -3,11 +3,11 @@
 The corpus is indexed in segments of whole documents.  A segment holds, for
 each of its terms, the sorted positions where it stands; positions count
 through the segment's documents with a gap between them, so no phrase crosses
-a border.  A phrase is looked up by starting with the positions of its rarest
-term in the segment, shifted by the term's place in the phrase, and
-intersecting them with the shifted positions of the next rarest until none are
-left.  With ``slop`` above 0, a term may also stand that many places away,
-which gives proximity matches.
+a border.  Only phrases whose rarest word a segment has are looked up there:
+starting with the positions of the term that is rarest in the segment, shifted
+by its place in the phrase, and intersecting them with the shifted positions of
+the next rarest until none are left.  With ``slop`` above 0, a term may also stand
+that many places away, which gives proximity matches.
 
 Words are runs of A-Z (taken as lower case), a-z, 0-9 and all characters
 beyond ASCII.  A benchmark item is searched for by every window of ``window``
@@ -18,22 +18,26 @@ separate documents or items, reported each; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, KeysView
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import keyed_text, parallel_tasks, sha256_of_list, without_ids
+from reelflow.llm.storage import keyed_text, sha256_of_list, without_ids
 from reelflow.operators.relational import stack
-from reelflow.session import checkpointed
+from reelflow.session import checkpointed, scratch_path
 
 # Every byte that is no part of a word becomes a space, and capitals become small.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
 # Words after which a segment is closed; a longer document is a segment of its own.
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 500_000
+# Segments in a file, which a task may have to read at once.
+_FILE_SEGMENTS = 8
 _SEGMENT_COLUMNS = ("doc_ids", "doc_starts", "doc_lengths", "terms", "term_starts", "positions")
 # Windows of the benchmark that are searched for at once; they take some 300 bytes each in every Python worker.
 MOST_WINDOWS = 200_000
@@ -79,7 +83,9 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield segment()
 
     schema = ", ".join(f"{name} binary" for name in _SEGMENT_COLUMNS)
-    return checkpointed(keyed_text(docs, id_col, text_col).mapInArrow(index, schema), "phrase-index")
+    path = scratch_path(docs.sparkSession, "phrase-index")
+    keyed_text(docs, id_col, text_col).mapInArrow(index, schema).write.option("maxRecordsPerFile", _FILE_SEGMENTS).parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 class Segment:
@@ -91,6 +97,9 @@ class Segment:
         self._positions = np.frombuffer(row["positions"], np.int32)
         self._numbers = {word: n for n, word in enumerate(row["terms"].split())}
 
+    def terms(self) -> KeysView[bytes]:
+        return self._numbers.keys()
+
     def postings(self, word: bytes) -> np.ndarray | None:
         number = self._numbers.get(word)
         return None if number is None else self._positions[self._starts[number]:self._starts[number + 1]]
@@ -173,9 +182,18 @@ def _joined_column(spans: Column) -> Column:
     return F.aggregate(spans, F.slice(spans, 1, 0), add)
 
 
+def _by_rarest_word(windows: dict[tuple, list[str]]) -> dict[bytes, list[tuple[tuple, list[str]]]]:
+    """The windows under that of their words which the fewest windows have."""
+    frequency = Counter(word for phrase in windows for word in set(phrase))
+    found: dict[bytes, list[tuple[tuple, list[str]]]] = {}
+    for phrase, owners in windows.items():
+        found.setdefault(min(phrase, key=lambda word: (frequency[word], word)), []).append((phrase, owners))
+    return found
+
+
 def _search(index: DataFrame, windows: dict[tuple, list[str]], slop: int) -> DataFrame:
-    spark = index.sparkSession
-    phrases = spark.sparkContext.broadcast(windows)
+    """Search every segment for those windows whose rarest word it has."""
+    phrases = index.sparkSession.sparkContext.broadcast(_by_rarest_word(windows))
     schema = "doc_id long, n_words long, items array<string>, hits array<struct<start: long, end: long>>"
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -185,7 +203,8 @@ def _search(index: DataFrame, windows: dict[tuple, list[str]], slop: int) -> Dat
                 segment = Segment(row)
                 items_of: dict[int, set[str]] = {}
                 spans_of: dict[int, list[tuple[int, int]]] = {}
-                for phrase, owners in phrases.value.items():
+                present = segment.terms() & phrases.value.keys()
+                for phrase, owners in chain.from_iterable(phrases.value[word] for word in present):
                     starts = segment.find(list(phrase), slop)
                     for doc, start in zip(segment.document(starts + len(phrase) // 2).tolist(), starts.tolist()):
                         items_of.setdefault(doc, set()).update(owners)
@@ -200,7 +219,7 @@ def _search(index: DataFrame, windows: dict[tuple, list[str]], slop: int) -> Dat
                                                              segment.doc_lengths.tolist())], span)],
                     ["doc_id", "n_words", "items", "hits"])
 
-    return index.repartition(parallel_tasks(spark)).mapInArrow(search, schema)
+    return index.mapInArrow(search, schema)
 
 
 def _joined(spans) -> list[tuple[int, int]]:
