@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.relational import bounded_broadcast
 
 # Bytes of text that reach a Python worker at once, besides one text of any length.
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 def arrow_batches_by_size(spark: SparkSession) -> None:

@@ -47,7 +47,7 @@ class TokenEncoder:
     batches; further pieces are encoded again in each batch.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             self._by_piece = _splits_at_spaces(json.load(file))
