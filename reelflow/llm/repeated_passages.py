@@ -14,9 +14,11 @@ not by what is left of others.
    ending at each word shows the spans to remove.  Automata are kept in the task
    that has the phrase instead of sent to all, since references grow with the corpus.
 3. A phrase with more than ``MOST_REFERENCES`` references, such as a common line,
-   would make one task's automaton too large.  Its references are cut again, by phrases
-   of ``LONG_PHRASE`` words, which tell apart what stands around the line.  Only windows of
-   long phrases that are still too common are compared by their hashes, over all tasks.
+   would make one task's automaton too large.  Its references are cut again, by the next
+   longer phrases of ``LONGER_PHRASES``, which tell apart what stands around the line.  Only
+   windows of phrases that are still too common then are compared by their hashes, over all tasks.
+
+Phrases, runs and windows that very many documents have are spread over several tasks in every join.
 
 Hashes have 64 bits.  Words are what white space of ``[\\x20\\x09-\\x0D]`` separates.
 Null, empty and short texts keep all their words; ids must be unique; an empty
@@ -36,11 +38,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.storage import keyed_text
+from reelflow.operators.relational import join_spread
 from reelflow.session import checkpointed
 
 WINDOW = 50
 PHRASE = 12
-LONG_PHRASE = 36
+LONGER_PHRASES = (36, 46)
 MOST_REFERENCES = 200
 _BASE = 0x9E3779B97F4A7C15
 _REMEMBERED = 500_000
@@ -193,7 +196,7 @@ def _reference_words(texts: DataFrame, references: DataFrame) -> DataFrame:
 
 
 def _matches_of_references(references: DataFrame) -> DataFrame:
-    """Word ranges of references that also stand in references of earlier documents with the same phrase."""
+    """Repeated word ranges in references of phrases that have few, by one suffix automaton for each phrase."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             hashes = batch.column("hashes")
@@ -225,37 +228,57 @@ def _with_words(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
         yield doc, start, hashes[n].values.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _pieces(references: DataFrame) -> DataFrame:
-    """References cut into runs of windows that share their smallest long phrase."""
+def _pieces(references: DataFrame, phrase_words: int) -> DataFrame:
+    """References cut into runs of windows that share their smallest phrase of the given length."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, start, words in _with_words(batch):
-                first, count, phrase, run = window_runs(words, WINDOW, LONG_PHRASE)
-                rows += [(doc, start + a, p, r, words[a:a + n + WINDOW - 1].view(np.int64)) for a, n, p, r in zip(
+                first, count, phrase, run = window_runs(words, WINDOW, phrase_words)
+                rows += [(doc, start + a, n, p, r, words[a:a + n + WINDOW - 1].view(np.int64)) for a, n, p, r in zip(
                     first.tolist(), count.tolist(), phrase.view(np.int64).tolist(), run.view(np.int64).tolist())]
             if rows:
-                yield _batch(zip(*rows), ["doc_id", "start", "phrase", "run", "hashes"],
-                             [pa.int64()] * 4 + [pa.list_(pa.int64())])
+                yield _batch(zip(*rows), ["doc_id", "start", "n", "phrase", "run", "hashes"],
+                             [pa.int64()] * 5 + [pa.list_(pa.int64())])
+
+    return references.mapInArrow(cut, "doc_id long, start long, n long, phrase long, run long, hashes array<long>")
+
+
+def _told_apart(runs: DataFrame) -> DataFrame:
+    """Runs that can repeat others or be repeated, with ``first``, the smallest document that has the same words.
+
+    ``many`` tells whether their phrase has too many references for one automaton.
+    """
+    phrases = checkpointed(runs.groupBy("phrase").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("rows"))
+        .filter("low < high").select("phrase", "rows"), "phrases")
+    shared = checkpointed(join_spread(runs, phrases, ["phrase"], "rows", "doc_id").drop("rows"), "runs")
+    kinds = checkpointed(shared.groupBy("phrase", "run").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("rows")), "kinds")
+    references = checkpointed(kinds.groupBy("phrase").agg(F.count("*").alias("references")), "phrases")
+    counted = checkpointed(join_spread(kinds, references, ["phrase"], "references", "run"), "kinds")
+    return checkpointed(join_spread(shared, counted, ["phrase", "run"], "rows", "doc_id")
+                        .filter("first < doc_id OR references > 1")
+                        .withColumn("many", F.col("references") > MOST_REFERENCES).drop("rows", "references"), "runs")
 
-    return references.mapInArrow(cut, "doc_id long, start long, phrase long, run long, hashes array<long>")
 
+def _whole_runs(told: DataFrame) -> DataFrame:
+    """Word ranges of runs whose words an earlier document has."""
+    return told.filter("first < doc_id").select("doc_id", F.col("start").cast("long").alias("start"),
+                                                (F.col("start") + F.col("n") + WINDOW - 1).cast("long").alias("end"))
 
-def _matches_of_common_phrases(references: DataFrame) -> DataFrame:
-    """The same for phrases with many references, after cutting these by long phrases."""
-    pieces = checkpointed(_pieces(references.filter("many")), "pieces")
-    kinds = pieces.groupBy("phrase", "run").agg(F.min("doc_id").alias("first"))
-    phrases = kinds.groupBy("phrase").agg(F.count("*").alias("references"))
-    told = checkpointed(pieces.join(kinds, ["phrase", "run"]).join(phrases, "phrase")
-                        .filter("first < doc_id OR references > 1")
-                        .withColumn("many", F.col("references") > MOST_REFERENCES), "pieces")
-    whole = told.filter("first < doc_id").select("doc_id", "start", (F.col("start") + F.size("hashes")).alias("end"))
-    others = told.filter("first = doc_id")
-    return whole.union(_matches_of_references(others)).union(_matches_of_windows(others.filter("many")))
+
+def _repeated_in(references: DataFrame, longer: tuple[int, ...]) -> DataFrame:
+    """Word ranges of references that also stand in references of earlier documents with the same phrase."""
+    found, common = _matches_of_references(references), references.filter("many")
+    if not longer:
+        return found.union(_matches_of_windows(common))
+    told = _told_apart(checkpointed(_pieces(common, longer[0]), "pieces"))
+    return found.union(_whole_runs(told)).union(_repeated_in(told.filter("first = doc_id"), longer[1:]))
 
 
 def _matches_of_windows(pieces: DataFrame) -> DataFrame:
-    """The same by the smallest document of each window."""
+    """Repeated word ranges by the smallest document of each window."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, start, words in _with_words(batch):
@@ -263,28 +286,20 @@ def _matches_of_windows(pieces: DataFrame) -> DataFrame:
                 yield _batch((np.full(len(at), doc), start + at, PhraseHashes(words)(at, at + WINDOW).view(np.int64)),
                              ["doc_id", "start", "window"], [pa.int64()] * 3)
 
-    windows = pieces.mapInArrow(hashed, "doc_id long, start long, window long")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-    return windows.join(first, "window").filter("first < doc_id").select(
+    windows = checkpointed(pieces.mapInArrow(hashed, "doc_id long, start long, window long"), "windows")
+    first = checkpointed(windows.groupBy("window").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+        .filter("first < last"), "windows")
+    return join_spread(windows, first, ["window"], "rows", "doc_id").filter("first < doc_id").select(
         "doc_id", "start", (F.col("start") + WINDOW).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Word ranges, with exclusive ends, that earlier documents have too; ranges may overlap."""
     texts = keyed_text(docs, id_col, text_col)
-    runs = checkpointed(_all_runs(texts), "runs")
-    kinds = runs.groupBy("phrase", "run").agg(F.min("doc_id").alias("first"))
-    phrases = kinds.groupBy("phrase").agg(F.count("*").alias("references"))
-    # Most runs stand alone; only the others go on.
-    shared = runs.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .filter("low < high").select("phrase")
-    told = checkpointed(runs.join(shared, "phrase", "left_semi").join(kinds, ["phrase", "run"])
-                        .join(phrases, "phrase").filter("first < doc_id OR references > 1"), "runs")
-    whole = told.filter("first < doc_id").select("doc_id", F.col("start").cast("long").alias("start"),
-                                                 (F.col("start") + F.col("n") + WINDOW - 1).cast("long").alias("end"))
-    references = checkpointed(_reference_words(texts, told.filter("first = doc_id").withColumn(
-        "many", F.col("references") > MOST_REFERENCES)), "references")
-    return whole.union(_matches_of_references(references)).union(_matches_of_common_phrases(references))
+    told = _told_apart(checkpointed(_all_runs(texts), "runs"))
+    references = checkpointed(_reference_words(texts, told.filter("first = doc_id")), "references")
+    return _whole_runs(told).union(_repeated_in(references, LONGER_PHRASES))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
