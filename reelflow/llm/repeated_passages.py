@@ -18,7 +18,8 @@ not by what is left of others.
    longer phrases of ``LONGER_PHRASES``, which tell apart what stands around the line.  Only
    windows of phrases that are still too common then are compared by their hashes, over all tasks.
 
-Phrases, runs and windows that very many documents have are spread over several tasks in every join.
+Counts are stored before rows are joined to them, so that adaptive execution can split the rows of
+phrases, runs and windows that very many documents have.
 
 Hashes have 64 bits.  Words are what white space of ``[\\x20\\x09-\\x0D]`` separates.
 Null, empty and short texts keep all their words; ids must be unique; an empty
@@ -38,7 +39,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.storage import keyed_text
-from reelflow.operators.relational import join_spread
 from reelflow.session import checkpointed
 
 WINDOW = 50
@@ -250,16 +250,13 @@ def _told_apart(runs: DataFrame) -> DataFrame:
     ``many`` tells whether their phrase has too many references for one automaton.
     """
     phrases = checkpointed(runs.groupBy("phrase").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("rows"))
-        .filter("low < high").select("phrase", "rows"), "phrases")
-    shared = checkpointed(join_spread(runs, phrases, ["phrase"], "rows", "doc_id").drop("rows"), "runs")
-    kinds = checkpointed(shared.groupBy("phrase", "run").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("rows")), "kinds")
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("phrase"), "phrases")
+    shared = checkpointed(runs.join(phrases, "phrase"), "runs")
+    kinds = checkpointed(shared.groupBy("phrase", "run").agg(F.min("doc_id").alias("first")), "kinds")
     references = checkpointed(kinds.groupBy("phrase").agg(F.count("*").alias("references")), "phrases")
-    counted = checkpointed(join_spread(kinds, references, ["phrase"], "references", "run"), "kinds")
-    return checkpointed(join_spread(shared, counted, ["phrase", "run"], "rows", "doc_id")
-                        .filter("first < doc_id OR references > 1")
-                        .withColumn("many", F.col("references") > MOST_REFERENCES).drop("rows", "references"), "runs")
+    counted = checkpointed(kinds.join(references, "phrase"), "kinds")
+    return checkpointed(shared.join(counted, ["phrase", "run"]).filter("first < doc_id OR references > 1")
+                        .withColumn("many", F.col("references") > MOST_REFERENCES).drop("references"), "runs")
 
 
 def _whole_runs(told: DataFrame) -> DataFrame:
@@ -288,9 +285,8 @@ def _matches_of_windows(pieces: DataFrame) -> DataFrame:
 
     windows = checkpointed(pieces.mapInArrow(hashed, "doc_id long, start long, window long"), "windows")
     first = checkpointed(windows.groupBy("window").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
-        .filter("first < last"), "windows")
-    return join_spread(windows, first, ["window"], "rows", "doc_id").filter("first < doc_id").select(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last"), "windows")
+    return windows.join(first, "window").filter("first < doc_id").select(
         "doc_id", "start", (F.col("start") + WINDOW).alias("end"))
 
 
