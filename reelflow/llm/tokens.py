@@ -125,6 +125,6 @@ def written(piece: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def token_encoder(path: str) -> TokenEncoder:
+def token_encoder(path: str, remembered: int = 200_000) -> TokenEncoder:
     """One encoder for each Python worker, kept between tasks."""
-    return TokenEncoder(path)
+    return TokenEncoder(path, remembered)
