@@ -34,7 +34,7 @@ from reelflow.llm.tokens import default_tokenizer, token_encoder
 from reelflow.session import checkpointed, scratch_path
 
 _KEY_BYTES = 8
-# Pieces of text whose ids each worker keeps: some 160 MB, which saves a fifth of the encoding time.
+# Pieces of text whose ids each worker keeps; with fewer, more are encoded again in each batch.
 _REMEMBERED = 800_000
 _INDEX_SCHEMA = ("doc_id long, file string, offset long, size long, id_bytes int, n_tokens long, "
                  "tokens_before long")
