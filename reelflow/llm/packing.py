@@ -98,7 +98,7 @@ class SequencePacker:
         room, chosen = self._most.copy(), []
         while self._pool:
             needs = self._needs[:len(self._pool)]
-            fits = (needs <= room).all(axis=1)
+            fits = (needs[:, 0] <= room[0]) & (needs[:, 1] <= room[1]) & (needs[:, 2] <= room[2])
             if not fits.any():
                 break
             fit = np.where(fits, needs @ (room / self._most ** 2), -1.0)

@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Marks a piece that is encoded as it stands; a lone surrogate, so no text contains it.
 _BARE = "\ud800"
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 _AT_ONCE = 5_000
 _PIECES = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
@@ -49,8 +51,11 @@ class TokenEncoder:
 
     def __init__(self, path: str, remembered: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as file:
-            self._by_piece = _splits_at_spaces(json.load(file))
+            config = json.load(file)
+        self._by_piece = _splits_at_spaces(config)
+        self._added_words = any(t["content"].isalpha() for t in config.get("added_tokens") or [])
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -62,14 +67,22 @@ class TokenEncoder:
         for text in texts:
             pieces = (text or "").replace("\n", " \n").split(" ")
             pieces[0] = _BARE + pieces[0]
-            unknown = set(pieces).difference(known, new)
-            if any(map(_uneven, unknown)):
+            found = list(map(known.get, pieces))
+            gaps = [at for at, ids in enumerate(found) if ids is None]
+            unknown = {pieces[at] for at in gaps} - new
+            if any(not piece.isalnum() and _uneven(piece) for piece in unknown):
                 pieces = [_BARE + piece for piece in _PIECES.findall(text or "")]
-                unknown = set(pieces).difference(known)
+                found = list(map(known.get, pieces))
+                gaps = [at for at, ids in enumerate(found) if ids is None]
+                unknown = {pieces[at] for at in gaps}
             new |= unknown
-            split.append(pieces)
+            split.append((found, gaps, [pieces[at] for at in gaps]))
         self._learn(new)
-        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        ids = []
+        for found, gaps, pieces in split:
+            for at, piece in zip(gaps, pieces):
+                found[at] = known[piece]
+            ids.append(b"".join(found))
         for piece in list(islice(reversed(known), max(0, len(known) - self._remembered))):
             del known[piece]
         return ids
@@ -87,11 +100,16 @@ class TokenEncoder:
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece.  The library takes far longer for many short texts than for one long one.
 
-        So pieces are joined by line ends.  A line end is always a word and a token of its own there,
+        Pieces of plain letters are words already, so its model takes them without the split pattern.
+        Others are joined by line ends.  A line end is always a word and a token of its own there,
         since no joined piece has one or has white space at its ends but for the space it begins with.
         """
         ids: dict[str, bytes] = {}
-        even = [piece for piece in pieces if not _uneven(piece) and "\n" not in piece[1:]]
+        if not self._added_words:
+            tokenize = self._model.tokenize
+            ids = {piece: array("I", [token.id for token in tokenize(_SPACE + piece)]).tobytes()
+                   for piece in pieces if piece.isascii() and piece.isalpha()}
+        even = [piece for piece in pieces if piece not in ids and not _uneven(piece) and "\n" not in piece[1:]]
         line_end = self._encode_whole(["\n"])[0]
         for at in range(0, len(even), _AT_ONCE):
             joined = even[at:at + _AT_ONCE]
