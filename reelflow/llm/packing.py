@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import keyed_text
+from reelflow.llm.storage import giving_back_memory, keyed_text
 from reelflow.llm.tokens import default_tokenizer, token_encoder
 
 # Sequence numbers of one task start at its partition number times this.
@@ -187,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
             yield rows(rest)
 
     return keyed_text(docs, id_col, text_col).mapInArrow(
-        pack, ", ".join(f"{name} long" for name in names[:-1]) + ", token_ids binary")
+        giving_back_memory(pack), ", ".join(f"{name} long" for name in names[:-1]) + ", token_ids binary")
 
 
 def pack_examples(examples: DataFrame, limits: Limits = Limits(), id_col: str = "example_id",

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import keyed_text, sha256_of_list, without_ids
+from reelflow.llm.storage import giving_back_memory, keyed_text, sha256_of_list, without_ids
 from reelflow.operators.relational import stack
 from reelflow.session import checkpointed, scratch_path
 
@@ -84,7 +84,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     schema = ", ".join(f"{name} binary" for name in _SEGMENT_COLUMNS)
     path = scratch_path(docs.sparkSession, "phrase-index")
-    keyed_text(docs, id_col, text_col).mapInArrow(index, schema).write.option("maxRecordsPerFile", _FILE_SEGMENTS).parquet(path)
+    keyed_text(docs, id_col, text_col).mapInArrow(giving_back_memory(index), schema).write.option("maxRecordsPerFile", _FILE_SEGMENTS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -219,7 +219,7 @@ def _search(index: DataFrame, windows: dict[tuple, list[str]], slop: int) -> Dat
                                                              segment.doc_lengths.tolist())], span)],
                     ["doc_id", "n_words", "items", "hits"])
 
-    return index.mapInArrow(search, schema)
+    return index.mapInArrow(giving_back_memory(search), schema)
 
 
 def _joined(spans) -> list[tuple[int, int]]:

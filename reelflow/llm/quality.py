@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.storage import arrow_batches_by_size, keyed_text
+from reelflow.llm.storage import arrow_batches_by_size, giving_back_memory, keyed_text
 
 _FEATURES = 1 << 18
 _PREFIX = 4
@@ -225,4 +225,4 @@ def select_documents(docs: DataFrame, labels: DataFrame, wanted_grade: int = 2,
             chances = _reached(scorer([text or "" for text in batch.column(text_col).to_pylist()]))
             yield batch.filter(pa.array(chances[:, wanted_grade - 1] >= least_chance))
 
-    return docs.mapInArrow(select, docs.schema)
+    return docs.mapInArrow(giving_back_memory(select), docs.schema)

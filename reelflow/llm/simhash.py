@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import connected_components
-from reelflow.llm.storage import keyed_text, parallel_tasks, without_ids
+from reelflow.llm.storage import giving_back_memory, keyed_text, parallel_tasks, without_ids
 from reelflow.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "d
             bits = np.array([fingerprint(text, shingle) for text in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return keyed_text(docs, id_col, text_col).mapInArrow(compute, "doc_id long, bits long")
+    return keyed_text(docs, id_col, text_col).mapInArrow(giving_back_memory(compute), "doc_id long, bits long")
 
 
 def grid_cell(bits: Column) -> Column:

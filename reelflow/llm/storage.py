@@ -9,13 +9,16 @@ failed or repeated attempts are never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators.relational import bounded_broadcast
 
+Batches = Iterator[pa.RecordBatch]
 # Bytes of text that reach a Python worker at once, besides one text of any length.
 BATCH_BYTES = 2 * 1024 * 1024
 
@@ -32,6 +35,18 @@ def keyed_text(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         F.coalesce(table[text_col], F.lit("")).alias("text"))
 
 
+def giving_back_memory(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The same work for ``mapInArrow``, after which Arrow returns the memory that it no longer uses.
+
+    Spark keeps Python workers for later tasks and stages, so what each of them holds adds up.
+    """
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def parallel_tasks(spark: SparkSession) -> int:
     """Partitions for small rows that stand for much work, which Spark would otherwise merge."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,11 +1,13 @@
-"""Encoding texts by their distinct pieces."""
+"""Encoding texts by their distinct pieces, and what workers hold after it."""
 
 from __future__ import annotations
 
 from array import array
+from types import SimpleNamespace
 
 from tokenizers import Tokenizer
 
+from reelflow.llm import storage
 from reelflow.llm.tokens import TokenEncoder, default_tokenizer
 
 
@@ -22,3 +24,11 @@ def test_plain_words_need_no_split_pattern():
     found = encoder.encode(texts)
     assert not any("quarrelsome" in text or "zebra" in text or "running" in text for text in seen)
     assert found == [array("I", library.encode(text or "", add_special_tokens=False).ids).tobytes() for text in texts]
+
+
+def test_workers_return_unused_memory_after_their_batches(monkeypatch):
+    events = []
+    monkeypatch.setattr(storage.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: events.append("returned")))
+    for batch in storage.giving_back_memory(lambda batches: (2 * batch for batch in batches))(iter([1, 2])):
+        events.append(batch)
+    assert events == [2, 4, "returned"]
