@@ -187,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
             yield rows(rest)
 
     return keyed_text(docs, id_col, text_col).mapInArrow(
-        giving_back_memory(pack), ", ".join(f"{name} long" for name in names[:-1]) + ", token_ids binary")
+        giving_back_memory(pack, keeps=True), ", ".join(f"{name} long" for name in names[:-1]) + ", token_ids binary")
 
 
 def pack_examples(examples: DataFrame, limits: Limits = Limits(), id_col: str = "example_id",

@@ -38,6 +38,11 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57
 SEGMENT_WORDS = 500_000
 # Segments in a file, which a task may have to read at once.
 _FILE_SEGMENTS = 8
+# Parquet by default measures its pages and row groups first after 100 rows.  A segment is megabytes, and a page is
+# held whole, packed and unpacked, in memory that the C library keeps, so these are measured after each segment.
+_WRITE_OPTIONS = {"maxRecordsPerFile": _FILE_SEGMENTS, "parquet.page.size.row.check.min": 1,
+                  "parquet.page.size.row.check.max": 1, "parquet.block.size.row.check.min": 1,
+                  "parquet.block.size.row.check.max": 1, "parquet.block.size": 4 * 1024 * 1024}
 _SEGMENT_COLUMNS = ("doc_ids", "doc_starts", "doc_lengths", "terms", "term_starts", "positions")
 # Windows of the benchmark that are searched for at once; they take some 300 bytes each in every Python worker.
 MOST_WINDOWS = 200_000
@@ -84,7 +89,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     schema = ", ".join(f"{name} binary" for name in _SEGMENT_COLUMNS)
     path = scratch_path(docs.sparkSession, "phrase-index")
-    keyed_text(docs, id_col, text_col).mapInArrow(giving_back_memory(index), schema).write.option("maxRecordsPerFile", _FILE_SEGMENTS).parquet(path)
+    segments = keyed_text(docs, id_col, text_col).mapInArrow(giving_back_memory(index), schema)
+    segments.write.options(**_WRITE_OPTIONS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -138,7 +138,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, levels: int, max_rate
                  *(pa.array([one[k].tobytes() for one in found], pa.binary()) for k in (0, 1))],
                 ["id", "grade", "numbers", "values"])
 
-    rows = rated.mapInArrow(extract, "id long, grade int, numbers binary, values binary").toArrow().sort_by(
+    rows = rated.mapInArrow(giving_back_memory(extract), "id long, grade int, numbers binary, values binary").toArrow().sort_by(
         [("id", "ascending"), ("grade", "ascending")])
     texts = [(np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(b.as_buffer(), np.float32))
              for a, b in zip(rows["numbers"], rows["values"])]
@@ -196,7 +196,7 @@ def score_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id",
                  pa.array(list(_reached(chances)), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "grade_chances"])
 
     return keyed_text(docs, id_col, text_col).mapInArrow(
-        score, "doc_id long, expected_grade double, grade_chances array<double>")
+        giving_back_memory(score), "doc_id long, expected_grade double, grade_chances array<double>")
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:

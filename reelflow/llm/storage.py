@@ -35,12 +35,29 @@ def keyed_text(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         F.coalesce(table[text_col], F.lit("")).alias("text"))
 
 
-def giving_back_memory(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+# Let go of what modules keep in this Python worker from one task to the next.
+_KEPT: list[Callable[[], None]] = []
+
+
+def kept_between_tasks(let_go: Callable[[], None]) -> None:
+    """Say how to let go of something that a Python worker keeps for more tasks of the same work."""
+    _KEPT.append(let_go)
+
+
+def _let_go() -> None:
+    for let_go in _KEPT:
+        let_go()
+
+
+def giving_back_memory(work: Callable[[Batches], Batches], keeps: bool = False) -> Callable[[Batches], Batches]:
     """The same work for ``mapInArrow``, after which Arrow returns the memory that it no longer uses.
 
-    Spark keeps Python workers for later tasks and stages, so what each of them holds adds up.
+    Spark keeps Python workers for later tasks and stages, so what each of them holds adds up.  Work that
+    ``keeps`` nothing between its tasks first lets go of what other work has kept.
     """
     def run(batches: Batches) -> Batches:
+        if not keeps:
+            _let_go()
         yield from work(batches)
         pa.default_memory_pool().release_unused()
 

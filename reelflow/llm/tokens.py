@@ -19,6 +19,8 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
+from reelflow.llm.storage import kept_between_tasks
+
 # Characters with Unicode's White_Space property: what the split pattern calls white space.
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Marks a piece that is encoded as it stands; a lone surrogate, so no text contains it.
@@ -144,5 +146,8 @@ def written(piece: str) -> str:
 
 @lru_cache(maxsize=2)
 def token_encoder(path: str, remembered: int = 200_000) -> TokenEncoder:
-    """One encoder for each Python worker, kept between tasks."""
+    """One encoder for each Python worker, kept between tasks until the worker gets other work."""
     return TokenEncoder(path, remembered)
+
+
+kept_between_tasks(token_encoder.cache_clear)

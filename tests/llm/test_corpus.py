@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -193,6 +194,17 @@ def test_short_benchmark_items_drop_no_documents(spark):
     assert {r.doc_id for r in phrase_index.benchmark_contamination(docs, items).collect() if r.contaminated} == {0, 1}
 
 
+def test_index_is_stored_in_row_groups_of_few_segments(spark):
+    chosen = random.Random(3)
+    words = [f"w{n}" for n in range(1000)]
+    # Each of these made-up texts fills a segment of some 2 MB.
+    docs = _docs(spark, [" ".join(chosen.choices(words, k=phrase_index.SEGMENT_WORDS)) for _ in range(6)]).coalesce(1)
+    index = phrase_index.build_index(docs)
+    files = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in index.inputFiles()]
+    assert sum(file.num_rows for file in files) == 6
+    assert max(file.row_group(n).total_byte_size for file in files for n in range(file.num_row_groups)) < 8_000_000
+
+
 def test_proximity_allows_words_in_between(spark):
     index = phrase_index.build_index(_docs(spark, ["a b x c", "a b c", "c b a"]))
     item = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 from tokenizers import Tokenizer
 
 from reelflow.llm import storage
-from reelflow.llm.tokens import TokenEncoder, default_tokenizer
+from reelflow.llm.tokens import TokenEncoder, default_tokenizer, token_encoder
 
 
 def test_plain_words_need_no_split_pattern():
@@ -32,3 +32,11 @@ def test_workers_return_unused_memory_after_their_batches(monkeypatch):
     for batch in storage.giving_back_memory(lambda batches: (2 * batch for batch in batches))(iter([1, 2])):
         events.append(batch)
     assert events == [2, 4, "returned"]
+
+
+def test_workers_keep_the_encoder_only_for_work_that_needs_it():
+    encoder = token_encoder(default_tokenizer())
+    assert list(storage.giving_back_memory(lambda batches: batches, keeps=True)(iter([1]))) == [1]
+    assert token_encoder(default_tokenizer()) is encoder
+    assert list(storage.giving_back_memory(lambda batches: batches)(iter([1]))) == [1]
+    assert token_encoder.cache_info().currsize == 0
