@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow.llm.storage import keyed_text
-from reelflow.llm.tokens import SPACES, TokenEncoder, default_tokenizer, written
+from reelflow.llm.tokens import SPACES, TokenEncoder, byte_symbols, default_tokenizer, written
 from reelflow.session import checkpointed
 
 # How a byte-level BPE splits a text into words before it merges bytes.
@@ -46,13 +46,6 @@ _STEP = np.dtype(np.int16)
 _REMEMBERED_PAIRS = 1_000_000
 
 
-def _byte_symbols() -> dict[int, str]:
-    """The character that stands for each byte in the vocabulary: printable ones stand for themselves."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + n) for n, byte in enumerate(others)}
-
-
 class PrefixCounter(TokenEncoder):
     """Gives the change in the number of tokens at each character of a text, as 16-bit numbers."""
 
@@ -66,7 +59,7 @@ class PrefixCounter(TokenEncoder):
         self._rank = {pair: rank for rank, pair in reversed(list(enumerate(merges)))}
         self._parts = {a + b: (a, b) for a, b in reversed(merges)}
         self._edges: tuple[dict, dict] = {}, {}
-        self._symbols = _byte_symbols()
+        self._symbols = byte_symbols()
         self._tokens = ahocorasick.Automaton()
         for token in [*self._symbols.values(), *self._parts]:
             if self._forms(token):

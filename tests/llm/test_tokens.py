@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from array import array
 from types import SimpleNamespace
 
@@ -11,6 +12,36 @@ from reelflow.llm import storage
 from reelflow.llm.tokens import TokenEncoder, default_tokenizer, token_encoder
 
 
+def _ids(library, texts):
+    return [array("I", library.encode(text or "", add_special_tokens=False).ids).tobytes() for text in texts]
+
+
+def test_words_beside_punctuation_and_line_ends_need_no_split_pattern():
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    seen, library, encoder = [], Tokenizer.from_file(default_tokenizer()), TokenEncoder(default_tokenizer())
+    encoder._tokenizer = Recorder()
+    texts = ["Ein verärgertes zebra###\nQuarrelsome señores,%%% зебра!", "Two  or more zebra?!\nQuarrelsome"]  # made up for this test
+    found = encoder.encode(texts)
+    assert not any(word in text for text in seen for word in ("verärgertes", "zebra", "uarrelsome", "señores", "зебра"))
+    assert found == _ids(library, texts)
+
+
+def test_ids_equal_those_of_whole_texts():
+    # Made-up texts of parts that the split pattern treats in different ways.
+    parts = ["a", "Word", "été", "'s", "'", "re", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\u3000", ".", "###", "<|endoftext|>", "|>",
+             "endoftext", "2025", "\xb2", "漢字", "Привет", "\u0301", "_", "\0", "\u0120", "\u010a", "×"]
+    draw, library = random.Random(3), Tokenizer.from_file(default_tokenizer())
+    encoder = TokenEncoder(default_tokenizer(), remembered=100)
+    for _ in range(20):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(100)] + [None]
+        assert encoder.encode(texts) == _ids(library, texts)
+    assert encoder.encode([]) == []
+
+
 def test_plain_words_need_no_split_pattern():
     class Recorder:
         def encode_batch_fast(self, texts, **options):
